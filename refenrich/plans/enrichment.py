@@ -371,3 +371,37 @@ SELECT t.txn_id, t.isin, t.event_ts, t.amount, t.number,
        m.instrument.value AS instrument_value, m.instrument.country AS country
 FROM t LEFT JOIN m USING (rid)
 """
+
+
+def user_value_transform(facts: DataFrame, table: DataFrame, fact_key: str, fn,
+                         out: str = "value") -> DataFrame:
+    """Combine each fact with its looked-up instrument through user code.
+
+    ``fn(fact_row, instrument)`` receives the fact's columns as a struct and
+    the instrument struct (null on a miss) and returns the new value Column;
+    it runs as an expression inside the JVM.
+    """
+    flagged = lookup_flag(facts, table, fact_key)
+    fact = F.struct(*[F.col(c) for c in facts.columns])
+    return flagged.select(*facts.columns, "found", fn(fact, F.col("instrument")).alias(out))
+
+
+def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades combined with their current instrument by user code: the
+    trade's price deviation from the instrument's reference value, as an
+    absolute difference and in basis points, with the notional."""
+    trades = read_trades(spark, data_dir)
+
+    def combine(trade, instrument):
+        diff = trade["value"] - instrument["value"]
+        bps = F.when(instrument["value"] != 0,
+                     (diff / instrument["value"] * 10000).cast("double"))
+        return F.struct(trade["txn_id"].alias("id"), trade["isin"].alias("isin"),
+                        (trade["amount"] * trade["number"]).alias("notional"),
+                        diff.alias("price_diff"), bps.alias("price_diff_bps"),
+                        instrument["country"].alias("country"))
+
+    combined = user_value_transform(trades, current_table(spark, data_dir), "isin", combine,
+                                    out="checked")
+    return combined.select(F.col("isin").alias("key"), "found",
+                           F.col("checked").alias("value"))

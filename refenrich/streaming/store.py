@@ -1,0 +1,114 @@
+"""A keyed table kept current by micro-batch upserts, without MERGE.
+
+Layout: ``<path>/data/bucket=<b>/version=<n>/`` holds every row of hash
+bucket ``b`` as of micro-batch ``n``; ``<path>/commits`` lists the
+(bucket, version) pairs that were completely written.  A bucket's current
+content is its committed folder with the greatest version.
+
+An upsert rewrites only the buckets the batch touches: it reads their
+current rows, merges the batch in, writes them under the batch's version
+and then records the commit.  Replaying a batch rewrites the same folders
+from the same inputs (versions below the batch), so a replay after a
+failure gives the same table.  Deleted keys stay in the data as tombstones
+with their order, so a replayed older change can never revive them.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 64
+
+
+class KeyedStore:
+    """Versioned, hash-bucketed keyed table on shared storage."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema,
+                 buckets: int = DEFAULT_BUCKETS, max_records_per_file: int | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.schema = schema  # row schema, without bucket and version
+        self.buckets = buckets
+        self.max_records_per_file = max_records_per_file
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.path}/data"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.path}/commits"
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.hash(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def _commits(self) -> DataFrame:
+        return self.spark.read.schema("bucket INT, version BIGINT").parquet(self.commits_path)
+
+    def ensure(self) -> "KeyedStore":
+        """Create the commit list if missing (appending nothing is harmless)."""
+        (self.spark.createDataFrame([], "bucket INT, version BIGINT").write.mode("append")
+         .parquet(self.commits_path))
+        return self
+
+    def current(self, before_version: int | None = None) -> DataFrame:
+        """Rows of the table (tombstones included) as of the last commit,
+        or as of the last commit below ``before_version``."""
+        commits = self._commits()
+        if before_version is not None:
+            commits = commits.where(F.col("version") < before_version)
+        latest = commits.groupBy("bucket").agg(F.max("version").alias("version"))
+        if latest.limit(1).count() == 0:
+            return self.spark.createDataFrame([], self.schema)
+        data = self.spark.read.schema(_with_partitions(self.schema)).parquet(self.data_path)
+        # One row per bucket: small by construction, so it is broadcast and
+        # prunes the data folders to the current versions.
+        return data.join(F.broadcast(latest), ["bucket", "version"]).select(
+            *[f.name for f in self.schema.fields])
+
+    def upsert(self, batch: DataFrame, version: int,
+               merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge ``batch`` into the touched buckets and commit ``version``.
+
+        ``merge`` receives the union of the touched buckets' current rows and
+        the batch rows (same schema) and returns the new rows of those keys.
+        """
+        batch = batch.select(*[f.name for f in self.schema.fields]).withColumn(
+            "bucket", self._bucket())
+        touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        prev = (self.current(before_version=version).withColumn("bucket", self._bucket())
+                .where(F.col("bucket").isin(touched)))
+        merged = merge(prev.unionByName(batch).drop("bucket")).withColumn(
+            "bucket", self._bucket()).withColumn("version", F.lit(version).cast("bigint"))
+        writer = (merged.repartition("bucket").write.mode("overwrite")
+                  .option("partitionOverwriteMode", "dynamic"))
+        if self.max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", self.max_records_per_file)
+        # Merges keep every key they are given (deletions stay as
+        # tombstones), so each touched bucket gets its new version folder.
+        writer.partitionBy("bucket", "version").parquet(self.data_path)
+        commits = self.spark.createDataFrame([(b, version) for b in touched],
+                                             "bucket INT, version BIGINT")
+        commits.coalesce(1).write.mode("append").parquet(self.commits_path)
+
+
+def _with_partitions(schema):
+    from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+    return StructType(list(schema.fields) + [StructField("bucket", IntegerType()),
+                                             StructField("version", LongType())])
+
+
+def latest_wins(key: str, order: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge that keeps, per key, the row with the greatest ``order``."""
+    def merge(rows: DataFrame) -> DataFrame:
+        payload = [c for c in rows.columns if c != key]
+        order_col = F.struct(*order) if len(order) > 1 else F.col(order[0])
+        return (rows.groupBy(key).agg(F.max_by(F.struct(*payload), order_col).alias("_r"))
+                .select(key, *[F.col(f"_r.{c}").alias(c) for c in payload]))
+    return merge
