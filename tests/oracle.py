@@ -69,3 +69,13 @@ def diff(got, want, limit=5):
     extra = list((g - w).elements())[:limit]
     missing = list((w - g).elements())[:limit]
     return (f"rows got={len(got)} want={len(want)}\n  extra: {extra}\n  missing: {missing}")
+
+
+def plan_text(df) -> str:
+    """The physical plan text as ``DataFrame.explain`` prints it."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
