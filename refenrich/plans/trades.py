@@ -151,8 +151,11 @@ def list_view_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     without building the lists.
     """
     trades = read_trades(spark, data_dir).where(F.col("txnref").isNotNull())
+    # Rows tied on the arrival order are interchangeable; isin and number
+    # break the tie so positions never depend on the order tasks see rows.
     w = Window.partitionBy("txnref").orderBy(
-        "received_at", "txn_id", F.col("amount").asc_nulls_first())
+        "received_at", "txn_id", F.col("amount").asc_nulls_first(),
+        F.col("isin").asc_nulls_first(), F.col("number").asc_nulls_first())
     return trades.select("txnref", (F.row_number().over(w) - 1).cast("int").alias("pos"),
                          *_list_element())
 
@@ -167,7 +170,8 @@ def recent_trades_per_ref(spark: SparkSession, data_dir: str,
     """
     trades = read_trades(spark, data_dir).where(F.col("txnref").isNotNull())
     w = Window.partitionBy("txnref").orderBy(
-        F.col("received_at").desc(), F.col("txn_id").desc(), F.col("amount").desc_nulls_last())
+        F.col("received_at").desc(), F.col("txn_id").desc(), F.col("amount").desc_nulls_last(),
+        F.col("isin").desc_nulls_last(), F.col("number").desc_nulls_last())
     ranked = trades.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= keep)
     return ranked.select("txnref", F.col("rank").cast("int").alias("rank"), "txn_id", "isin",
                          "amount", "received_at")
@@ -276,14 +280,16 @@ LIST_VIEW_SQL = """
 SELECT txnref,
        list(struct_pack(txn_id := txn_id, isin := isin, amount := amount, number := number,
                         received_at := received_at)
-            ORDER BY received_at, txn_id, amount NULLS FIRST) AS trades,
+            ORDER BY received_at, txn_id, amount NULLS FIRST, isin NULLS FIRST,
+                     number NULLS FIRST) AS trades,
        count(*) AS n_trades
 FROM trades WHERE txnref IS NOT NULL GROUP BY txnref
 """
 
 LIST_ELEMENTS_SQL = """
 SELECT txnref, CAST(row_number() OVER (PARTITION BY txnref ORDER BY received_at, txn_id,
-                                       amount NULLS FIRST) - 1 AS INTEGER) AS pos,
+                                       amount NULLS FIRST, isin NULLS FIRST,
+                                       number NULLS FIRST) - 1 AS INTEGER) AS pos,
        txn_id, isin, amount, number, received_at
 FROM trades WHERE txnref IS NOT NULL
 """
@@ -291,6 +297,7 @@ FROM trades WHERE txnref IS NOT NULL
 RECENT_PER_REF_SQL = """
 SELECT txnref, CAST(rk AS INTEGER) AS rank, txn_id, isin, amount, received_at FROM (
     SELECT *, row_number() OVER (PARTITION BY txnref ORDER BY received_at DESC, txn_id DESC,
-                                 amount DESC NULLS LAST) AS rk
+                                 amount DESC NULLS LAST, isin DESC NULLS LAST,
+                                 number DESC NULLS LAST) AS rk
     FROM trades WHERE txnref IS NOT NULL) WHERE rk <= 10
 """

@@ -34,11 +34,8 @@ def drop_redeliveries(records: DataFrame, by: tuple[str, ...] = ("topic", "parti
     return records.dropDuplicates(list(by))
 
 
-def _field_check(v: Column, name: str, dt) -> tuple[Column, Column]:
-    """(value, ok) of one field of a parsed JSON object."""
-    x = F.try_variant_get(v, f"$.{name}", "variant")
-    kind = F.schema_of_variant(x)
-    absent = x.isNull() | F.is_variant_null(x)
+def _field_ok(kind: Column, value: Column, absent: Column, dt) -> Column:
+    """Whether a field of the declared type ``dt`` decoded correctly."""
     if isinstance(dt, StringType):
         good = kind == "STRING"
     elif isinstance(dt, LongType):
@@ -47,39 +44,50 @@ def _field_check(v: Column, name: str, dt) -> tuple[Column, Column]:
         good = kind.isin(*INTEGER_TYPES) | kind.startswith("DECIMAL") | (kind == "DOUBLE")
     else:
         raise TypeError(f"unsupported field type {dt}")
-    value = F.try_variant_get(x, "$", dt.simpleString())
-    ok = absent | (good & value.isNotNull())
-    return F.when(~absent, value), ok
+    return absent | (good & value.isNotNull())
 
 
-def decode_json_value(value: Column, schema: StructType) -> Column:
-    """Decode a BINARY JSON value into struct<status, reason, record>.
+def decode_topic(records: DataFrame, schema: StructType, out: str = "decoded",
+                 value: str = "value") -> DataFrame:
+    """Add column ``out`` = struct<status, reason, record> decoding ``value``.
 
     status is 'tombstone' for a null value, 'rejected' when the bytes are not
     UTF-8, not one JSON object, or a present non-null field does not have the
     declared type; 'ok' otherwise.  Missing fields and JSON nulls decode as
     null; unknown fields are ignored.  record is null unless status is 'ok'.
+
+    The work is staged over several projections so the JSON text is parsed
+    once per record and each field is extracted once, however many checks
+    refer to it.
     """
-    text = utf8_text(value)
-    v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    values, problems = [], []
-    for f in schema.fields:
-        val, ok = _field_check(v, f.name, f.dataType)
-        values.append(val.alias(f.name))
-        problems.append(F.when(~ok, F.lit(f.name)))
-    bad_field = F.coalesce(*problems) if problems else F.lit(None)
-    reason = (F.when(value.isNull(), F.lit(None))
-              .when(text.isNull(), F.lit("not_utf8"))
-              .when(v.isNull(), F.lit("not_json"))
+    names = [f.name for f in schema.fields]
+    staged = records.withColumn("_text", utf8_text(value))
+    staged = staged.withColumn("_v", F.try_parse_json("_text"))
+    staged = staged.withColumns(
+        {f"_x_{n}": F.try_variant_get(F.col("_v"), f"$.{n}", "variant") for n in names}
+        | {"_kind": F.schema_of_variant("_v")})
+    staged = staged.withColumns(
+        {f"_k_{f.name}": F.schema_of_variant(f"_x_{f.name}") for f in schema.fields}
+        | {f"_y_{f.name}": F.try_variant_get(F.col(f"_x_{f.name}"), "$", f.dataType.simpleString())
+           for f in schema.fields}
+        | {f"_a_{n}": F.col(f"_x_{n}").isNull() | F.is_variant_null(f"_x_{n}") for n in names})
+    oks = {f.name: _field_ok(F.col(f"_k_{f.name}"), F.col(f"_y_{f.name}"), F.col(f"_a_{f.name}"),
+                             f.dataType) for f in schema.fields}
+    bad_field = F.coalesce(*[F.when(~ok, F.lit(n)) for n, ok in oks.items()])
+    is_object = F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
+    raw = F.col(value)
+    reason = (F.when(raw.isNull(), F.lit(None))
+              .when(F.col("_text").isNull(), F.lit("not_utf8"))
+              .when(F.col("_v").isNull(), F.lit("not_json"))
               .when(~is_object, F.lit("not_json_object"))
-              .when(bad_field.isNotNull(), F.concat(F.lit("bad_field:"), bad_field)))
-    status = (F.when(value.isNull(), F.lit("tombstone"))
-              .when(reason.isNotNull(), F.lit("rejected")).otherwise(F.lit("ok")))
-    record = F.when(status == "ok", F.struct(*values))
-    return F.struct(status.alias("status"), reason.alias("reason"), record.alias("record"))
-
-
-def decode_topic(records: DataFrame, schema: StructType, out: str = "decoded") -> DataFrame:
-    """Add column ``out`` = :func:`decode_json_value` of the record value."""
-    return records.withColumn(out, decode_json_value(F.col("value"), schema))
+              .when(F.col("_bad").isNotNull(), F.concat(F.lit("bad_field:"), F.col("_bad"))))
+    staged = staged.withColumn("_bad", bad_field).withColumn("_reason", reason)
+    status = (F.when(raw.isNull(), F.lit("tombstone"))
+              .when(F.col("_reason").isNotNull(), F.lit("rejected")).otherwise(F.lit("ok")))
+    record = F.struct(*[F.when(~F.col(f"_a_{n}"), F.col(f"_y_{n}")).alias(n) for n in names])
+    staged = staged.withColumn("_status", status)
+    decoded = F.struct(F.col("_status").alias("status"), F.col("_reason").alias("reason"),
+                       F.when(F.col("_status") == "ok", record).alias("record"))
+    temps = ["_text", "_v", "_kind", "_bad", "_reason", "_status"] + [
+        f"_{p}_{n}" for n in names for p in ("x", "k", "y", "a")]
+    return staged.withColumn(out, decoded).drop(*temps)

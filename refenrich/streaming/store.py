@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +80,16 @@ class KeyedStore:
         """
         batch = batch.select(*[f.name for f in self.schema.fields]).withColumn(
             "bucket", self._bucket())
+        # The batch is read twice (its buckets, then the merge); keep it
+        # rather than decode the micro-batch again.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._upsert(batch, version, merge)
+        finally:
+            batch.unpersist()
+
+    def _upsert(self, batch: DataFrame, version: int,
+                merge: Callable[[DataFrame], DataFrame]) -> None:
         touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
         if not touched:
             return

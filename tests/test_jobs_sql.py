@@ -55,13 +55,16 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf_dir):
-    return oracle.duck(sf_dir)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data(request):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return folder, oracle.duck(folder)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_sql(spark, sf_dir, con, job, sql):
-    got = oracle.spark_rows(job(spark, sf_dir))
+def test_job_equals_sql(spark, data, job, sql):
+    folder, con = data
+    got = oracle.spark_rows(job(spark, folder))
     problem = oracle.diff(got, oracle.duck_rows(con, sql))
     assert not problem, problem

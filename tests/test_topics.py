@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from refenrich.sources.schemas import TRADE_EVENT_VALUE
-from refenrich.sources.topics import decode_json_value
+from refenrich.sources.topics import decode_topic
 
 
 def test_strict_json_decoding(spark):
@@ -17,7 +17,7 @@ def test_strict_json_decoding(spark):
         b'{"id": 7}',
     ]
     df = spark.createDataFrame([(v,) for v in values], "value binary")
-    rows = df.select(decode_json_value(F.col("value"), TRADE_EVENT_VALUE).alias("d")).collect()
+    rows = decode_topic(df, TRADE_EVENT_VALUE, out="d").collect()
     status = [r.d.status for r in rows]
     assert status == ["ok", "rejected", "ok", "tombstone", "rejected", "rejected", "rejected",
                       "rejected", "ok", "rejected", "rejected"]
