@@ -40,16 +40,23 @@ def compact_changelog(changes: DataFrame) -> DataFrame:
                          F.col("instrument").isNull().alias("deleted"))
 
 
-def current_instruments(changes: DataFrame) -> DataFrame:
+ALL_CHANGE_COLUMNS = ("change_id", "epoch", "instrument", "changed_at")
+
+
+def current_instruments(changes: DataFrame,
+                        columns: tuple[str, ...] = ALL_CHANGE_COLUMNS) -> DataFrame:
     """The current instrument table: live value per ISIN after all changes.
 
-    Columns: isin, change_id, epoch, instrument, changed_at.  A key whose
-    newest change is a tombstone is absent; a key whose instrument has only
-    null attributes is present.
+    Columns: isin plus ``columns`` (by default change_id, epoch, instrument,
+    changed_at).  A key whose newest change is a tombstone is absent; a key
+    whose instrument has only null attributes is present.  Asking only for
+    the columns a caller uses keeps the others out of the shuffle.
     """
-    latest = latest_per_key(changes.select("isin", "change_id", "epoch", "instrument",
-                                           "changed_at"), "isin", "change_id")
-    return latest.where(F.col("instrument").isNotNull())
+    keep = ["isin", "change_id"] + [c for c in columns if c != "change_id"]
+    if "instrument" not in keep:
+        keep.append("instrument")
+    latest = latest_per_key(changes.select(*keep), "isin", "change_id")
+    return latest.where(F.col("instrument").isNotNull()).select("isin", *columns)
 
 
 def snapshot_at(changes: DataFrame, at: Column) -> DataFrame:

@@ -15,9 +15,11 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else run_dir(spark, job)
 
 
-def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current instrument table of the changelog in ``data_dir``."""
-    return current_instruments(read_instrument_changes(spark, data_dir))
+def current_table(spark: SparkSession, data_dir: str,
+                  columns: tuple[str, ...] = ("instrument",)) -> DataFrame:
+    """Current instrument table of the changelog in ``data_dir``: isin plus
+    ``columns`` (the instrument struct by default, which is all lookups use)."""
+    return current_instruments(read_instrument_changes(spark, data_dir), columns)
 
 
 def check_accounted(expected: int, parts: dict[str, int], what: str) -> None:

@@ -192,12 +192,13 @@ def reprocess_parked_trades(spark: SparkSession, data_dir: str,
     out = output_dir(spark, "reprocess_parked_trades", out_dir)
     changes = read_instrument_changes(spark, data_dir)
     trades = read_trades(spark, data_dir)
-    earlier = current_instruments(changes.where(F.col("changed_at") < utc_timestamp(cutoff)))
+    earlier = current_instruments(changes.where(F.col("changed_at") < utc_timestamp(cutoff)),
+                                  ("instrument",))
     parked = lookup_flag(trades, earlier, "isin").where(~F.col("found")).select(*TRADE_COLUMNS)
     parked.write.mode("overwrite").parquet(f"{out}/parked/v=1")
     parked = spark.read.schema(TRADES).parquet(f"{out}/parked/v=1")
 
-    retried = lookup_flag(parked, current_instruments(changes), "isin")
+    retried = lookup_flag(parked, current_instruments(changes, ("instrument",)), "isin")
     routed = retried.select(
         *TRADE_COLUMNS, F.col("found").alias("released"),
         F.col("instrument.name").alias("instrument_name"),
