@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from refenrich.functions.keys import PREFIX_LENGTH, key_bucket, key_concat, key_prefix
 from refenrich.functions.times import trade_time_millis
 from refenrich.operators.lookup import lookup_prefix
+from refenrich.operators.positions import group_positions
 from refenrich.operators.routing import read_routes, write_routes
 from refenrich.plans.common import check_accounted, count_by, output_dir
 from refenrich.sources.schemas import TRADES
@@ -148,16 +149,17 @@ def list_view_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-reference list view read element by element with positions.
 
     Positions are ranks in arrival order within each reference, computed
-    without building the lists.
+    without building the lists and without sorting a whole reference in one
+    task (see ``operators.positions``).  Rows tied on the arrival order are
+    interchangeable; isin and number break the tie so positions never depend
+    on the order tasks see rows.
     """
-    trades = read_trades(spark, data_dir).where(F.col("txnref").isNotNull())
-    # Rows tied on the arrival order are interchangeable; isin and number
-    # break the tie so positions never depend on the order tasks see rows.
-    w = Window.partitionBy("txnref").orderBy(
-        "received_at", "txn_id", F.col("amount").asc_nulls_first(),
-        F.col("isin").asc_nulls_first(), F.col("number").asc_nulls_first())
-    return trades.select("txnref", (F.row_number().over(w) - 1).cast("int").alias("pos"),
-                         *_list_element())
+    trades = read_trades(spark, data_dir).where(F.col("txnref").isNotNull()).select(
+        "txnref", *_list_element())
+    order = [F.col("received_at").asc(), F.col("txn_id").asc(), F.col("amount").asc_nulls_first(),
+             F.col("isin").asc_nulls_first(), F.col("number").asc_nulls_first()]
+    positioned = group_positions(trades, "txnref", order)
+    return positioned.select("txnref", F.col("pos").cast("int").alias("pos"), *_list_element())
 
 
 def recent_trades_per_ref(spark: SparkSession, data_dir: str,

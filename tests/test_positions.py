@@ -1,0 +1,28 @@
+import random
+
+from pyspark.sql import functions as F
+
+from refenrich.operators.positions import group_positions
+
+
+def test_positions_match_brute_force_with_hot_group(spark):
+    rnd = random.Random(9)
+    # One group holds about a third of the rows.
+    rows = [("hot" if rnd.random() < 0.35 else f"g{rnd.randint(0, 40)}", rnd.randint(0, 10_000), i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, t int, id int")
+    got = group_positions(df, "g", [F.col("t").asc(), F.col("id").asc()], partitions=7)
+    assert got.count() == len(rows)
+    want = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+        for p, r in enumerate(ordered):
+            want[r[2]] = (g, p)
+    assert {r.id: (r.g, r.pos) for r in got.collect()} == want
+
+
+def test_positions_single_partition_and_nulls(spark):
+    df = spark.createDataFrame([("a", 2), ("a", 1), (None, 3), ("b", 1)], "g string, t int")
+    got = sorted((r.g, r.t, r.pos) for r in group_positions(df, "g", [F.col("t").asc()],
+                                                           partitions=1).collect())
+    assert got == [("a", 1, 0), ("a", 2, 1), ("b", 1, 0)]
