@@ -89,12 +89,12 @@ def version_history(changes: DataFrame) -> DataFrame:
     kept = (versions.groupBy("isin", "epoch_ms")
             .agg(F.max_by(F.struct("change_id", "instrument"), "change_id").alias("v"))
             .select("isin", "epoch_ms", "v.change_id", "v.instrument"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("isin").orderBy("epoch_ms")
-    return kept.select(
+    from refenrich.operators.scans import group_scan
+    scanned = group_scan(kept, "isin", [F.col("epoch_ms").asc()], lead="epoch_ms")
+    return scanned.select(
         "isin",
         F.col("epoch_ms").alias("valid_from_ms"),
-        F.lead("epoch_ms").over(w).alias("valid_to_ms"),
+        F.col("epoch_ms_next").alias("valid_to_ms"),
         "change_id",
         F.col("instrument").isNull().alias("deleted"),
-        *flatten_instrument(kept))
+        *flatten_instrument(scanned))

@@ -8,9 +8,11 @@ all of its facts with all of its versions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refenrich.operators.scans import group_scan
+
 DAY_MS = 86_400_000
 DAY_MICROS = 86_400_000_000
 
@@ -43,8 +45,8 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: Column,
     is added as struct column ``out``; it is null when no version applies.
     Every fact row is kept exactly once.
 
-    Plan: versions become validity intervals [start, next start) with one
-    window over the (small) version table.  Closed intervals are exploded into
+    Plan: versions become validity intervals [start, next start) with a
+    grouped scan of the version table (no key is sorted in one task).  Closed intervals are exploded into
     time buckets and equi-joined on (key, bucket); each key's open-ended
     latest version is joined on the key alone.  Both right sides hold at most
     one matching row per fact, so the output never grows beyond the facts.
@@ -52,8 +54,9 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: Column,
     v = versions.select(version_key.alias("_k"), version_start.cast("bigint").alias("_s"),
                         version_order.alias("_o"), payload.alias("_p"))
     v = v.where(F.col("_k").isNotNull() & F.col("_s").isNotNull())
-    w = Window.partitionBy("_k").orderBy("_s", "_o")
-    v = v.withColumn("_e", F.lead("_s").over(w))
+    # Next start within the key, computed without gathering a key in one task.
+    v = group_scan(v, "_k", [F.col("_s").asc(), F.col("_o").asc()], lead="_s").withColumnRenamed(
+        "_s_next", "_e")
 
     f = (facts.withColumn("_fk", fact_key)
          .withColumn("_ft", fact_time.cast("bigint"))

@@ -3,11 +3,12 @@ profiles and versioned re-keying."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refenrich.functions.keys import key_bucket, key_concat
 from refenrich.functions.times import utc_timestamp
+from refenrich.operators.scans import group_scan
 from refenrich.operators.tables import (
     compact_changelog, current_instruments, flatten_instrument, version_history,
 )
@@ -53,23 +54,23 @@ def instrument_version_history(spark: SparkSession, data_dir: str,
 
 
 def _with_prior_max(changes: DataFrame) -> DataFrame:
-    """Each change with the latest changed_at among earlier changes of its ISIN."""
-    w = (Window.partitionBy("isin").orderBy("change_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return (changes.where(F.col("isin").isNotNull())
-            .withColumn("prior_max_changed_at", F.max("changed_at").over(w)))
+    """Each change with the latest changed_at among earlier changes of its
+    ISIN (by change_id), from a grouped scan rather than a per-ISIN window."""
+    scanned = group_scan(changes, "isin", [F.col("change_id").asc()], max_before="changed_at")
+    return scanned.withColumnRenamed("changed_at_max_before", "prior_max_changed_at")
 
 
 def instrument_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ISIN: changes, deletions, producer retries, late arrivals, first and
     last producer time, and whether the instrument is live."""
     flagged = _with_prior_max(read_instrument_changes(spark, data_dir))
-    same = Window.partitionBy("isin", "epoch", "instrument", "changed_at").orderBy("change_id")
-    flagged = flagged.withColumn("_retry", F.row_number().over(same) > 1)
+    # A retry repeats an earlier row, so retries = rows - distinct rows; the
+    # struct is never null, so rows with null fields count as values.
+    same = F.struct("epoch", "instrument", "changed_at")
     return flagged.groupBy("isin").agg(
         F.count("*").alias("changes"),
         F.count_if(F.col("instrument").isNull()).alias("deletes"),
-        F.count_if(F.col("_retry")).alias("retries"),
+        (F.count("*") - F.count_distinct(same)).alias("retries"),
         F.count_if(F.col("changed_at") < F.col("prior_max_changed_at")).alias("late"),
         F.min("changed_at").alias("first_changed_at"),
         F.max("changed_at").alias("last_changed_at"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from refenrich.operators.lookup import lookup_flag, lookup_inner, lookup_null_on_miss
 from refenrich.operators.routing import found_route, read_route, read_routes, write_routes
+from refenrich.operators.scans import group_scan
 from refenrich.operators.tables import current_instruments, flatten_instrument
 from refenrich.operators.temporal import DAY_MICROS, DAY_MS, asof_join
 from refenrich.functions.times import utc_day_end, whole_number
@@ -142,21 +143,23 @@ def end_of_day_store(changes: DataFrame, dates: DataFrame) -> DataFrame:
     by (changed_at, change_id) after a running maximum of change_id, so each
     pair picks one version without scanning all of them.
     """
-    # State after a change = the greatest change_id seen so far in time order.
-    from pyspark.sql import Window
+    # State after a change = the change with the greatest change_id seen so
+    # far in time order: a running maximum from a grouped scan.
     ordered = changes.where(F.col("isin").isNotNull()).select(
-        "isin", "change_id", "instrument", F.unix_micros("changed_at").alias("t"))
-    w = (Window.partitionBy("isin").orderBy("t", "change_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    states = ordered.withColumn(
-        "state", F.max(F.struct("change_id", "instrument")).over(w))
+        "isin", "change_id", F.unix_micros("changed_at").alias("t"))
+    scanned = group_scan(ordered, "isin", [F.col("t").asc(), F.col("change_id").asc()],
+                         max_before="change_id")
+    states = scanned.withColumn(
+        "state_id", F.greatest("change_id", "change_id_max_before"))
     requests = dates.withColumn("_end", F.unix_micros(utc_day_end("trade_date")) - 1)
     joined = asof_join(requests, states, fact_key=F.col("isin"), fact_time=F.col("_end"),
                        version_key=F.col("isin"), version_start=F.col("t"),
-                       version_order=F.col("change_id"), payload=F.col("state"),
-                       bucket_width=DAY_MICROS, out="state")
-    return joined.select("isin", "trade_date",
-                         F.col("state.instrument").alias("instrument"))
+                       version_order=F.col("change_id"), payload=F.col("state_id"),
+                       bucket_width=DAY_MICROS, out="state_id")
+    # change_id is unique: one equi-join fetches the state's instrument.
+    instruments = changes.select(F.col("change_id").alias("state_id"), "instrument")
+    return (joined.join(instruments, "state_id", "left")
+            .select("isin", "trade_date", "instrument"))
 
 
 def enrich_by_isin_trade_date(spark: SparkSession, data_dir: str,
