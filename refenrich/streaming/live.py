@@ -94,22 +94,26 @@ def live_instrument_enrichment(spark: SparkSession, data_dir: str, out_dir: str
             trade_pos = np.flatnonzero(~is_change)
             if len(trade_pos) == 0:
                 return
-            rows_out = {c: [] for c in cols}
-            for p in trade_pos:
-                src = values[last_change[p]] if last_change[p] >= 0 else seed
-                present = bool(src[0]) if src[0] is not None and not pd.isna(src[0]) else False
-                rows_out["present"].append(present)
-                for i, c in enumerate(attrs, start=1):
-                    v = src[i]
-                    rows_out[c].append(None if not present or v is None or pd.isna(v) else v)
+            # Each trade reads the latest change before it, or the stored
+            # state when no change of this batch precedes it.
+            src = last_change[trade_pos]
+            seeded = np.vstack([np.array(seed, dtype=object), values]) if len(values) else \
+                np.array([seed], dtype=object)
+            picked = seeded[src + 1]
+            present = pd.Series(picked[:, 0]).fillna(False).astype(bool).to_numpy()
+
+            def attr(i):
+                col = pd.Series(picked[:, i], dtype=object)
+                return col.where(present & col.notna(), None).tolist()
+
             trades_rows = pdf.iloc[trade_pos]
             yield pd.DataFrame({
                 "txn_id": trades_rows["txn_id"].tolist(),
                 "isin": [key[0]] * len(trade_pos),
-                "event_ts": trades_rows["t"].tolist(), "found": rows_out["present"],
-                "instrument_id": pd.array(rows_out["instrument_id"], dtype="Int64"),
-                "instrument_name": rows_out["name"], "instrument_value": rows_out["value"],
-                "country": rows_out["country"],
+                "event_ts": trades_rows["t"].tolist(), "found": present.tolist(),
+                "instrument_id": pd.array(attr(1), dtype="Int64"),
+                "instrument_name": attr(2), "instrument_value": attr(3),
+                "country": attr(4),
             })
 
         def close(self):
