@@ -21,8 +21,10 @@ from refenrich.plans.common import (
     check_accounted, count_by, current_table, output_dir,
 )
 from refenrich.sources import avro
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
 from refenrich.sources.schemas import (
-    ENRICHED_INSTRUMENT_LAYOUT, ENRICHED_TRANSACTION, TRADES,
+    ENRICHED_INSTRUMENT_LAYOUT, ENRICHED_TRANSACTION, MONEY, TRADES,
 )
 from refenrich.sources.tables import read_instrument_changes, read_trades
 
@@ -409,3 +411,56 @@ def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
                                     out="checked")
     return combined.select(F.col("isin").alias("key"), "found",
                            F.col("checked").alias("value"))
+
+
+# Enriched layout that keeps the transaction's own fields and adds the
+# looked-up instrument's id, name and value.
+SAME_NAMED_ENRICHED = StructType([
+    StructField("txn_id", StringType()), StructField("txnref", StringType()),
+    StructField("isin", StringType()), StructField("trade_date", StringType()),
+    StructField("amount", MONEY), StructField("number", LongType()),
+    StructField("name", StringType()), StructField("value", MONEY),
+    StructField("new_key", StringType()), StructField("instrumentId", LongType()),
+    StructField("instrumentName", StringType()), StructField("instrumentValue", MONEY),
+])
+
+
+def copy_attribute_columns(df: DataFrame, target: StructType) -> list:
+    """Columns projecting ``df`` onto ``target``: same-named columns are
+    copied (cast to the target type), fields ``df`` lacks are null."""
+    present = set(df.columns)
+    return [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in target.fields]
+
+
+def copy_attributes(df: DataFrame, target: StructType) -> DataFrame:
+    """``df`` projected onto ``target``; columns the target lacks are dropped."""
+    return df.select(*copy_attribute_columns(df, target))
+
+
+def lookup_by_new_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look trades up by the key carried in their value (new_key) while the
+    record keeps its own key (the ISIN); copy the trade's fields and the
+    instrument's id, name and value into the enriched layout."""
+    trades = read_trades(spark, data_dir)
+    looked = lookup_flag(trades, current_table(spark, data_dir), "new_key")
+    with_attrs = looked.select(
+        "*", F.col("instrument.instrument_id").alias("instrumentId"),
+        F.col("instrument.name").alias("instrumentName"),
+        F.col("instrument.value").alias("instrumentValue"))
+    return with_attrs.select(F.col("isin").alias("key"), "found",
+                             F.struct(*copy_attribute_columns(with_attrs, SAME_NAMED_ENRICHED))
+                             .alias("enriched"))
+
+
+NEW_KEY_LOOKUP_SQL = f"""
+WITH {CURRENT_INSTRUMENTS_CTE}
+SELECT t.isin AS key, c.isin IS NOT NULL AS found,
+       struct_pack(txn_id := t.txn_id, txnref := t.txnref, isin := t.isin,
+                   trade_date := t.trade_date, amount := t.amount, number := t.number,
+                   name := t.name, value := t.value, new_key := t.new_key,
+                   instrumentId := c.instrument.instrument_id,
+                   instrumentName := c.instrument.name,
+                   instrumentValue := c.instrument.value) AS enriched
+FROM trades t LEFT JOIN cit c ON t.new_key = c.isin
+"""

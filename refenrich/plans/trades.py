@@ -303,3 +303,39 @@ SELECT txnref, CAST(rk AS INTEGER) AS rank, txn_id, isin, amount, received_at FR
                                  number DESC NULLS LAST) AS rk
     FROM trades WHERE txnref IS NOT NULL) WHERE rk <= 10
 """
+
+
+def trade_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User transform emitting zero or more records per trade.
+
+    A trade whose new_key names another ISIN is a switch and yields two legs:
+    out of its ISIN (quantity negated) and into new_key.  Any other trade
+    with an ISIN yields one leg; a trade without an ISIN yields none.  The
+    transform is an array expression exploded in the JVM.
+    """
+    trades = read_trades(spark, data_dir)
+
+    def leg(isin, quantity, side):
+        return F.struct(isin.alias("isin"), quantity.alias("quantity"), F.lit(side).alias("side"))
+
+    switch = F.col("new_key").isNotNull() & (F.col("new_key") != F.col("isin"))
+    legs = (F.when(F.col("isin").isNull(), F.array().cast(
+                "array<struct<isin:string,quantity:bigint,side:string>>"))
+            .when(switch, F.array(leg(F.col("isin"), -F.col("number"), "out"),
+                                  leg(F.col("new_key"), F.col("number"), "in")))
+            .otherwise(F.array(leg(F.col("isin"), F.col("number"), "single"))))
+    exploded = trades.select("txn_id", F.posexplode(legs).alias("leg", "l"))
+    return exploded.select("txn_id", F.col("leg").cast("int").alias("leg"), "l.isin",
+                           "l.quantity", "l.side")
+
+
+TRADE_LEGS_SQL = """
+SELECT txn_id, 0 AS leg, isin, -number AS quantity, 'out' AS side FROM trades
+WHERE isin IS NOT NULL AND new_key IS NOT NULL AND new_key <> isin
+UNION ALL
+SELECT txn_id, 1, new_key, number, 'in' FROM trades
+WHERE isin IS NOT NULL AND new_key IS NOT NULL AND new_key <> isin
+UNION ALL
+SELECT txn_id, 0, isin, number, 'single' FROM trades
+WHERE isin IS NOT NULL AND NOT coalesce(new_key IS NOT NULL AND new_key <> isin, false)
+"""

@@ -52,6 +52,8 @@ CASES = [
     (jobs.materialize_trade_list_view, trades.LIST_VIEW_SQL),
     (jobs.instrument_table_from_topic, jobs.TOPIC_INSTRUMENT_TABLE_SQL),
     (jobs.enrich_trade_events_topic_job, jobs.TOPIC_ENRICHMENT_SQL),
+    (enrichment.lookup_by_new_key, enrichment.NEW_KEY_LOOKUP_SQL),
+    (trades.trade_legs, trades.TRADE_LEGS_SQL),
 ]
 
 
