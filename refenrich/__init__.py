@@ -14,5 +14,3 @@ Layout:
 * ``plans``     - the batch jobs, each taking a SparkSession and a data folder
 * ``streaming`` - Structured Streaming jobs with checkpoints and stateful stores
 """
-
-__all__ = ["session"]

@@ -106,7 +106,7 @@ def versioned_key_staging(spark: SparkSession, data_dir: str,
     return spark.read.schema(staged.schema).parquet(f"{out}/output")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 COMPACTED_CHANGELOG_SQL = """
 SELECT change_id, isin, epoch, instrument, changed_at, instrument IS NULL AS deleted

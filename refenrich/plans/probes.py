@@ -154,7 +154,7 @@ def asof_instrument_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         *flatten_instrument(joined, "version.instrument"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 _CIT = """
 cit AS (

@@ -66,7 +66,7 @@ def approx_parked_isins_daily(spark: SparkSession, data_dir: str, rsd: float = 0
                  F.approx_count_distinct("isin", rsd).alias("approx_isins")))
 
 
-# Reference SQL (DuckDB dialect) for the exact reports above.
+# Expected-result SQL (DuckDB dialect) for the exact reports above.
 
 _FLAGGED = """
 WITH cit AS (

@@ -111,7 +111,7 @@ def skip_unwritable(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return back.select("topic", "partition", "offset", "writable", "reason")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 PREFIX_KEY_APPEND_SQL = """
 WITH r AS (SELECT DISTINCT ON (partition, "offset") partition, "offset",

@@ -215,7 +215,7 @@ def prefix_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return looked.select("txn_id", F.col("record_key").alias("key"), "value")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 # Java string hash of the first five UTF-16 units of text x, folded to a
 # partition number: sum of unit_i * 31^(4-i) reduced to signed 32 bits.

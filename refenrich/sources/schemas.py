@@ -5,7 +5,7 @@ changed upstream file fails loudly instead of silently changing types.
 """
 
 from pyspark.sql.types import (
-    BinaryType, BooleanType, DecimalType, IntegerType, LongType, StringType,
+    BinaryType, DecimalType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -111,5 +111,3 @@ ENRICHED_INSTRUMENT_LAYOUT = StructType([
     StructField("instrumentValue", MONEY),
     StructField("instrumentCountry", StringType()),
 ])
-
-FLAG = BooleanType()

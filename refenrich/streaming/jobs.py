@@ -374,7 +374,7 @@ def enrich_trade_events_topic_job(spark: SparkSession, data_dir: str) -> DataFra
     return enrich_trade_events_topic(spark, data_dir, f"{out}/output", f"{out}/checkpoint")
 
 
-# Reference SQL (DuckDB dialect) stating the final result of each job above.
+# Expected-result SQL (DuckDB dialect) stating the final result of each job above.
 ENRICHED_MATCHES_SQL = f"""
 WITH {_CIT}
 SELECT t.isin AS key, t.txn_id AS id, t.amount, t.number, c.instrument.name AS name,

@@ -1,4 +1,7 @@
-"""Write small hand-made tables as single Parquet files, named like the real ones."""
+"""Write small hand-made tables as single Parquet files, named like the real ones.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job at sf0.01 equals its reference SQL run by DuckDB on the same files."""
+"""Each job at sf0.01 equals its expected-result SQL run by DuckDB on the same files."""
 
 import pytest
 
