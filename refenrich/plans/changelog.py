@@ -98,9 +98,10 @@ def versioned_key_staging(spark: SparkSession, data_dir: str,
         key_concat("isin", "epoch").alias("key"), "isin", "epoch",
         F.col("epoch").try_cast("bigint").alias("epoch_ms"), "change_id")
     staged = keyed.withColumn("bucket", key_bucket("key", STAGING_BUCKETS))
-    # Co-locate each bucket before writing, so each bucket folder gets few files.
-    (staged.repartition(STAGING_BUCKETS, "bucket").write.mode("overwrite")
-     .partitionBy("bucket").parquet(f"{out}/staging"))
+    # Each task writes its rows into the bucket folders directly (at most
+    # STAGING_BUCKETS files per task); shuffling by bucket first would put a
+    # hot prefix's rows in one task.
+    staged.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/staging")
     back = spark.read.schema(staged.schema).parquet(f"{out}/staging")
     back.write.mode("overwrite").parquet(f"{out}/output")
     return spark.read.schema(staged.schema).parquet(f"{out}/output")

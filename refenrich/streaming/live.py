@@ -100,7 +100,8 @@ def live_instrument_enrichment(spark: SparkSession, data_dir: str, out_dir: str
             seeded = np.vstack([np.array(seed, dtype=object), values]) if len(values) else \
                 np.array([seed], dtype=object)
             picked = seeded[src + 1]
-            present = pd.Series(picked[:, 0]).fillna(False).astype(bool).to_numpy()
+            present = np.array([v is not None and not pd.isna(v) and bool(v)
+                                for v in picked[:, 0]], dtype=bool)
 
             def attr(i):
                 col = pd.Series(picked[:, i], dtype=object)
