@@ -464,3 +464,28 @@ SELECT t.isin AS key, c.isin IS NOT NULL AS found,
                    instrumentValue := c.instrument.value) AS enriched
 FROM trades t LEFT JOIN cit c ON t.new_key = c.isin
 """
+
+
+def asof_inner_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-key trades by ISIN and inner-join the instrument table as it stood
+    at each trade's time: trades with no live version then are dropped."""
+    trades = read_trades(spark, data_dir).where(F.col("isin").isNotNull()).withColumn(
+        "key", F.col("isin"))
+    joined = table_as_of_trade_time(trades, read_instrument_changes(spark, data_dir))
+    return joined.where(F.col("found")).select(
+        "key", F.col("txn_id").alias("id"), "event_ts", "amount",
+        *flatten_instrument(joined, names=ENRICHED_NAMES))
+
+
+ASOF_INNER_ENRICHED_SQL = """
+WITH t AS (SELECT *, row_number() OVER () AS rid FROM trades WHERE isin IS NOT NULL),
+m AS (
+    SELECT t.rid, c.instrument
+    FROM t JOIN instrument_changes c ON c.isin = t.isin AND c.changed_at <= t.event_ts
+    QUALIFY row_number() OVER (PARTITION BY t.rid ORDER BY c.changed_at DESC, c.change_id DESC) = 1
+)
+SELECT t.isin AS key, t.txn_id AS id, t.event_ts, t.amount,
+       m.instrument.instrument_id AS instrument_id, m.instrument.name AS instrument_name,
+       m.instrument.value AS instrument_value, m.instrument.country AS country
+FROM t JOIN m USING (rid) WHERE m.instrument IS NOT NULL
+"""

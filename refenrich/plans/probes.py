@@ -229,3 +229,18 @@ SELECT p.probe_id, p.probe_key, coalesce(m.instrument IS NOT NULL, false) AS fou
        m.instrument.value AS value, m.instrument.country AS country
 FROM p LEFT JOIN m USING (probe_id)
 """
+
+
+def instrument_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live entry of the current instrument table in key order (a
+    range-partitioned global sort, no single-task ordering)."""
+    table = current_table(spark, data_dir, ("change_id", "instrument"))
+    return table.select("isin", "change_id", *flatten_instrument(table)).orderBy("isin")
+
+
+TABLE_SCAN_SQL = f"""
+WITH {_CIT.replace("SELECT isin, instrument", "SELECT isin, change_id, instrument")}
+SELECT isin, change_id, instrument.instrument_id AS instrument_id, instrument.name AS name,
+       instrument.value AS value, instrument.country AS country
+FROM cit ORDER BY isin
+"""

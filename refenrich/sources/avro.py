@@ -67,3 +67,14 @@ def write_records(df: DataFrame, path: str, schema: StructType, name: str,
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Avro records back with the declared schema."""
     return spark.read.format(AVRO_FORMAT).schema(schema).load(path)
+
+
+def read_records_as(spark: SparkSession, path: str, target: StructType) -> DataFrame:
+    """Read Avro files with the writer schema embedded in them, whatever it
+    is, and copy every same-named field into ``target``: fields the files
+    lack are null, extra fields are dropped."""
+    from pyspark.sql import functions as F
+    records = spark.read.format(AVRO_FORMAT).load(path)
+    present = set(records.columns)
+    return records.select(*[(F.col(f.name) if f.name in present else F.lit(None))
+                            .cast(f.dataType).alias(f.name) for f in target.fields])

@@ -75,3 +75,17 @@ def test_user_code_jobs(spark, sf_dir):
     assert mapped.count() == spark.read.parquet(f"{sf_dir}/trades.parquet").count()
     looked = trades.prefix_value_lookup(spark, sf_dir)
     assert looked.where("length(key) < 5 OR key IS NULL").where("value IS NOT NULL").count() == 0
+
+
+def test_avro_read_with_embedded_schema_copies_attributes(spark, scratch):
+    from refenrich.sources import avro
+    from refenrich.sources.schemas import ENRICHED_INSTRUMENT_LAYOUT
+    # Made-up records written under a different record schema.
+    df = spark.createDataFrame([("T1", Decimal("1.50"), 7, "x"), ("T2", None, None, None)],
+                               "id string, amount decimal(18,2), instrumentId bigint, extra string")
+    df.write.format(avro.AVRO_FORMAT).save(f"{scratch}/a")
+    back = avro.read_records_as(spark, f"{scratch}/a", ENRICHED_INSTRUMENT_LAYOUT)
+    assert back.schema == ENRICHED_INSTRUMENT_LAYOUT
+    rows = sorted(back.collect(), key=lambda r: r.id)
+    assert rows[0].amount == Decimal("1.50") and rows[0].instrumentId == 7
+    assert rows[0].instrumentName is None and rows[1].amount is None

@@ -54,6 +54,8 @@ CASES = [
     (jobs.enrich_trade_events_topic_job, jobs.TOPIC_ENRICHMENT_SQL),
     (enrichment.lookup_by_new_key, enrichment.NEW_KEY_LOOKUP_SQL),
     (trades.trade_legs, trades.TRADE_LEGS_SQL),
+    (enrichment.asof_inner_enrich, enrichment.ASOF_INNER_ENRICHED_SQL),
+    (probes.instrument_table_scan, probes.TABLE_SCAN_SQL),
 ]
 
 
