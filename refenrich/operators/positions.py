@@ -2,77 +2,22 @@
 
 A window ``row_number() OVER (PARTITION BY g ORDER BY ...)`` sorts each
 group in a single task, so a group holding a third of the rows takes a third
-of the job in one task.  Here rows are range-partitioned on (group, order):
-a large group spreads over several contiguous partitions.  Each task numbers
-its rows locally; only groups that straddle a partition boundary (at most two
-per partition) need an offset, taken from the row counts of the earlier
-partitions, and that offset table is small by construction.
+of the job in one task.  The grouped scan of ``operators.scans`` numbers the
+rows instead: a large group spreads over several contiguous partitions and
+only groups straddling a boundary get an offset from a small table.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from pyspark.sql import Column, DataFrame
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from refenrich.operators.scans import group_scan
 
 
 def group_positions(df: DataFrame, group: str, order: list[Column], pos: str = "pos",
                     partitions: int | None = None) -> DataFrame:
-    """``df`` with ``pos``: the 0-based position of each row within its
-    (non-null) ``group`` under ``order``, which must be a total order for
-    positions to be unique (ties get distinct but interchangeable positions).
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(group).asc()] + order
-    ranged = (df.where(F.col(group).isNotNull()).repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys).withColumn("_pid", F.spark_partition_id()))
-    schema = StructType(ranged.schema.fields + [StructField("_local", LongType())])
-    group_col = group
-
-    # Defined here so Spark ships it by value: executors need not have this
-    # package installed.
-    def number_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_group, carried = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            g = pdf[group_col]
-            run = (g != g.shift()).cumsum()
-            local = pdf.groupby(run).cumcount().astype("int64")
-            if last_group is not None and g.iloc[0] == last_group:
-                local = local + (run == 1).astype("int64") * carried
-            tail = run == run.iloc[-1]
-            tail_count = int(tail.sum())
-            if last_group is not None and g.iloc[-1] == last_group and bool(tail.all()):
-                carried += tail_count
-            else:
-                carried = tail_count
-            last_group = g.iloc[-1]
-            yield pdf.assign(_local=local)
-
-    # Materialized once: range bounds come from sampling, so every later use
-    # must see this same partitioning.
-    local = ranged.mapInPandas(number_locally, schema).checkpoint()
-
-    # First and last group of every partition: one row per partition.
-    edges = (local.groupBy("_pid").agg(F.min(group).alias("first"), F.max(group).alias("last"))
-             .collect())
-    seen: dict = {}
-    for row in edges:
-        for g in {row["first"], row["last"]}:
-            seen.setdefault(g, set()).add(row["_pid"])
-    straddling = [g for g, pids in seen.items() if len(pids) > 1]
-    if not straddling:
-        return local.withColumn(pos, F.col("_local")).drop("_pid", "_local")
-    counts = (local.where(F.col(group).isin(straddling)).groupBy(group, "_pid")
-              .agg(F.count("*").alias("_n")))
-    w = Window.partitionBy(group).orderBy("_pid")
-    offsets = counts.select(group, "_pid", (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
-    # At most two rows per partition: a provably small table.
-    joined = local.join(F.broadcast(offsets), [group, "_pid"], "left")
-    return (joined.withColumn(pos, F.col("_local") + F.coalesce("_offset", F.lit(0)))
-            .drop("_pid", "_local", "_offset"))
+    """``df`` (rows with a non-null ``group``) with ``pos``: the 0-based
+    position of each row within its group under ``order``, which must be a
+    total order for positions to be unique (tied rows get distinct but
+    interchangeable positions)."""
+    return group_scan(df, group, order, position=pos, partitions=partitions)

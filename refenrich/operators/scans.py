@@ -46,25 +46,56 @@ def group_scan(df: DataFrame, group: str, order: list[Column], *, lead: str | No
     schema = StructType(ranged.schema.fields + extra)
     group_col, lead_col, max_col = group, lead, max_before
 
-    # Defined here so Spark ships it by value with the query.  A partition
-    # is one contiguous slice of the sorted rows, of bounded size.
+    # Defined here so Spark ships it by value with the query.  Batches are
+    # processed one at a time with a carried state, so memory stays bounded
+    # by the batch size however large the partition is.  The last row of each
+    # batch is held back until the next batch shows whether its group goes on.
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if not b.empty]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        g = pdf[group_col]
-        run = (g != g.shift()).cumsum()
-        by_run = pdf.groupby(run, sort=False)
-        pdf["_local"] = by_run.cumcount().astype("int64")
-        pdf["_last"] = run != run.shift(-1)
-        if lead_col:
-            nxt = by_run[lead_col].shift(-1)
-            pdf["_lead"] = nxt.astype("Int64") if nxt.dtype.kind in "iuf" else nxt
-        if max_col:
-            running = by_run[max_col].cummax().groupby(run).ffill()
-            pdf["_maxb"] = running.groupby(run).shift(1)
-        yield pdf
+        held = None                      # rows not yet emitted (at most one)
+        carry_group, carry_count, carry_max = None, 0, None
+
+        def process(work: pd.DataFrame, final: bool):
+            g = work[group_col]
+            run = (g != g.shift()).cumsum()
+            first = (run == 1).to_numpy()
+            continues = carry_group is not None and g.iloc[0] == carry_group
+            by_run = work.groupby(run, sort=False)
+            local = by_run.cumcount().astype("int64")
+            if continues:
+                local = local + first.astype("int64") * carry_count
+            out = work.assign(_local=local, _last=(run != run.shift(-1)))
+            if lead_col:
+                nxt = by_run[lead_col].shift(-1)
+                out["_lead"] = nxt.astype("Int64") if nxt.dtype.kind in "iuf" else nxt
+            if max_col:
+                running = by_run[max_col].cummax().groupby(run).ffill()
+                before = running.groupby(run).shift(1)
+                if continues and carry_max is not None:
+                    head = before[first].fillna(carry_max)
+                    before[first] = head.where(head >= carry_max, carry_max)
+                out["_maxb"] = before
+            if final:
+                return out, None
+            return out.iloc[:-1], out.iloc[-1:]
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            work = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
+            done, last = process(work, final=False)
+            if not done.empty:
+                yield done
+            # State before the held row: its group, its position and the
+            # running maximum before it.
+            carry_group = last[group_col].iloc[0]
+            carry_count = int(last["_local"].iloc[0])
+            carry_max = last["_maxb"].iloc[0] if max_col else None
+            if carry_max is not None and pd.isna(carry_max):
+                carry_max = None
+            held = last[list(pdf.columns)].reset_index(drop=True)
+        if held is not None:
+            done, _ = process(held, final=True)
+            yield done
 
     # Materialized once: range bounds come from sampling, so every later use
     # must see this same partitioning.

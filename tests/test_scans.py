@@ -7,16 +7,29 @@ from refenrich.operators.scans import group_scan
 
 
 def test_scan_matches_brute_force_with_hot_group(spark):
+    _check_scan(spark)
+
+
+def test_scan_carries_state_across_small_batches(spark):
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        _check_scan(spark, n=800, parts_list=(1, 3))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+
+def _check_scan(spark, n=2500, parts_list=(1, 6)):
     rnd = random.Random(21)
     base = dt.datetime(2026, 3, 2)
     rows = []
-    for i in range(2500):
+    for i in range(n):
         g = "hot" if rnd.random() < 0.35 else f"g{rnd.randint(0, 30)}"
         v = rnd.choice([None, rnd.randint(0, 500)])
         ts = rnd.choice([None, base + dt.timedelta(seconds=rnd.randint(0, 10_000))])
         rows.append((g, i, v, ts))
     df = spark.createDataFrame(rows, "g string, o int, v bigint, ts timestamp")
-    for parts in (1, 6):
+    for parts in parts_list:
         got = group_scan(df, "g", [F.col("o").asc()], lead="v", max_before="ts",
                          position="pos", partitions=parts)
         by_id = {r.o: (r.v_next, r.ts_max_before, r.pos) for r in got.collect()}
