@@ -56,16 +56,22 @@ class KeyedStore:
          .parquet(self.commits_path))
         return self
 
-    def current(self, before_version: int | None = None) -> DataFrame:
+    def current(self, before_version: int | None = None,
+                buckets: list[int] | None = None) -> DataFrame:
         """Rows of the table (tombstones included) as of the last commit,
-        or as of the last commit below ``before_version``."""
+        or as of the last commit below ``before_version``; only the given
+        hash ``buckets`` when asked (their folders alone are read)."""
         commits = self._commits()
         if before_version is not None:
             commits = commits.where(F.col("version") < before_version)
+        if buckets is not None:
+            commits = commits.where(F.col("bucket").isin(buckets))
         latest = commits.groupBy("bucket").agg(F.max("version").alias("version"))
         if latest.limit(1).count() == 0:
             return self.spark.createDataFrame([], self.schema)
         data = self.spark.read.schema(_with_partitions(self.schema)).parquet(self.data_path)
+        if buckets is not None:
+            data = data.where(F.col("bucket").isin(buckets))
         # One row per bucket: small by construction, so it is broadcast and
         # prunes the data folders to the current versions.
         return data.join(F.broadcast(latest), ["bucket", "version"]).select(
@@ -93,8 +99,9 @@ class KeyedStore:
         touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
         if not touched:
             return
-        prev = (self.current(before_version=version).withColumn("bucket", self._bucket())
-                .where(F.col("bucket").isin(touched)))
+        # Partition filter on the bucket folders: only touched buckets are read.
+        prev = self.current(before_version=version, buckets=touched).withColumn(
+            "bucket", self._bucket())
         merged = merge(prev.unionByName(batch).drop("bucket")).withColumn(
             "bucket", self._bucket()).withColumn("version", F.lit(version).cast("bigint"))
         writer = (merged.repartition("bucket").write.mode("overwrite")

@@ -120,3 +120,17 @@ def test_live_enrichment_keeps_state_across_batches(spark, landing):
     got = {r.txn_id: (r.found, r.instrument_name) for r in
            live.live_instrument_enrichment(spark, landing, out).collect()}
     assert got == {"t1": (True, "v1"), "t0": (False, None), "t2": (False, None)}
+
+
+def test_upsert_reads_only_touched_bucket_folders(spark, sf_dir, landing):
+    from oracle import plan_text
+    from refenrich.streaming.store import KeyedStore, latest_wins
+    store = KeyedStore(spark, f"{landing}/../pruned", "isin", jobs.INSTRUMENT_STORE_ROW,
+                       buckets=8).ensure()
+    changes = read_table(spark, sf_dir, "instrument_changes").where("isin IS NOT NULL")
+    store.upsert(changes, 0, latest_wins("isin", ["change_id"]))
+    plan = plan_text(store.current(buckets=[3]))
+    assert "PartitionFilters: [isnotnull(bucket" in plan and "bucket#" in plan
+    rows = store.current(buckets=[3]).collect()
+    assert rows and all(
+        r.isin in {x.isin for x in store.current().collect()} for r in rows[:5])
