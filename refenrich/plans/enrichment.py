@@ -10,19 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType, LongType, StringType, StructField, StructType,
+)
 
+from refenrich.functions.times import utc_day_end, whole_number
 from refenrich.operators.lookup import lookup_flag, lookup_inner, lookup_null_on_miss
 from refenrich.operators.routing import found_route, read_route, read_routes, write_routes
 from refenrich.operators.scans import group_scan
 from refenrich.operators.tables import current_instruments, flatten_instrument
 from refenrich.operators.temporal import DAY_MICROS, DAY_MS, asof_join
-from refenrich.functions.times import utc_day_end, whole_number
 from refenrich.plans.common import (
     check_accounted, count_by, current_table, output_dir,
 )
 from refenrich.sources import avro
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
 from refenrich.sources.schemas import (
     ENRICHED_INSTRUMENT_LAYOUT, ENRICHED_TRANSACTION, MONEY, TRADES,
 )
@@ -31,6 +32,14 @@ from refenrich.sources.tables import read_instrument_changes, read_trades
 TRADE_COLUMNS = [f.name for f in TRADES.fields]
 ENRICHED_NAMES = {"name": "instrument_name", "value": "instrument_value"}
 
+# Rows of the routed enrichment output: the trade, found, the instrument's
+# attributes, and the route folder they were written under.
+ROUTED_ENRICHED_TRADES = StructType(
+    list(TRADES.fields)
+    + [StructField("found", BooleanType()), StructField("instrument_id", LongType()),
+       StructField("instrument_name", StringType()), StructField("instrument_value", MONEY),
+       StructField("country", StringType()), StructField("route", StringType())])
+
 
 def enrich_trades(trades: DataFrame, table: DataFrame) -> DataFrame:
     """Every trade with ``found`` and the instrument's attributes (null on a miss)."""
@@ -61,12 +70,7 @@ def enrich_trades_found_parked(spark: SparkSession, data_dir: str,
 
 def read_parked_trades(spark: SparkSession, out: str) -> DataFrame:
     """The parked output of :func:`enrich_trades_found_parked`, as trades rows."""
-    schema = enrich_trades(spark.createDataFrame([], TRADES),
-                           spark.createDataFrame([], "isin string, instrument struct<"
-                                                 "instrument_id:bigint,name:string,"
-                                                 "value:decimal(18,2),country:string>")
-                           ).withColumn("route", F.lit("")).schema
-    return read_route(spark, out, "parked", schema).select(*TRADE_COLUMNS)
+    return read_route(spark, out, "parked", ROUTED_ENRICHED_TRADES).select(*TRADE_COLUMNS)
 
 
 def rekey_isin_inner_enrich(spark: SparkSession, data_dir: str,

@@ -72,3 +72,15 @@ def test_job_equals_sql(spark, data, job, sql):
     got = oracle.spark_rows(job(spark, folder))
     problem = oracle.diff(got, oracle.duck_rows(con, sql))
     assert not problem, problem
+
+
+def test_parked_output_holds_unchanged_trades(spark, sf_dir, scratch):
+    out = f"{scratch}/enrich"
+    enrichment.enrich_trades_found_parked(spark, sf_dir, out)
+    parked = enrichment.read_parked_trades(spark, out)
+    con = oracle.duck(sf_dir)
+    want = oracle.duck_rows(con, f"""
+        WITH {enrichment.CURRENT_INSTRUMENTS_CTE}
+        SELECT t.* FROM trades t WHERE t.isin IS NULL OR t.isin NOT IN (SELECT isin FROM cit)""")
+    assert parked.columns == enrichment.TRADE_COLUMNS
+    assert not oracle.diff(oracle.spark_rows(parked), want)
