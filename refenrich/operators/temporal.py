@@ -35,7 +35,7 @@ def _closed_interval_buckets(v: DataFrame, width: int, lo: int, hi: int) -> Data
 def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: Column,
               fact_time: Column, version_key: Column, version_start: Column,
               version_order: Column, payload: Column, bucket_width: int,
-              out: str = "version") -> DataFrame:
+              out: str = "version", max_buckets: int = 4096) -> DataFrame:
     """Attach to every fact the version in force at its time (left join).
 
     The version for a fact is the one with the greatest (start, order) among
@@ -46,8 +46,9 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: Column,
     Every fact row is kept exactly once.
 
     Plan: versions become validity intervals [start, next start) with a
-    grouped scan of the version table (no key is sorted in one task).  Closed intervals are exploded into
-    time buckets and equi-joined on (key, bucket); each key's open-ended
+    grouped scan of the version table (no key is sorted in one task).
+    Closed intervals are exploded into time buckets and equi-joined on
+    (key, bucket); each key's open-ended
     latest version is joined on the key alone.  Both right sides hold at most
     one matching row per fact, so the output never grows beyond the facts.
     """
@@ -58,17 +59,20 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: Column,
     v = group_scan(v, "_k", [F.col("_s").asc(), F.col("_o").asc()], lead="_s").withColumnRenamed(
         "_s_next", "_e")
 
-    f = (facts.withColumn("_fk", fact_key)
-         .withColumn("_ft", fact_time.cast("bigint"))
-         .withColumn("_fb", F.floor(F.col("_ft") / bucket_width)))
+    f = facts.withColumn("_fk", fact_key).withColumn("_ft", fact_time.cast("bigint"))
     bounds = (f.where(F.col("_fk").isNotNull() & F.col("_ft").isNotNull())
-              .agg(F.min("_fb").alias("lo"), F.max("_fb").alias("hi")).first())
+              .agg(F.min("_ft").alias("lo"), F.max("_ft").alias("hi")).first())
     if bounds is None or bounds["lo"] is None:
-        lo, hi = 0, -1
+        width, lo, hi = bucket_width, 0, -1
     else:
-        lo, hi = int(bounds["lo"]), int(bounds["hi"])
-
-    closed = _closed_interval_buckets(v, bucket_width, lo, hi).select(
+        # Buckets never outnumber max_buckets across the facts' time span, so
+        # a long-lived version explodes into a bounded number of rows.
+        span = int(bounds["hi"]) - int(bounds["lo"]) + 1
+        width = max(bucket_width, -(-span // max_buckets))
+        lo, hi = int(bounds["lo"]) // width, int(bounds["hi"]) // width
+    f = f.withColumn("_fb", F.floor(F.col("_ft") / width))
+
+    closed = _closed_interval_buckets(v, width, lo, hi).select(
         F.col("_k").alias("_ck"), F.col("_b").alias("_cb"), F.col("_s").alias("_cs"),
         F.col("_e").alias("_ce"), F.col("_p").alias("_cp"))
     opened = v.where(F.col("_e").isNull()).select(

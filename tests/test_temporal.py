@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from refenrich.operators.temporal import asof_join, interval_join
 
 
-def _asof(spark, facts, versions, width):
+def _asof(spark, facts, versions, width, max_buckets=4096):
     f = spark.createDataFrame(facts, "fid int, k string, t bigint")
     v = spark.createDataFrame(versions, "k string, s bigint, o bigint, val string")
     out = asof_join(f, v, fact_key=F.col("k"), fact_time=F.col("t"), version_key=F.col("k"),
                     version_start=F.col("s"), version_order=F.col("o"),
-                    payload=F.struct("val", "o"), bucket_width=width)
+                    payload=F.struct("val", "o"), bucket_width=width,
+                    max_buckets=max_buckets)
     return {r.fid: (r.version.val if r.version else "<none>") for r in out.collect()}
 
 
@@ -37,8 +38,8 @@ def test_asof_matches_brute_force(spark):
     versions.append(("a", 50, 999, "tie-early"))
     facts = [(i, rnd.choice(keys + [None]), rnd.choice([None] + list(range(-20, 260))))
              for i in range(400)]
-    for width in (1, 7, 50, 1000):
-        got = _asof(spark, facts, versions, width)
+    for width, max_buckets in ((1, 4096), (7, 4096), (50, 4096), (1000, 4096), (1, 3)):
+        got = _asof(spark, facts, versions, width, max_buckets)
         for fid, k, t in facts:
             cands = [v for v in versions if v[0] == k and t is not None and v[1] <= t]
             want = max(cands, key=lambda v: (v[1], v[2]))[3] if cands else "<none>"
