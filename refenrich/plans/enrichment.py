@@ -18,6 +18,7 @@ from refenrich.functions.times import utc_day_end, whole_number
 from refenrich.operators.lookup import lookup_flag, lookup_inner, lookup_null_on_miss
 from refenrich.operators.routing import found_route, read_route, read_routes, write_routes
 from refenrich.operators.scans import group_scan
+from refenrich.operators.skew import hot_keys, salted_repartition, salted_table
 from refenrich.operators.tables import current_instruments, flatten_instrument
 from refenrich.operators.temporal import DAY_MICROS, DAY_MS, asof_join
 from refenrich.plans.common import (
@@ -76,11 +77,22 @@ def read_parked_trades(spark: SparkSession, out: str) -> DataFrame:
 def rekey_isin_inner_enrich(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Re-key trades by ISIN, co-locate them by the new key, and inner-join
-    the current instrument table; misses are dropped."""
+    the current instrument table; misses are dropped.
+
+    Trades are repartitioned by (key, salt): every key stays in one partition
+    except hot keys (estimated from a sample), whose rows are spread over
+    several sub-keys; the table rows of just those keys are copied per
+    sub-key, so the join needs no further shuffle of trades.
+    """
     out = output_dir(spark, "rekey_isin_inner_enrich", out_dir)
     trades = (read_trades(spark, data_dir).where(F.col("isin").isNotNull())
-              .withColumn("key", F.col("isin")).repartition("key"))
-    joined = lookup_inner(trades, current_table(spark, data_dir), "key")
+              .withColumn("key", F.col("isin")))
+    hot = hot_keys(trades, "key")
+    trades = salted_repartition(trades, "key", hot)
+    table = salted_table(current_table(spark, data_dir).withColumnRenamed("isin", "_tk"),
+                         "_tk", hot).withColumnRenamed("_salt", "_tsalt")
+    joined = trades.join(table, (F.col("key") == F.col("_tk"))
+                         & (F.col("_salt") == F.col("_tsalt")), "inner")
     result = joined.select("key", F.col("txn_id").alias("id"), "name", "value",
                            F.col("instrument.instrument_id").alias("instrument_id"),
                            F.col("instrument.name").alias("instrument_name"),
@@ -175,12 +187,16 @@ def enrich_by_isin_trade_date(spark: SparkSession, data_dir: str,
     out = output_dir(spark, "enrich_by_isin_trade_date", out_dir)
     trades = read_trades(spark, data_dir).withColumn(
         "key", F.concat(F.col("isin"), F.col("trade_date")))
-    trades = trades.repartition("key")
+    # Co-locate by the composite key; hot keys are split over sub-keys.
+    hot = hot_keys(trades, "key")
+    trades = salted_repartition(trades, "key", hot)
     dates = (trades.where(F.col("key").isNotNull()).select("isin", "trade_date").distinct())
     store = (end_of_day_store(read_instrument_changes(spark, data_dir), dates)
              .where(F.col("instrument").isNotNull())
              .select(F.concat("isin", "trade_date").alias("_sk"), "instrument"))
-    joined = trades.join(store, F.col("key") == F.col("_sk"), "left")
+    store = salted_table(store, "_sk", hot).withColumnRenamed("_salt", "_ssalt")
+    joined = trades.join(store, (F.col("key") == F.col("_sk"))
+                         & (F.col("_salt") == F.col("_ssalt")), "left")
     result = joined.select("key", F.when(F.col("_sk").isNotNull(), _instrument_layout())
                            .cast(ENRICHED_INSTRUMENT_LAYOUT).alias("enriched"))
     result.write.mode("overwrite").parquet(out)
