@@ -1,12 +1,12 @@
 """Live enrichment: trades enriched from instrument state that the
 changelog stream keeps changing.
 
-Both streams are tagged and unioned, grouped by ISIN, and fed to a stateful
-processor whose per-ISIN state is the instrument as last changed.  Within a
-micro-batch an ISIN's rows are ordered by time (changes before trades at the
-same instant, then change_id), so each trade sees the state at its own time;
-across micro-batches the order is arrival order, and a later change never
-revises a trade already emitted.
+Both streams are tagged and unioned, grouped by a hash bucket of the ISIN,
+and fed to a stateful processor whose state holds, per ISIN, the instrument
+as last changed.  Within a micro-batch an ISIN's rows are ordered by time
+(changes before trades at the same instant, then change_id), so each trade
+sees the state at its own time; across micro-batches the order is arrival
+order, and a later change never revises a trade already emitted.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, LongType, StringType, StructField, StructType, TimestampType,
+    ArrayType, BooleanType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from refenrich.plans.common import output_dir
@@ -53,11 +53,25 @@ def tagged_inputs(trades: DataFrame, changes: DataFrame) -> DataFrame:
     return c.unionByName(t)
 
 
+STATE_ENTRY = StructType([StructField("isin", StringType())] + list(STATE.fields))
+BUCKET_STATE = StructType([StructField("entries", ArrayType(STATE_ENTRY))])
+# Hash buckets of ISINs; each holds the instrument state of its ISINs in one
+# state value, so a micro-batch costs one state read and write per bucket.
+DEFAULT_STATE_BUCKETS = 64
+
+
 def live_instrument_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                checkpoint_dir: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Enrich streamed trades from live instrument state; returns the emitted
-    enriched trades (trades with a null ISIN are not looked up)."""
+    enriched trades (trades with a null ISIN are not looked up).
+
+    Rows are grouped by a hash bucket of the ISIN; the processor sorts a
+    bucket's rows of the micro-batch by (ISIN, time, changes first, change
+    id) and works out, with vectorized pandas, which change (from this batch
+    or from the stored state) each trade sees.
+    """
     import numpy as np
     import pandas as pd
     from pyspark.sql.streaming.stateful_processor import StatefulProcessor
@@ -67,61 +81,78 @@ def live_instrument_enrichment(spark: SparkSession, data_dir: str, out_dir: str
     out = output_dir(spark, "live_instrument_enrichment", out_dir)
     trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
     changes = stream_table(spark, data_dir, "instrument_changes", max_files_per_trigger)
-    state_schema = STATE
+    bucket_state = BUCKET_STATE
     attrs = ATTRS
+    cols = ["present"] + ATTRS
+
+    def clean(v):
+        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
     # Defined here so Spark ships it by value with the query.
-    class LiveInstrument(StatefulProcessor):
+    class LiveInstruments(StatefulProcessor):
         def init(self, handle):
-            self.current = handle.getValueState("instrument", state_schema)
+            self.table = handle.getValueState("instruments", bucket_state)
 
         def handleInputRows(self, key, rows, timerValues):
             pdf = pd.concat(list(rows), ignore_index=True)
-            pdf = pdf.sort_values(["t", "kind", "seq"], kind="stable", na_position="last")
-            pdf = pdf.reset_index(drop=True)
-            start = self.current.get() if self.current.exists() else None
+            pdf = pdf.sort_values(["isin", "t", "kind", "seq"], kind="stable",
+                                  na_position="last").reset_index(drop=True)
+            isins = pdf["isin"].to_numpy()
             is_change = (pdf["kind"] == 0).to_numpy()
-            cols = ["present"] + attrs
             values = pdf[cols].astype(object).to_numpy()
-            # For every row, the position of the latest change at or before
-            # it (-1: none in this batch, so the stored state applies).
-            last_change = np.maximum.accumulate(
-                np.where(is_change, np.arange(len(pdf)), -1))
-            seed = list(start) if start is not None else [False] + [None] * len(attrs)
-            if is_change.any():
-                final = values[last_change[-1]]
-                self.current.update(tuple(None if pd.isna(v) else v for v in final))
+            # Position of the latest change at or before each row, per ISIN.
+            pos = pd.Series(np.where(is_change, np.arange(len(pdf)), -1))
+            last_change = pos.groupby(isins).cummax().to_numpy()
+
+            stored = {}
+            if self.table.exists():
+                for entry in self.table.get()[0] or []:
+                    stored[entry[0]] = tuple(entry[1:])
+
             trade_pos = np.flatnonzero(~is_change)
-            if len(trade_pos) == 0:
-                return
-            # Each trade reads the latest change before it, or the stored
-            # state when no change of this batch precedes it.
-            src = last_change[trade_pos]
-            seeded = np.vstack([np.array(seed, dtype=object), values]) if len(values) else \
-                np.array([seed], dtype=object)
-            picked = seeded[src + 1]
-            present = np.array([v is not None and not pd.isna(v) and bool(v)
-                                for v in picked[:, 0]], dtype=bool)
-
-            def attr(i):
-                col = pd.Series(picked[:, i], dtype=object)
-                return col.where(present & col.notna(), None).tolist()
-
-            trades_rows = pdf.iloc[trade_pos]
-            yield pd.DataFrame({
-                "txn_id": trades_rows["txn_id"].tolist(),
-                "isin": [key[0]] * len(trade_pos),
-                "event_ts": trades_rows["t"].tolist(), "found": present.tolist(),
-                "instrument_id": pd.array(attr(1), dtype="Int64"),
-                "instrument_name": attr(2), "instrument_value": attr(3),
-                "country": attr(4),
-            })
+            if len(trade_pos):
+                src = last_change[trade_pos]
+                picked = np.empty((len(trade_pos), len(cols)), dtype=object)
+                in_batch = src >= 0
+                picked[in_batch] = values[src[in_batch]]
+                missing = np.flatnonzero(~in_batch)
+                if len(missing):
+                    default = (False,) + (None,) * len(attrs)
+                    picked[missing] = np.array(
+                        [stored.get(i, default) for i in isins[trade_pos[missing]]], dtype=object)
+                present = np.array([clean(v) is not None and bool(v) for v in picked[:, 0]],
+                                   dtype=bool)
+
+                def attr(i):
+                    return [clean(v) if f else None for v, f in zip(picked[:, i], present)]
+
+                trades_rows = pdf.iloc[trade_pos]
+                yield pd.DataFrame({
+                    "txn_id": trades_rows["txn_id"].tolist(),
+                    "isin": trades_rows["isin"].tolist(),
+                    "event_ts": trades_rows["t"].tolist(), "found": present.tolist(),
+                    "instrument_id": pd.array(
+                        [None if v is None else int(v) for v in attr(1)], dtype="Int64"),
+                    "instrument_name": attr(2), "instrument_value": attr(3),
+                    "country": attr(4),
+                })
+
+            if is_change.any():
+                last = pdf[is_change].groupby("isin", sort=False).tail(1)
+                for row in last[["isin"] + cols].itertuples(index=False):
+                    present = bool(clean(row.present))
+                    ident = clean(row.instrument_id)
+                    stored[row.isin] = (present, None if ident is None else int(ident),
+                                        clean(row.name), clean(row.value), clean(row.country))
+                self.table.update(([(k,) + v for k, v in sorted(stored.items())],))
 
         def close(self):
             pass
 
-    enriched = tagged_inputs(trades, changes).groupBy("isin").transformWithStateInPandas(
-        statefulProcessor=LiveInstrument(), outputStructType=LIVE_OUTPUT,
+    tagged = tagged_inputs(trades, changes).withColumn(
+        "_bucket", F.pmod(F.xxhash64("isin"), F.lit(state_buckets)).cast("int"))
+    enriched = tagged.groupBy("_bucket").transformWithStateInPandas(
+        statefulProcessor=LiveInstruments(), outputStructType=LIVE_OUTPUT,
         outputMode="Append", timeMode="None")
     run_until_caught_up(enriched.writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", _checkpoint(out, checkpoint_dir, "live"))
