@@ -51,9 +51,14 @@ class KeyedStore:
         return self.spark.read.schema("bucket INT, version BIGINT").parquet(self.commits_path)
 
     def ensure(self) -> "KeyedStore":
-        """Create the commit list if missing (appending nothing is harmless)."""
+        """Create the commit list and data folder if missing (appending
+        nothing is harmless), so reads never need to check for them."""
         (self.spark.createDataFrame([], "bucket INT, version BIGINT").write.mode("append")
          .parquet(self.commits_path))
+        # An empty placeholder under a bucket that is never committed keeps
+        # the data folder readable before the first upsert.
+        (self.spark.createDataFrame([], self.schema).write.mode("append")
+         .parquet(f"{self.data_path}/bucket=-1/version=-1"))
         return self
 
     def current(self, before_version: int | None = None,
@@ -67,8 +72,6 @@ class KeyedStore:
         if buckets is not None:
             commits = commits.where(F.col("bucket").isin(buckets))
         latest = commits.groupBy("bucket").agg(F.max("version").alias("version"))
-        if latest.limit(1).count() == 0:
-            return self.spark.createDataFrame([], self.schema)
         data = self.spark.read.schema(_with_partitions(self.schema)).parquet(self.data_path)
         if buckets is not None:
             data = data.where(F.col("bucket").isin(buckets))
