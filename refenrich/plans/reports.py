@@ -102,3 +102,58 @@ FROM (SELECT isin, count(*) AS trades, CAST(sum(amount) AS DECIMAL(28,2)) AS amo
       FROM f WHERE NOT found AND isin IS NOT NULL GROUP BY isin)
 ORDER BY trades DESC, isin LIMIT 20
 """
+
+
+def enrichment_coverage_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per five-character ISIN prefix (issuer): trades, found, parked and the
+    found share, to show where reference data is missing.  Trades with a null
+    or shorter ISIN form the null-prefix group."""
+    from refenrich.functions.keys import key_prefix
+    flagged = _flagged_trades(spark, data_dir).withColumn("prefix", key_prefix("isin"))
+    per_prefix = flagged.groupBy("prefix").agg(
+        F.count("*").alias("trades"), F.count_if("found").alias("found"),
+        F.count_if(~F.col("found")).alias("parked"))
+    return per_prefix.withColumn("found_share",
+                                 (F.col("found") / F.col("trades")).cast("double"))
+
+
+# Lateness bands of trade arrival, in seconds after the trade happened.
+ON_TIME_S, MINUTES_S, HOURS_S = 60, 3600, 86400
+
+
+def trade_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trade date: how late trades arrive (received_at minus event_ts),
+    in bands up to a minute, an hour, a day and beyond, with the maximum; the
+    figures that size a stream's watermark delay."""
+    trades = read_trades(spark, data_dir)
+    late = (F.unix_micros("received_at") - F.unix_micros("event_ts")) / 1e6
+    t = trades.withColumn("late_s", late)
+    return t.groupBy("trade_date").agg(
+        F.count("*").alias("trades"),
+        F.count_if(F.col("late_s") <= ON_TIME_S).alias("within_minute"),
+        F.count_if((F.col("late_s") > ON_TIME_S) & (F.col("late_s") <= MINUTES_S))
+        .alias("within_hour"),
+        F.count_if((F.col("late_s") > MINUTES_S) & (F.col("late_s") <= HOURS_S))
+        .alias("within_day"),
+        F.count_if(F.col("late_s") > HOURS_S).alias("over_day"),
+        F.max("late_s").cast("double").alias("max_late_s"))
+
+
+PREFIX_COVERAGE_SQL = _FLAGGED + """
+SELECT prefix, count(*) AS trades, count(*) FILTER (WHERE found) AS found,
+       count(*) FILTER (WHERE NOT found) AS parked,
+       (count(*) FILTER (WHERE found)) / count(*) AS found_share
+FROM (SELECT *, CASE WHEN length(isin) >= 5 THEN substr(isin, 1, 5) END AS prefix FROM f)
+GROUP BY prefix
+"""
+
+LATENESS_PROFILE_SQL = """
+SELECT trade_date, count(*) AS trades,
+       count(*) FILTER (WHERE late_s <= 60) AS within_minute,
+       count(*) FILTER (WHERE late_s > 60 AND late_s <= 3600) AS within_hour,
+       count(*) FILTER (WHERE late_s > 3600 AND late_s <= 86400) AS within_day,
+       count(*) FILTER (WHERE late_s > 86400) AS over_day,
+       max(late_s) AS max_late_s
+FROM (SELECT *, (epoch_us(received_at) - epoch_us(event_ts)) / 1e6 AS late_s FROM trades)
+GROUP BY trade_date
+"""

@@ -56,6 +56,8 @@ CASES = [
     (trades.trade_legs, trades.TRADE_LEGS_SQL),
     (enrichment.asof_inner_enrich, enrichment.ASOF_INNER_ENRICHED_SQL),
     (probes.instrument_table_scan, probes.TABLE_SCAN_SQL),
+    (reports.enrichment_coverage_by_prefix, reports.PREFIX_COVERAGE_SQL),
+    (reports.trade_lateness_profile, reports.LATENESS_PROFILE_SQL),
 ]
 
 
