@@ -17,10 +17,12 @@ DEFAULT_SALTS = 16
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_fraction: float = 0.01,
-             seed: int = 17) -> list:
+             seed: int = 17, min_sampled: int = 50) -> list:
     """Keys estimated to hold at least ``share`` of the rows.
 
-    At most 1/share keys can qualify, so the list is small by construction.
+    A key must also appear ``min_sampled`` times in the sample, so tiny
+    inputs flag nothing.  At most 1/share keys can qualify, so the list is
+    small by construction.
     """
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction,
                                                                   seed=seed)
@@ -28,7 +30,7 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_fraction: floa
     total = sample.count()
     if total == 0:
         return []
-    floor = max(1, int(share * total))
+    floor = max(min_sampled, int(share * total))
     return [r[key] for r in counts.where(F.col("n") >= floor)
             .orderBy(F.col("n").desc()).limit(int(1 / share)).collect()]
 

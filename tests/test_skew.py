@@ -10,7 +10,8 @@ def test_hot_keys_found_and_salted_join_is_exact(spark):
     facts = [("HOT" if rnd.random() < 0.35 else f"k{rnd.randint(0, 200)}", i) for i in range(20000)]
     fdf = spark.createDataFrame(facts, "key string, id int")
     hot = hot_keys(fdf, "key", share=0.01, sample_fraction=0.2)
-    assert "HOT" in hot and len(hot) <= 100
+    assert hot == ["HOT"]
+    assert hot_keys(fdf.limit(100), "key", share=0.01, sample_fraction=0.2) == []
     table = spark.createDataFrame([(f"k{i}", i) for i in range(150)] + [("HOT", -1)],
                                   "tk string, v int")
     salted = salted_repartition(fdf, "key", hot, salts=8, spread=["id"], partitions=8)
