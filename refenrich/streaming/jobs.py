@@ -35,6 +35,17 @@ from refenrich.streaming.store import KeyedStore, latest_wins
 TRADE_COLUMNS = [f.name for f in TRADES.fields]
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the
+    checkpoint folder) rather than in executor memory.  A restarted query
+    keeps the provider recorded in its checkpoint."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def _checkpoint(out: str, checkpoint_dir: str | None, name: str) -> str:
     return checkpoint_dir.rstrip("/") if checkpoint_dir else f"{out}/_checkpoints/{name}"
 
@@ -205,6 +216,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str, out_dir: str |
     """Pass each distinct trade record once.  Copies carry the same
     received_at, so dedupe state keyed on the whole row is dropped once the
     received_at watermark passes it."""
+    use_rocksdb_state(spark)
     out = output_dir(spark, "stream_drop_redeliveries", out_dir)
     trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
     distinct = trades.withWatermark("received_at", lateness).dropDuplicates(TRADE_COLUMNS)
@@ -222,6 +234,7 @@ def dedupe_topic_redeliveries(spark: SparkSession, data_dir: str, out_dir: str |
     timestamp watermark; ``lateness`` must exceed how far producer
     timestamps run behind log order."""
     from refenrich.sources.schemas import TOPIC_MESSAGES
+    use_rocksdb_state(spark)
     out = output_dir(spark, "dedupe_topic_redeliveries", out_dir)
     records = stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)
     distinct = (records.withWatermark("timestamp", lateness)
@@ -240,6 +253,7 @@ def trade_instrument_window_join(spark: SparkSession, data_dir: str, out_dir: st
     ``window_s`` seconds either side of the trade.  Both inputs are streams;
     event-time watermarks bound the join state, and ``lateness`` is generous
     because trades arrive days late."""
+    use_rocksdb_state(spark)
     out = output_dir(spark, "trade_instrument_window_join", out_dir)
     trades = (stream_table(spark, data_dir, "trades", max_files_per_trigger)
               .where(F.col("isin").isNotNull())
@@ -325,6 +339,7 @@ def enrich_trade_events_topic(spark: SparkSession, input_dir: str, output_dir_:
     to the output, the rest ``parked`` unchanged.  Restarting with the same
     checkpoint resumes after the last committed batch.
     """
+    use_rocksdb_state(spark)
     out = output_dir_.rstrip("/")
     store = KeyedStore(spark, f"{out}/instruments", "key", TOPIC_TABLE_ROW).ensure()
     merge = latest_wins("key", ["offset", "partition"])

@@ -20,9 +20,7 @@ from pyspark.sql.types import (
 from refenrich.plans.common import output_dir
 from refenrich.sources.schemas import MONEY
 from refenrich.sources.tables import stream_table
-from refenrich.streaming.jobs import _checkpoint, run_until_caught_up
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from refenrich.streaming.jobs import _checkpoint, run_until_caught_up, use_rocksdb_state
 
 LIVE_OUTPUT = StructType([
     StructField("txn_id", StringType()), StructField("isin", StringType()),
@@ -76,8 +74,7 @@ def live_instrument_enrichment(spark: SparkSession, data_dir: str, out_dir: str
     import pandas as pd
     from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    use_rocksdb_state(spark)
     out = output_dir(spark, "live_instrument_enrichment", out_dir)
     trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
     changes = stream_table(spark, data_dir, "instrument_changes", max_files_per_trigger)
