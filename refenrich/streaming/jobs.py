@@ -46,7 +46,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _checkpoint(out: str, checkpoint_dir: str | None, name: str) -> str:
+def checkpoint_location(out: str, checkpoint_dir: str | None, name: str) -> str:
     return checkpoint_dir.rstrip("/") if checkpoint_dir else f"{out}/_checkpoints/{name}"
 
 
@@ -91,7 +91,7 @@ def stream_enrich_drop_misses(spark: SparkSession, data_dir: str, out_dir: str |
         F.col("instrument.name").alias("name"), F.col("instrument.value").alias("value"),
         F.col("instrument.country").alias("country"))
     run_until_caught_up(enriched.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", _checkpoint(out, checkpoint_dir, "enrich"))
+                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "enrich"))
                         .option("path", f"{out}/output"))
     return spark.read.schema(enriched.schema).parquet(f"{out}/output")
 
@@ -108,7 +108,7 @@ def found_not_found_routing(spark: SparkSession, data_dir: str, out_dir: str | N
         F.col("isin").alias("key"), "txn_id", "found", "instrument",
         found_route("found", "output", "not-found").alias("route"))
     run_until_caught_up(flagged.writeStream.foreachBatch(_routed_batch_writer(f"{out}/routes"))
-                        .option("checkpointLocation", _checkpoint(out, checkpoint_dir, "route")))
+                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "route")))
     schema = flagged.schema.add("batch_id", LongType())
     return spark.read.schema(schema).parquet(f"{out}/routes").select(
         "key", "txn_id", "found", "instrument", "route")
@@ -135,7 +135,7 @@ def hydrate_instrument_store(spark: SparkSession, data_dir: str, out_dir: str |
 
     changes = stream_table(spark, data_dir, "instrument_changes", max_files_per_trigger)
     run_until_caught_up(changes.writeStream.foreachBatch(upsert)
-                        .option("checkpointLocation", _checkpoint(out, checkpoint_dir, "hydrate")))
+                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "hydrate")))
     live = store.current().where(F.col("instrument").isNotNull())
     return live.select("isin", "change_id", "epoch", "changed_at", "instrument.instrument_id",
                        "instrument.name", "instrument.value", "instrument.country")
@@ -169,7 +169,7 @@ def hydrate_kv_store_batched(spark: SparkSession, data_dir: str, out_dir: str |
 
     records = stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)
     run_until_caught_up(records.writeStream.foreachBatch(upsert)
-                        .option("checkpointLocation", _checkpoint(out, checkpoint_dir, "kv")))
+                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "kv")))
     return store.current().where(F.col("value").isNotNull()).select("key", "value")
 
 
@@ -206,7 +206,7 @@ def instrument_table_from_topic(spark: SparkSession, data_dir: str, out_dir: str
 
     records = stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)
     run_until_caught_up(records.writeStream.foreachBatch(upsert)
-                        .option("checkpointLocation", _checkpoint(out, checkpoint_dir, "topic")))
+                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "topic")))
     return store.current().where(~F.col("deleted")).drop("deleted")
 
 
@@ -221,7 +221,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str, out_dir: str |
     trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
     distinct = trades.withWatermark("received_at", lateness).dropDuplicates(TRADE_COLUMNS)
     run_until_caught_up(distinct.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", _checkpoint(out, checkpoint_dir, "dedupe"))
+                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "dedupe"))
                         .option("path", f"{out}/output"))
     return spark.read.schema(TRADES).parquet(f"{out}/output")
 
@@ -240,7 +240,7 @@ def dedupe_topic_redeliveries(spark: SparkSession, data_dir: str, out_dir: str |
     distinct = (records.withWatermark("timestamp", lateness)
                 .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
     run_until_caught_up(distinct.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", _checkpoint(out, checkpoint_dir, "dedupe"))
+                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "dedupe"))
                         .option("path", f"{out}/output"))
     return spark.read.schema(TOPIC_MESSAGES).parquet(f"{out}/output")
 
@@ -270,7 +270,7 @@ def trade_instrument_window_join(spark: SparkSession, data_dir: str, out_dir: st
                           F.col("instrument.name").alias("instrument_name"),
                           F.col("instrument.value").alias("instrument_value"))
     run_until_caught_up(result.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", _checkpoint(out, checkpoint_dir, "join"))
+                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "join"))
                         .option("path", f"{out}/output"))
     return spark.read.schema(result.schema).parquet(f"{out}/output")
 
@@ -309,7 +309,7 @@ def materialize_trade_list_view(spark: SparkSession, data_dir: str, out_dir: str
 
     trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
     run_until_caught_up(trades.writeStream.foreachBatch(upsert)
-                        .option("checkpointLocation", _checkpoint(out, checkpoint_dir, "view")))
+                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "view")))
     view = store.current()
     element = F.transform("items", lambda e: F.struct(
         e["txn_id"].alias("txn_id"), e["isin"].alias("isin"), e["amount"].alias("amount"),

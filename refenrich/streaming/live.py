@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 from refenrich.plans.common import output_dir
 from refenrich.sources.schemas import MONEY
 from refenrich.sources.tables import stream_table
-from refenrich.streaming.jobs import _checkpoint, run_until_caught_up, use_rocksdb_state
+from refenrich.streaming.jobs import checkpoint_location, run_until_caught_up, use_rocksdb_state
 
 LIVE_OUTPUT = StructType([
     StructField("txn_id", StringType()), StructField("isin", StringType()),
@@ -152,7 +152,7 @@ def live_instrument_enrichment(spark: SparkSession, data_dir: str, out_dir: str
         statefulProcessor=LiveInstruments(), outputStructType=LIVE_OUTPUT,
         outputMode="Append", timeMode="None")
     run_until_caught_up(enriched.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", _checkpoint(out, checkpoint_dir, "live"))
+                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "live"))
                         .option("path", f"{out}/output"))
     return spark.read.schema(LIVE_OUTPUT).parquet(f"{out}/output")
 
