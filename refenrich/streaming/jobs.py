@@ -50,9 +50,10 @@ def checkpoint_location(out: str, checkpoint_dir: str | None, name: str) -> str:
     return checkpoint_dir.rstrip("/") if checkpoint_dir else f"{out}/_checkpoints/{name}"
 
 
-def run_until_caught_up(writer) -> None:
-    """Start a stream writer with an availableNow trigger and wait for it."""
-    query = writer.trigger(availableNow=True).start()
+def run_until_caught_up(writer, checkpoint: str) -> None:
+    """Start a stream writer with its checkpoint and an availableNow trigger,
+    and wait until it has processed everything present."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -91,8 +92,8 @@ def stream_enrich_drop_misses(spark: SparkSession, data_dir: str, out_dir: str |
         F.col("instrument.name").alias("name"), F.col("instrument.value").alias("value"),
         F.col("instrument.country").alias("country"))
     run_until_caught_up(enriched.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "enrich"))
-                        .option("path", f"{out}/output"))
+                        .option("path", f"{out}/output"),
+                        checkpoint_location(out, checkpoint_dir, "enrich"))
     return spark.read.schema(enriched.schema).parquet(f"{out}/output")
 
 
@@ -107,8 +108,8 @@ def found_not_found_routing(spark: SparkSession, data_dir: str, out_dir: str | N
     flagged = lookup_flag(trades, table, "isin").select(
         F.col("isin").alias("key"), "txn_id", "found", "instrument",
         found_route("found", "output", "not-found").alias("route"))
-    run_until_caught_up(flagged.writeStream.foreachBatch(_routed_batch_writer(f"{out}/routes"))
-                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "route")))
+    run_until_caught_up(flagged.writeStream.foreachBatch(_routed_batch_writer(f"{out}/routes")),
+                        checkpoint_location(out, checkpoint_dir, "route"))
     schema = flagged.schema.add("batch_id", LongType())
     return spark.read.schema(schema).parquet(f"{out}/routes").select(
         "key", "txn_id", "found", "instrument", "route")
@@ -134,8 +135,8 @@ def hydrate_instrument_store(spark: SparkSession, data_dir: str, out_dir: str |
         store.upsert(df.where(F.col("isin").isNotNull()), batch_id, merge)
 
     changes = stream_table(spark, data_dir, "instrument_changes", max_files_per_trigger)
-    run_until_caught_up(changes.writeStream.foreachBatch(upsert)
-                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "hydrate")))
+    run_until_caught_up(changes.writeStream.foreachBatch(upsert),
+                        checkpoint_location(out, checkpoint_dir, "hydrate"))
     live = store.current().where(F.col("instrument").isNotNull())
     return live.select("isin", "change_id", "epoch", "changed_at", "instrument.instrument_id",
                        "instrument.name", "instrument.value", "instrument.country")
@@ -168,8 +169,8 @@ def hydrate_kv_store_batched(spark: SparkSession, data_dir: str, out_dir: str |
         store.upsert(rows, batch_id, merge)
 
     records = stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)
-    run_until_caught_up(records.writeStream.foreachBatch(upsert)
-                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "kv")))
+    run_until_caught_up(records.writeStream.foreachBatch(upsert),
+                        checkpoint_location(out, checkpoint_dir, "kv"))
     return store.current().where(F.col("value").isNotNull()).select("key", "value")
 
 
@@ -205,8 +206,8 @@ def instrument_table_from_topic(spark: SparkSession, data_dir: str, out_dir: str
         store.upsert(decoded_instrument_updates(df), batch_id, merge)
 
     records = stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)
-    run_until_caught_up(records.writeStream.foreachBatch(upsert)
-                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "topic")))
+    run_until_caught_up(records.writeStream.foreachBatch(upsert),
+                        checkpoint_location(out, checkpoint_dir, "topic"))
     return store.current().where(~F.col("deleted")).drop("deleted")
 
 
@@ -221,8 +222,8 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str, out_dir: str |
     trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
     distinct = trades.withWatermark("received_at", lateness).dropDuplicates(TRADE_COLUMNS)
     run_until_caught_up(distinct.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "dedupe"))
-                        .option("path", f"{out}/output"))
+                        .option("path", f"{out}/output"),
+                        checkpoint_location(out, checkpoint_dir, "dedupe"))
     return spark.read.schema(TRADES).parquet(f"{out}/output")
 
 
@@ -240,8 +241,8 @@ def dedupe_topic_redeliveries(spark: SparkSession, data_dir: str, out_dir: str |
     distinct = (records.withWatermark("timestamp", lateness)
                 .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
     run_until_caught_up(distinct.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "dedupe"))
-                        .option("path", f"{out}/output"))
+                        .option("path", f"{out}/output"),
+                        checkpoint_location(out, checkpoint_dir, "dedupe"))
     return spark.read.schema(TOPIC_MESSAGES).parquet(f"{out}/output")
 
 
@@ -270,8 +271,8 @@ def trade_instrument_window_join(spark: SparkSession, data_dir: str, out_dir: st
                           F.col("instrument.name").alias("instrument_name"),
                           F.col("instrument.value").alias("instrument_value"))
     run_until_caught_up(result.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "join"))
-                        .option("path", f"{out}/output"))
+                        .option("path", f"{out}/output"),
+                        checkpoint_location(out, checkpoint_dir, "join"))
     return spark.read.schema(result.schema).parquet(f"{out}/output")
 
 
@@ -308,8 +309,8 @@ def materialize_trade_list_view(spark: SparkSession, data_dir: str, out_dir: str
         store.upsert(partial, batch_id, _merge_lists)
 
     trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
-    run_until_caught_up(trades.writeStream.foreachBatch(upsert)
-                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "view")))
+    run_until_caught_up(trades.writeStream.foreachBatch(upsert),
+                        checkpoint_location(out, checkpoint_dir, "view"))
     view = store.current()
     element = F.transform("items", lambda e: F.struct(
         e["txn_id"].alias("txn_id"), e["isin"].alias("isin"), e["amount"].alias("amount"),
@@ -376,8 +377,8 @@ def enrich_trade_events_topic(spark: SparkSession, input_dir: str, output_dir_:
     records = (stream_table(spark, input_dir, "topic_messages", max_files_per_trigger)
                .withWatermark("timestamp", lateness)
                .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
-    run_until_caught_up(records.writeStream.foreachBatch(process)
-                        .option("checkpointLocation", checkpoint_dir))
+    run_until_caught_up(records.writeStream.foreachBatch(process),
+                        checkpoint_dir)
     return (spark.read.parquet(f"{out}/routes")
             .select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_ENRICHED.fields]))
 

@@ -152,8 +152,8 @@ def live_instrument_enrichment(spark: SparkSession, data_dir: str, out_dir: str
         statefulProcessor=LiveInstruments(), outputStructType=LIVE_OUTPUT,
         outputMode="Append", timeMode="None")
     run_until_caught_up(enriched.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", checkpoint_location(out, checkpoint_dir, "live"))
-                        .option("path", f"{out}/output"))
+                        .option("path", f"{out}/output"),
+                        checkpoint_location(out, checkpoint_dir, "live"))
     return spark.read.schema(LIVE_OUTPUT).parquet(f"{out}/output")
 
 
