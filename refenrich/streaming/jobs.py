@@ -30,7 +30,7 @@ from refenrich.sources.schemas import (
 )
 from refenrich.sources.tables import stream_table
 from refenrich.sources.topics import decode_topic, utf8_text
-from refenrich.streaming.store import KeyedStore, latest_wins
+from refenrich.streaming.store import DEFAULT_BUCKETS, KeyedStore, latest_wins
 
 TRADE_COLUMNS = [f.name for f in TRADES.fields]
 
@@ -124,11 +124,13 @@ INSTRUMENT_STORE_ROW = StructType([
 
 def hydrate_instrument_store(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              checkpoint_dir: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upsert the instrument changelog stream into a persistent keyed store;
     return the live rows after the run."""
     out = output_dir(spark, "hydrate_instrument_store", out_dir)
-    store = KeyedStore(spark, f"{out}/store", "isin", INSTRUMENT_STORE_ROW).ensure()
+    store = KeyedStore(spark, f"{out}/store", "isin", INSTRUMENT_STORE_ROW,
+                       buckets=store_buckets).ensure()
     merge = latest_wins("isin", ["change_id"])
 
     def upsert(df: DataFrame, batch_id: int) -> None:
@@ -153,12 +155,13 @@ KV_WRITE_BATCH = 1000
 def hydrate_kv_store_batched(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              checkpoint_dir: str | None = None,
                              write_batch: int = KV_WRITE_BATCH,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Load the plain key-value topic into a store, writing at most
     ``write_batch`` records per store file; the last partial file of every
     write is flushed when the write closes.  Returns the store's content."""
     out = output_dir(spark, "hydrate_kv_store_batched", out_dir)
-    store = KeyedStore(spark, f"{out}/store", "key", KV_STORE_ROW,
+    store = KeyedStore(spark, f"{out}/store", "key", KV_STORE_ROW, buckets=store_buckets,
                        max_records_per_file=write_batch).ensure()
     merge = latest_wins("key", ["offset", "partition"])
 
@@ -194,12 +197,14 @@ def decoded_instrument_updates(records: DataFrame) -> DataFrame:
 
 def instrument_table_from_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 checkpoint_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None,
+                                store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Materialize the instrument-updates topic as a table: latest decodable
     record per key in log order, deleted keys dropped; kept current across
     restarts by the store's commits and the stream's checkpoint."""
     out = output_dir(spark, "instrument_table_from_topic", out_dir)
-    store = KeyedStore(spark, f"{out}/store", "key", TOPIC_TABLE_ROW).ensure()
+    store = KeyedStore(spark, f"{out}/store", "key", TOPIC_TABLE_ROW,
+                       buckets=store_buckets).ensure()
     merge = latest_wins("key", ["offset", "partition"])
 
     def upsert(df: DataFrame, batch_id: int) -> None:
@@ -294,11 +299,13 @@ def _merge_lists(rows: DataFrame) -> DataFrame:
 
 def materialize_trade_list_view(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 checkpoint_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None,
+                                store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep, per txnref, the list of its trades in arrival order as trades
     arrive; the view is persisted in a keyed store and read back from it."""
     out = output_dir(spark, "materialize_trade_list_view", out_dir)
-    store = KeyedStore(spark, f"{out}/view", "txnref", LIST_VIEW_ROW).ensure()
+    store = KeyedStore(spark, f"{out}/view", "txnref", LIST_VIEW_ROW,
+                       buckets=store_buckets).ensure()
 
     def upsert(df: DataFrame, batch_id: int) -> None:
         items = df.where(F.col("txnref").isNotNull()).select(
@@ -330,7 +337,8 @@ TOPIC_ENRICHED = StructType([
 
 def enrich_trade_events_topic(spark: SparkSession, input_dir: str, output_dir_: str,
                               checkpoint_dir: str, lateness: str = "1 day",
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """End-to-end job over raw topic records.
 
     Each micro-batch (after dropping redelivered copies) first upserts its
@@ -342,7 +350,8 @@ def enrich_trade_events_topic(spark: SparkSession, input_dir: str, output_dir_:
     """
     use_rocksdb_state(spark)
     out = output_dir_.rstrip("/")
-    store = KeyedStore(spark, f"{out}/instruments", "key", TOPIC_TABLE_ROW).ensure()
+    store = KeyedStore(spark, f"{out}/instruments", "key", TOPIC_TABLE_ROW,
+                       buckets=store_buckets).ensure()
     merge = latest_wins("key", ["offset", "partition"])
     write_routes_of = _routed_batch_writer(f"{out}/routes")
 

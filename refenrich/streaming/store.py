@@ -50,9 +50,31 @@ class KeyedStore:
     def _commits(self) -> DataFrame:
         return self.spark.read.schema("bucket INT, version BIGINT").parquet(self.commits_path)
 
+    @property
+    def layout_path(self) -> str:
+        return f"{self.path}/layout"
+
+    def _check_layout(self) -> None:
+        """Record the bucket count on first use; refuse a store opened with
+        another count, whose keys would hash to other buckets."""
+        from pyspark.errors import AnalysisException
+        try:
+            recorded = [r["buckets"] for r in self.spark.read.parquet(self.layout_path)
+                        .select("buckets").distinct().collect()]
+        except AnalysisException:
+            recorded = []
+        if not recorded:
+            (self.spark.createDataFrame([(self.buckets,)], "buckets INT").coalesce(1)
+             .write.mode("overwrite").parquet(self.layout_path))
+        elif recorded != [self.buckets]:
+            raise ValueError(f"store at {self.path} has {recorded[0]} buckets, "
+                             f"opened with {self.buckets}")
+
     def ensure(self) -> "KeyedStore":
-        """Create the commit list and data folder if missing (appending
-        nothing is harmless), so reads never need to check for them."""
+        """Check the layout and create the commit list and data folder if
+        missing (appending nothing is harmless), so reads never need to
+        check for them."""
+        self._check_layout()
         (self.spark.createDataFrame([], "bucket INT, version BIGINT").write.mode("append")
          .parquet(self.commits_path))
         # An empty placeholder under a bucket that is never committed keeps

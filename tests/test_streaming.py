@@ -134,3 +134,13 @@ def test_upsert_reads_only_touched_bucket_folders(spark, sf_dir, landing):
     rows = store.current(buckets=[3]).collect()
     assert rows and all(
         r.isin in {x.isin for x in store.current().collect()} for r in rows[:5])
+
+
+def test_store_refuses_another_bucket_count(spark, landing):
+    import pytest as _pytest
+    from refenrich.streaming.store import KeyedStore
+    path = f"{landing}/../layout_store"
+    KeyedStore(spark, path, "isin", jobs.INSTRUMENT_STORE_ROW, buckets=8).ensure()
+    KeyedStore(spark, path, "isin", jobs.INSTRUMENT_STORE_ROW, buckets=8).ensure()
+    with _pytest.raises(ValueError):
+        KeyedStore(spark, path, "isin", jobs.INSTRUMENT_STORE_ROW, buckets=16).ensure()
