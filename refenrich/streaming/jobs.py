@@ -11,6 +11,7 @@ from what it wrote.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -184,15 +185,32 @@ TOPIC_TABLE_ROW = StructType(
 
 
 def decoded_instrument_updates(records: DataFrame) -> DataFrame:
-    """Decodable instrument-updates records with a key, as store rows
-    (tombstones flagged ``deleted``)."""
+    """Instrument-updates records with a key, as store rows (tombstones
+    flagged ``deleted``) plus their decode ``status``.
+
+    Filter out rejected rows only on a persisted result (see
+    :func:`upsert_decodable`): a filter on the status placed directly on this
+    plan would be pushed below the staged projections and re-parse the JSON
+    for every reference to it.
+    """
     decoded = decode_topic(records.where((F.col("topic") == "instrument-updates")
                                          & F.col("key").isNotNull()), INSTRUMENT_UPDATE_VALUE)
-    kept = decoded.where(F.col("decoded.status") != "rejected")
-    return kept.select(utf8_text("key").alias("key"), "partition", "offset",
-                       (F.col("decoded.status") == "tombstone").alias("deleted"),
-                       *[F.col(f"decoded.record.{f.name}").alias(f.name)
-                         for f in INSTRUMENT_UPDATE_VALUE.fields]).where(F.col("key").isNotNull())
+    return decoded.select(utf8_text("key").alias("key"), "partition", "offset",
+                          (F.col("decoded.status") == "tombstone").alias("deleted"),
+                          *[F.col(f"decoded.record.{f.name}").alias(f.name)
+                            for f in INSTRUMENT_UPDATE_VALUE.fields],
+                          F.col("decoded.status").alias("status"))
+
+
+def upsert_decodable(store: KeyedStore, records: DataFrame, version: int) -> None:
+    """Decode instrument updates once, skip the undecodable ones and upsert
+    the rest into ``store`` (latest offset, then partition, wins)."""
+    decoded = decoded_instrument_updates(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = decoded.where((F.col("status") != "rejected") & F.col("key").isNotNull())
+        store.upsert(rows.drop("status"), version, latest_wins("key", ["offset", "partition"]))
+    finally:
+        decoded.unpersist()
 
 
 def instrument_table_from_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -205,10 +223,8 @@ def instrument_table_from_topic(spark: SparkSession, data_dir: str, out_dir: str
     out = output_dir(spark, "instrument_table_from_topic", out_dir)
     store = KeyedStore(spark, f"{out}/store", "key", TOPIC_TABLE_ROW,
                        buckets=store_buckets).ensure()
-    merge = latest_wins("key", ["offset", "partition"])
-
     def upsert(df: DataFrame, batch_id: int) -> None:
-        store.upsert(decoded_instrument_updates(df), batch_id, merge)
+        upsert_decodable(store, df, batch_id)
 
     records = stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)
     run_until_caught_up(records.writeStream.foreachBatch(upsert),
@@ -352,12 +368,11 @@ def enrich_trade_events_topic(spark: SparkSession, input_dir: str, output_dir_:
     out = output_dir_.rstrip("/")
     store = KeyedStore(spark, f"{out}/instruments", "key", TOPIC_TABLE_ROW,
                        buckets=store_buckets).ensure()
-    merge = latest_wins("key", ["offset", "partition"])
     write_routes_of = _routed_batch_writer(f"{out}/routes")
 
     def process(df: DataFrame, batch_id: int) -> None:
         df.persist()
-        store.upsert(decoded_instrument_updates(df), batch_id, merge)
+        upsert_decodable(store, df, batch_id)
         table = store.current().where(~F.col("deleted")).select(
             "key", F.struct("name", "value", "country").alias("instrument"))
         events = decode_topic(df.where(F.col("topic") == "trade-events"), TRADE_EVENT_VALUE)
