@@ -113,9 +113,13 @@ def dedupe_trade_redeliveries(spark: SparkSession, data_dir: str,
     # order in which tasks see the rows.
     rest = [c for c in payload if c not in ("received_at", "amount", "number")]
     order = F.struct("received_at", "amount", "number", *rest)
-    latest = trades.groupBy("txn_id").agg(
+    # Exact copies go first (aggregated on the map side, so a record copied
+    # many times is reduced before the shuffle); each remaining row is a
+    # distinct version of its transaction.
+    distinct_rows = trades.dropDuplicates()
+    latest = distinct_rows.groupBy("txn_id").agg(
         F.max_by(F.struct(*payload), order).alias("_r"),
-        F.count_distinct(F.struct(*payload)).alias("versions"))
+        F.count("*").alias("versions"))
     result = latest.select("txn_id", *[F.col(f"_r.{c}").alias(c) for c in payload],
                            "versions")
     result.write.mode("overwrite").parquet(out)
