@@ -10,6 +10,7 @@ keys keep salt 0, so they stay partitioned by key alone.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +25,20 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_fraction: floa
     inputs flag nothing.  At most 1/share keys can qualify, so the list is
     small by construction.
     """
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction,
-                                                                  seed=seed)
-    counts = sample.groupBy(key).agg(F.count("*").alias("n"))
-    total = sample.count()
-    if total == 0:
-        return []
-    floor = max(min_sampled, int(share * total))
-    return [r[key] for r in counts.where(F.col("n") >= floor)
-            .orderBy(F.col("n").desc()).limit(int(1 / share)).collect()]
+    # Kept for its two uses, so the input is scanned once.
+    sample = (df.select(key).where(F.col(key).isNotNull())
+              .sample(fraction=sample_fraction, seed=seed)
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        total = sample.count()
+        if total == 0:
+            return []
+        floor = max(min_sampled, int(share * total))
+        counts = sample.groupBy(key).agg(F.count("*").alias("n"))
+        return [r[key] for r in counts.where(F.col("n") >= floor)
+                .orderBy(F.col("n").desc()).limit(int(1 / share)).collect()]
+    finally:
+        sample.unpersist()
 
 
 def salt_column(key: str, hot: list, salts: int, spread: list[Column]) -> Column:
