@@ -41,6 +41,7 @@ JOBS = {
     "instrument_change_audit": changelog.instrument_change_audit,
     "out_of_order_changes": changelog.out_of_order_changes,
     "versioned_key_staging": changelog.versioned_key_staging,
+    "instrument_attribute_changes": changelog.instrument_attribute_changes,
     "normalize_trade_times": trades.normalize_trade_times,
     "rekey_composite": trades.rekey_composite,
     "partition_trades_by_prefix": trades.partition_trades_by_prefix,

@@ -172,3 +172,45 @@ SELECT isin || epoch AS key, isin, epoch, TRY_CAST(epoch AS BIGINT) AS epoch_ms,
 FROM instrument_changes
 WHERE isin IS NOT NULL AND epoch IS NOT NULL AND instrument IS NOT NULL
 """)
+
+
+def instrument_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISIN, each live version next to the previous live version (log
+    order), with which of name, value and country changed.
+
+    Versions are numbered per ISIN by a grouped scan and joined to their
+    predecessor on (isin, position): an equi-join, so a much-changed ISIN is
+    spread over tasks instead of windowed in one.
+    """
+    live = (read_instrument_changes(spark, data_dir)
+            .where(F.col("isin").isNotNull() & F.col("instrument").isNotNull())
+            .select("isin", "change_id", "instrument"))
+    numbered = group_scan(live, "isin", [F.col("change_id").asc()], position="pos")
+    prev = numbered.select(F.col("isin").alias("_pisin"), (F.col("pos") + 1).alias("_ppos"),
+                           F.col("change_id").alias("prev_change_id"),
+                           F.col("instrument").alias("_prev"))
+    pairs = numbered.join(prev, (F.col("isin") == F.col("_pisin"))
+                          & (F.col("pos") == F.col("_ppos")), "inner")
+
+    def changed(field: str) -> F.Column:
+        return ~F.col(f"instrument.{field}").eqNullSafe(F.col(f"_prev.{field}"))
+
+    return pairs.select("isin", "change_id", "prev_change_id",
+                        changed("name").alias("name_changed"),
+                        changed("value").alias("value_changed"),
+                        changed("country").alias("country_changed"))
+
+
+ATTRIBUTE_CHANGES_SQL = """
+WITH v AS (
+    SELECT isin, change_id, instrument,
+           lag(change_id) OVER (PARTITION BY isin ORDER BY change_id) AS prev_change_id,
+           lag(instrument) OVER (PARTITION BY isin ORDER BY change_id) AS prev
+    FROM instrument_changes WHERE isin IS NOT NULL AND instrument IS NOT NULL
+)
+SELECT isin, change_id, prev_change_id,
+       instrument.name IS DISTINCT FROM prev.name AS name_changed,
+       instrument.value IS DISTINCT FROM prev.value AS value_changed,
+       instrument.country IS DISTINCT FROM prev.country AS country_changed
+FROM v WHERE prev_change_id IS NOT NULL
+"""

@@ -58,6 +58,7 @@ CASES = [
     (probes.instrument_table_scan, probes.TABLE_SCAN_SQL),
     (reports.enrichment_coverage_by_prefix, reports.PREFIX_COVERAGE_SQL),
     (reports.trade_lateness_profile, reports.LATENESS_PROFILE_SQL),
+    (changelog.instrument_attribute_changes, changelog.ATTRIBUTE_CHANGES_SQL),
 ]
 
 
