@@ -157,3 +157,39 @@ SELECT trade_date, count(*) AS trades,
 FROM (SELECT *, (epoch_us(received_at) - epoch_us(event_ts)) / 1e6 AS late_s FROM trades)
 GROUP BY trade_date
 """
+
+
+def trades_before_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trade date: trades found in the current instrument table that had
+    no live version at their own time (found now, parked then), and how many
+    of them came before the ISIN's first live listing; a measure of how late
+    reference data arrives."""
+    from refenrich.plans.enrichment import table_as_of_trade_time
+    changes = read_instrument_changes(spark, data_dir)
+    trades = read_trades(spark, data_dir).where(F.col("isin").isNotNull())
+    now = lookup_flag(trades, current_table(spark, data_dir), "isin", found="found_now")
+    then = table_as_of_trade_time(now.drop("instrument"), changes)
+    first = (changes.where(F.col("isin").isNotNull() & F.col("instrument").isNotNull())
+             .groupBy(F.col("isin").alias("_fi")).agg(F.min("changed_at").alias("_first")))
+    late = (then.where(F.col("found_now") & ~F.col("found"))
+            .join(first, F.col("isin") == F.col("_fi"), "left"))
+    return late.groupBy("trade_date").agg(
+        F.count("*").alias("found_now_parked_then"),
+        F.count_if(F.col("_first") > F.col("event_ts")).alias("before_first_listing"))
+
+
+TRADES_BEFORE_LISTING_SQL = _FLAGGED + """
+, t AS (SELECT *, row_number() OVER () AS rid FROM f WHERE isin IS NOT NULL AND found),
+m AS (
+    SELECT t.rid, c.instrument
+    FROM t JOIN instrument_changes c ON c.isin = t.isin AND c.changed_at <= t.event_ts
+    QUALIFY row_number() OVER (PARTITION BY t.rid ORDER BY c.changed_at DESC, c.change_id DESC) = 1
+),
+first AS (SELECT isin, min(changed_at) AS first_at FROM instrument_changes
+          WHERE isin IS NOT NULL AND instrument IS NOT NULL GROUP BY isin)
+SELECT t.trade_date, count(*) AS found_now_parked_then,
+       count(*) FILTER (WHERE fl.first_at > t.event_ts) AS before_first_listing
+FROM t LEFT JOIN m USING (rid) LEFT JOIN first fl ON t.isin = fl.isin
+WHERE m.instrument IS NULL
+GROUP BY t.trade_date
+"""

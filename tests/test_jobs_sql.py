@@ -59,6 +59,7 @@ CASES = [
     (reports.enrichment_coverage_by_prefix, reports.PREFIX_COVERAGE_SQL),
     (reports.trade_lateness_profile, reports.LATENESS_PROFILE_SQL),
     (changelog.instrument_attribute_changes, changelog.ATTRIBUTE_CHANGES_SQL),
+    (reports.trades_before_listing, reports.TRADES_BEFORE_LISTING_SQL),
 ]
 
 
