@@ -144,3 +144,14 @@ def test_store_refuses_another_bucket_count(spark, landing):
     KeyedStore(spark, path, "isin", jobs.INSTRUMENT_STORE_ROW, buckets=8).ensure()
     with _pytest.raises(ValueError):
         KeyedStore(spark, path, "isin", jobs.INSTRUMENT_STORE_ROW, buckets=16).ensure()
+
+
+def test_window_join_across_micro_batches(spark, sf_dir, landing):
+    # Both inputs arrive as several files, one per micro-batch; pairs whose
+    # two sides land in different micro-batches must still be found.
+    for name in ("trades", "instrument_changes"):
+        _land(landing, name, _split(sf_dir, landing, name, 3), 0, 3)
+    got = jobs.trade_instrument_window_join(spark, landing, f"{landing}/../wj",
+                                            max_files_per_trigger=1)
+    con = oracle.duck(sf_dir)
+    assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(con, jobs.WINDOW_PAIRS_SQL))
