@@ -155,3 +155,21 @@ def test_window_join_across_micro_batches(spark, sf_dir, landing):
                                             max_files_per_trigger=1)
     con = oracle.duck(sf_dir)
     assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(con, jobs.WINDOW_PAIRS_SQL))
+
+
+def test_topic_enrichment_resumes_without_loss_or_duplicates(spark, sf_dir, landing):
+    pieces = _split(sf_dir, landing, "topic_messages", 2)
+    out, ckpt = f"{landing}/../topic_out", f"{landing}/../topic_ckpt"
+    _land(landing, "topic_messages", pieces, 0, 1)
+    jobs.enrich_trade_events_topic(spark, landing, out, ckpt)
+    jobs.enrich_trade_events_topic(spark, landing, out, ckpt)  # restart, nothing new
+    _land(landing, "topic_messages", pieces, 1, 2)
+    got = jobs.enrich_trade_events_topic(spark, landing, out, ckpt)
+    keys = [(r.partition, r.offset) for r in got.select("partition", "offset").collect()]
+    assert len(keys) == len(set(keys))
+    con = oracle.duck(sf_dir)
+    (n,) = con.execute("SELECT count(*) FROM (SELECT DISTINCT partition, \"offset\" "
+                       "FROM topic_messages WHERE topic = 'trade-events')").fetchone()
+    assert len(keys) == n
+    assert {r.route for r in got.select("route").distinct().collect()} <= {
+        "found", "parked", "rejected"}
