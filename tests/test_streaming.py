@@ -173,3 +173,16 @@ def test_topic_enrichment_resumes_without_loss_or_duplicates(spark, sf_dir, land
     assert len(keys) == n
     assert {r.route for r in got.select("route").distinct().collect()} <= {
         "found", "parked", "rejected"}
+
+
+def test_enrich_stream_restart_no_lost_or_doubled_output(spark, sf_dir, landing):
+    pieces = _split(sf_dir, landing, "trades", 3)
+    pq.write_table(pq.read_table(f"{sf_dir}/instrument_changes.parquet"),
+                   f"{landing}/instrument_changes.parquet")
+    out = f"{landing}/../enrich_out"
+    _land(landing, "trades", pieces, 0, 1)
+    jobs.stream_enrich_drop_misses(spark, landing, out)
+    _land(landing, "trades", pieces, 1, 3)
+    got = jobs.stream_enrich_drop_misses(spark, landing, out, max_files_per_trigger=1)
+    con = oracle.duck(sf_dir)
+    assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(con, jobs.ENRICHED_MATCHES_SQL))
