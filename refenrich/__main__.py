@@ -61,6 +61,7 @@ JOBS = {
     "enrichment_coverage_by_prefix": reports.enrichment_coverage_by_prefix,
     "trade_lateness_profile": reports.trade_lateness_profile,
     "trades_before_listing": reports.trades_before_listing,
+    "stale_reference_data": reports.stale_reference_data,
     "decode_instrument_updates": topics.decode_instrument_updates,
     "decode_trade_events": topics.decode_trade_events,
     "prefix_key_append": topics.prefix_key_append,

@@ -193,3 +193,46 @@ FROM t LEFT JOIN m USING (rid) LEFT JOIN first fl ON t.isin = fl.isin
 WHERE m.instrument IS NULL
 GROUP BY t.trade_date
 """
+
+
+# Age after which a live instrument version counts as stale.
+STALE_AFTER_DAYS = 7
+
+
+def stale_reference_data(spark: SparkSession, data_dir: str,
+                         max_age_days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Per trade date and ISIN: trades of ISINs whose current live version was
+    produced more than ``max_age_days`` before the end of that (UTC) day, with
+    the version's age, to prioritise reference-data refreshes.
+
+    Trades are counted per (date, ISIN) first (partial aggregation), so only
+    those counts meet the current table.
+    """
+    from refenrich.functions.times import utc_day_end
+    per_day = (read_trades(spark, data_dir).where(F.col("isin").isNotNull())
+               .groupBy("trade_date", "isin").agg(F.count("*").alias("trades")))
+    table = current_table(spark, data_dir, ("changed_at",)).withColumnRenamed("isin", "_ti")
+    joined = per_day.join(table, F.col("isin") == F.col("_ti"), "inner")
+    age_s = (F.unix_micros(utc_day_end("trade_date")) - F.unix_micros("changed_at")) / 1e6
+    aged = joined.withColumn("age_days", (age_s / 86400).cast("double"))
+    return aged.where(F.col("age_days") > max_age_days).select(
+        "trade_date", "isin", "trades", F.col("changed_at").alias("version_changed_at"),
+        "age_days")
+
+
+STALE_REFERENCE_SQL = """
+WITH cit AS (
+    SELECT isin, changed_at FROM instrument_changes WHERE isin IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY isin ORDER BY change_id DESC) = 1
+        AND instrument IS NOT NULL
+),
+d AS (SELECT trade_date, isin, count(*) AS trades FROM trades WHERE isin IS NOT NULL
+      GROUP BY trade_date, isin),
+a AS (
+    SELECT d.trade_date, d.isin, d.trades, c.changed_at AS version_changed_at,
+           (epoch_us(CAST(TRY_CAST(d.trade_date AS DATE) AS TIMESTAMPTZ) + INTERVAL 1 DAY)
+            - epoch_us(c.changed_at)) / 1e6 / 86400 AS age_days
+    FROM d JOIN cit c ON d.isin = c.isin
+)
+SELECT * FROM a WHERE age_days > 7
+"""

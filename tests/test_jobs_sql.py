@@ -60,6 +60,7 @@ CASES = [
     (reports.trade_lateness_profile, reports.LATENESS_PROFILE_SQL),
     (changelog.instrument_attribute_changes, changelog.ATTRIBUTE_CHANGES_SQL),
     (reports.trades_before_listing, reports.TRADES_BEFORE_LISTING_SQL),
+    (reports.stale_reference_data, reports.STALE_REFERENCE_SQL),
 ]
 
 
