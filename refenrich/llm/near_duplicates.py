@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refenrich.llm.components import connected_components
@@ -16,6 +17,8 @@ from refenrich.llm.words import mixed, text_words, utf8, window_hashes
 
 # Shingles handled at once: large enough for numpy, small enough for the cache.
 _BLOCK = 65_536
+# Numbers that hold the packed signature of a candidate.
+PACKED = 12
 
 
 def shingle_sets(texts: list, shingle_words: int) -> Iterator[np.ndarray]:
@@ -59,6 +62,24 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def packed_signatures(sets: list) -> np.ndarray:
+    """The last bit of ``64 * PACKED`` coordinates, 64 to a number, one row a set."""
+    bits = (circulant_signatures(sets, 64 * PACKED) & np.uint32(1)).astype(np.uint8)
+    return np.ascontiguousarray(np.packbits(bits.T, axis=1)).view(np.int64)
+
+
+def _may_be_alike(one: Column, other: Column, percent: int) -> Column:
+    """Whether so many bits agree that the sets may be similar enough.
+
+    Coordinates agree as often as sets are similar, other bits half the time;
+    similar sets fail this once in 100,000 times.
+    """
+    bits, chance = 64 * PACKED, (1 + percent / 100) / 2
+    least = bits * chance - 4.3 * math.sqrt(bits * chance * (1 - chance))
+    differing = sum((F.bit_count(one[k].bitwiseXOR(other[k])) for k in range(PACKED)), F.lit(0))
+    return differing <= bits - int(least)
+
+
 def _sketches(shingle_words: int, bands: int, rows: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()),
                         ("digest", pa.binary()), ("bands", pa.list_(pa.int64()))])
@@ -95,39 +116,43 @@ def _sets(shingle_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = utf8(batch.column(1))
-            for at in range(0, len(texts), 256):
-                sets = [s.view(np.int64) for s in shingle_sets(texts[at:at + 256], shingle_words)]
+            for at in range(0, len(texts), 128):
+                sets = list(shingle_sets(texts[at:at + 128], shingle_words))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, 256), pa.array(sets, pa.list_(pa.int64()))],
-                    names=["node", "shingles"])
+                    [batch.column(0).slice(at, 128),
+                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                     pa.array(list(packed_signatures(sets)), pa.list_(pa.int64()))],
+                    names=["node", "shingles", "sketch"])
 
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the sizes of the intersection and union of their full sets."""
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right")).cast("long")
-    joined = (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-              .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a"))
-    return joined.where(100 * common >= percent * (F.size("left") + F.size("right") - common)
-                        ).select("a", "b")
+    return (pairs.join(right, "b").join(left, "a")
+            .select("a", "b", common.alias("common"), (F.size("left") + F.size("right")).alias("sizes"))
+            .select("a", "b", "common", (F.col("sizes") - F.col("common")).alias("all")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                    bands: int = 20, rows: int = 4) -> DataFrame:
+                    bands: int = 30, rows: int = 5) -> DataFrame:
     """Group documents (columns doc_id, text) whose shingle sets are alike.
 
     Documents are linked when the Jaccard similarity of their distinct word
     shingles is at least ``percent``/100, confirmed on the full sets.  Returns,
     for each input row, doc_id, n_shingles and component_id, the smallest
     doc_id that links lead to.  At the default banding a pair of similarity
-    0.8 goes unseen with a chance of 3 in 100,000, a closer one still less.
+    0.8 goes unseen with a chance of 2 in 100,000, a closer one still less.
 
-    Texts with equal sets are compared once.  Within a band's bucket, documents
-    are compared with a few leaders, not with each other: those that turn out
-    linked are one component and need no more comparisons.  Leaders multiply
-    each round until no bucket holds two components left to compare, so no
-    link between components is lost and large groups of copies stay cheap.
+    Texts with equal sets are compared once.  Each text is first compared with
+    one leader, the smallest doc_id that shares a band with it; most copies are
+    linked there, whatever the size of their group.  Only texts of one band
+    that are still in different components are then paired, and compared on
+    full sets if neither their distances from a common leader nor their packed
+    signatures rule a link out.  So no link between components is lost.
 
     Null or empty texts have no shingles and are linked with nothing.  Each
     row that repeats a doc_id is grouped by its own text.  A row without doc_id
@@ -145,36 +170,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
               .where("lead < last").select("bucket", "lead"))
     members = scratch.keep(buckets.join(shared, "bucket"))
     sets = scratch.keep(texts.withColumnRenamed("doc_id", "node")
-                        .join(members.select("node").distinct(), "node", "left_semi")
-                        .select("node", "text")
-                        .mapInArrow(_sets(shingle_words), "node long, shingles array<long>"))
+                        .join(members.select("node").distinct(), "node", "left_semi").select("node", "text")
+                        .mapInArrow(_sets(shingle_words), "node long, shingles array<long>, sketch array<long>"))
 
-    pairs = (members.groupBy("node").agg(F.min("lead").alias("a"))
-             .where("a < node").select("a", F.col("node").alias("b")))
-    links, leaders = scratch.keep(_linked(pairs, sets, percent)), 8
+    linked = 100 * F.col("common") >= percent * F.col("all")
+    led = scratch.keep(_compared(members.groupBy("node").agg(F.min("lead").alias("a")).where("a < node")
+                                 .withColumnRenamed("node", "b"), sets))
+    links = led.where(linked).select("a", "b")
     roots = connected_components(links, scratch)
-    while True:
-        placed = members.join(roots, "node", "left").select(
-            "bucket", "node", F.coalesce("root", "node").alias("part"))
-        undecided = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                     .where("low < high").select("bucket"))
-        open_members = scratch.keep(placed.join(undecided, "bucket"))
-        if open_members.isEmpty():
-            break
-        leading = (open_members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(leaders)).alias("slot"))
-                   .agg(F.min(F.struct("node", "part")).alias("lead"))
-                   .select("bucket", F.col("lead.node").alias("leader"), F.col("lead.part").alias("led")))
-        pairs = (open_members.join(leading, "bucket").where("part != led")
-                 .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-                 .distinct())
-        found = scratch.keep(_linked(pairs, sets, percent))
-        members = scratch.keep(open_members.select("bucket", "node").join(
-            leading.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti"))
-        scratch.drop(open_members)
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = connected_components(links, scratch)
-        leaders *= 8
+
+    placed = members.join(roots, "node", "left").select(
+        "bucket", "node", F.coalesce("root", "node").alias("part"))
+    undecided = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                 .where("low < high").select("bucket"))
+    distance = led.select(F.col("b").alias("node"), F.col("a").alias("leader"),
+                          (1 - F.col("common") / F.col("all")).alias("far"))
+    split = scratch.keep(placed.join(undecided, "bucket").join(distance, "node", "left")
+                         .join(sets.select("node", "sketch"), "node")
+                         .select("bucket", "node", "part", "sketch", F.coalesce("leader", "node").alias("leader"),
+                                 F.coalesce("far", F.lit(0.0)).alias("far")))
+    one, other = split.alias("one"), split.alias("other")
+    # Jaccard distance is a metric: similar texts are about as far from a third.
+    near = ((F.col("one.leader") != F.col("other.leader"))
+            | (F.abs(F.col("one.far") - F.col("other.far")) <= 1.000001 - percent / 100))
+    pairs = one.join(other, (F.col("one.bucket") == F.col("other.bucket"))
+                     & (F.col("one.node") < F.col("other.node")) & (F.col("one.part") != F.col("other.part")) & near
+                     & _may_be_alike(F.col("one.sketch"), F.col("other.sketch"), percent))
+    more = scratch.keep(_compared(pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
+                                  .distinct(), sets).where(linked))
+    if not more.isEmpty():
+        roots = connected_components(links.union(more.select("a", "b")), scratch)
 
     return (sketches.join(classes.select("digest", "node"), "digest", "left")
             .join(roots, "node", "left")
