@@ -11,7 +11,7 @@ from refenrich.functions.keys import col_of
 TRADE_TIME_PATTERN = "dd-MMM-yyyy HH.mm.ss.SSS"
 # Exact shape of that layout; the datetime parser alone would also take a
 # shorter fraction such as ".5".
-TRADE_TIME_SHAPE = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4} [0-9]{2}\.[0-9]{2}\.[0-9]{2}\.[0-9]{3}$"
+TRADE_TIME_SHAPE = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4} [0-9]{2}\.[0-9]{2}\.[0-9]{2}\.[0-9]{3}\z"
 
 
 def trade_time_millis(c: Column | str) -> Column:
@@ -42,13 +42,13 @@ def utc_day_end(date_text: Column | str) -> Column:
     """The first instant after the UTC day named by ``yyyy-MM-dd`` text."""
     start = F.try_to_timestamp(F.concat(col_of(date_text), F.lit(" +0000")),
                                F.lit("yyyy-MM-dd Z"))
-    return start + F.expr("INTERVAL 1 DAY")
+    return F.timestamp_micros(F.unix_micros(start) + 86_400_000_000)
 
 
 def whole_number(c: Column | str) -> Column:
     """BIGINT value of text holding a whole number (optional sign), else null."""
     c = col_of(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def utc_timestamp(text: str) -> Column:

@@ -34,10 +34,10 @@ def found_route(found: Column | str, hit: str = "found", miss: str = "parked") -
 def write_routes(df: DataFrame, path: str, route: str = "route", fmt: str = "parquet") -> None:
     """Write every route of ``df`` under ``path/<route>=<name>`` in one job.
 
-    Rewriting a route folder replaces it (dynamic partition overwrite), so a
-    replayed run leaves the same output.
+    The whole output is replaced, routes that are now empty included, so a run
+    over changed inputs leaves no record of an earlier one.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(route).format(fmt).save(path))
 
 

@@ -423,7 +423,7 @@ def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
         bps = F.when(instrument["value"] != 0,
                      (diff / instrument["value"] * 10000).cast("double"))
         return F.struct(trade["txn_id"].alias("id"), trade["isin"].alias("isin"),
-                        (trade["amount"] * trade["number"]).alias("notional"),
+                        (trade["value"] * trade["number"]).alias("notional"),
                         diff.alias("price_diff"), bps.alias("price_diff_bps"),
                         instrument["country"].alias("country"))
 

@@ -43,8 +43,7 @@ def partition_trades_by_prefix(spark: SparkSession, data_dir: str,
     and write the trades partitioned by it."""
     out = output_dir(spark, "partition_trades_by_prefix", out_dir)
     trades = read_trades(spark, data_dir)
-    bucketed = trades.select("txn_id", "isin",
-                             key_bucket("isin", PREFIX_PARTITIONS).alias("bucket"))
+    bucketed = trades.withColumn("bucket", key_bucket("isin", PREFIX_PARTITIONS))
     bucketed.write.mode("overwrite").partitionBy("bucket").parquet(out)
     return spark.read.schema(bucketed.schema).parquet(out).select("txn_id", "isin", "bucket")
 
@@ -191,14 +190,14 @@ def map_values(records: DataFrame, key: str, value: Column, fn) -> DataFrame:
 
 def map_trade_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades keyed by txn_id whose value is rewritten by user code: here the
-    value gains its notional (amount x number) and a normalized ISIN."""
+    value gains its notional (price x quantity) and a normalized ISIN."""
     trades = read_trades(spark, data_dir)
     value = F.struct("isin", "amount", "number", "value")
 
     def rewrite(v: Column) -> Column:
         return F.struct(F.upper(F.trim(v["isin"])).alias("isin"), v["amount"].alias("amount"),
                         v["number"].alias("number"), v["value"].alias("value"),
-                        (v["amount"] * v["number"]).alias("notional"))
+                        (v["value"] * v["number"]).alias("notional"))
 
     return map_values(trades, "txn_id", value, rewrite)
 

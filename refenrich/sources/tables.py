@@ -20,15 +20,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a stream of files (``<name>.parquet`` in ``data_dir``).
 
-    A table stored as one file is streamed by pointing the file source at its
-    folder with a glob filter, so new files of the same name pattern are
-    picked up as they land.
+    A table stored as a folder is streamed from that folder.  One stored as
+    single files is streamed by pointing the file source at ``data_dir`` with a
+    glob filter, so new files of the same name pattern are picked up as they land.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    path = table_path(data_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir.rstrip("/"))
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
 
 
 def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:

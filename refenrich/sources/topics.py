@@ -62,7 +62,13 @@ def decode_topic(records: DataFrame, schema: StructType, out: str = "decoded",
     """
     names = [f.name for f in schema.fields]
     staged = records.withColumn("_text", utf8_text(value))
-    staged = staged.withColumn("_v", F.try_parse_json("_text"))
+    # The parser stops after the first value and ignores what follows, so the
+    # text is parsed as the first element of an array with a known end.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(',"#end"]')))
+    staged = staged.withColumn("_framed", framed)
+    staged = staged.withColumn("_v", F.when(
+        F.try_variant_get("_framed", "$[1]", "string") == "#end",
+        F.try_variant_get("_framed", "$[0]", "variant")))
     staged = staged.withColumns(
         {f"_x_{n}": F.try_variant_get(F.col("_v"), f"$.{n}", "variant") for n in names}
         | {"_kind": F.schema_of_variant("_v")})
@@ -88,6 +94,6 @@ def decode_topic(records: DataFrame, schema: StructType, out: str = "decoded",
     staged = staged.withColumn("_status", status)
     decoded = F.struct(F.col("_status").alias("status"), F.col("_reason").alias("reason"),
                        F.when(F.col("_status") == "ok", record).alias("record"))
-    temps = ["_text", "_v", "_kind", "_bad", "_reason", "_status"] + [
+    temps = ["_text", "_framed", "_v", "_kind", "_bad", "_reason", "_status"] + [
         f"_{p}_{n}" for n in names for p in ("x", "k", "y", "a")]
     return staged.withColumn(out, decoded).drop(*temps)

@@ -11,14 +11,18 @@ from what it wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampType,
 )
 
+from refenrich.functions.times import utc_date_text
 from refenrich.operators.lookup import lookup_flag, lookup_inner
 from refenrich.operators.routing import found_route
 from refenrich.operators.temporal import interval_join
@@ -34,6 +38,8 @@ from refenrich.sources.topics import decode_topic, utf8_text
 from refenrich.streaming.store import DEFAULT_BUCKETS, KeyedStore, latest_wins
 
 TRADE_COLUMNS = [f.name for f in TRADES.fields]
+# Offsets of a topic partition that are compared and written together.
+OFFSETS_PER_PART = 1_000_000
 
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,15 +67,43 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
 
 
 def _routed_batch_writer(path: str, route: str = "route"):
-    """foreachBatch function writing each route under route=<r>/batch_id=<n>.
+    """foreachBatch function writing each route under batch_id=<n>/route=<r>.
+
+    A replayed micro-batch replaces all its own routes, so replays after a
+    failure leave neither duplicates nor records on a former route.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(route).parquet(f"{path}/batch_id={batch_id}"))
+    return write
+
+
+def _first_delivery_writer(path: str, keys: list[str], part: Column):
+    """foreachBatch function that writes each distinct record once, however late
+    it comes.
 
-    A replayed micro-batch overwrites its own folders only, so replays after
-    a failure leave no duplicates.
+    Records are compared on ``keys`` with those of the batch and those already
+    written.  Output is partitioned by ``part``, a function of the keys, and
+    only the parts that a batch touches are read.  A replayed micro-batch
+    replaces what it wrote; a stream with a new checkpoint adds what is new.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(route, "batch_id")
-         .parquet(path))
+        spark = df.sparkSession
+        writer = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        schema = StructType([*df.schema.fields, StructField("writer", StringType()), StructField("part", StringType())])
+        # An empty folder keeps the output readable before the first batch.
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}/writer=none/part=none")
+        fresh = df.dropDuplicates(keys).withColumn("part", part.cast("string")).persist()
+        try:
+            parts = [r["part"] for r in fresh.select("part").distinct().collect()]
+            written = (spark.read.schema(schema).parquet(path)
+                       .where(F.col("part").isin(parts) & (F.col("writer") != writer))
+                       .select(*[F.col(k).alias(f"_{k}") for k in keys]))
+            known = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+            (fresh.join(written, known, "left_anti").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("part").parquet(f"{path}/writer={writer}"))
+        finally:
+            fresh.unpersist()
     return write
 
 
@@ -233,38 +267,31 @@ def instrument_table_from_topic(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             checkpoint_dir: str | None = None, lateness: str = "1 hour",
+                             checkpoint_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pass each distinct trade record once.  Copies carry the same
-    received_at, so dedupe state keyed on the whole row is dropped once the
-    received_at watermark passes it."""
-    use_rocksdb_state(spark)
+    """Pass each distinct trade record once.  Copies carry the same received_at,
+    so a batch is compared with the output of its own days only."""
     out = output_dir(spark, "stream_drop_redeliveries", out_dir)
     trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
-    distinct = trades.withWatermark("received_at", lateness).dropDuplicates(TRADE_COLUMNS)
-    run_until_caught_up(distinct.writeStream.format("parquet").outputMode("append")
-                        .option("path", f"{out}/output"),
+    write = _first_delivery_writer(f"{out}/output", TRADE_COLUMNS, utc_date_text("received_at"))
+    run_until_caught_up(trades.writeStream.foreachBatch(write),
                         checkpoint_location(out, checkpoint_dir, "dedupe"))
-    return spark.read.schema(TRADES).parquet(f"{out}/output")
+    return spark.read.schema(TRADES).parquet(f"{out}/output").select(TRADE_COLUMNS)
 
 
 def dedupe_topic_redeliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              checkpoint_dir: str | None = None, lateness: str = "1 day",
+                              checkpoint_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the first delivery of each (topic, partition, offset).  Copies are
-    identical, timestamp included, so the dedupe state is bounded by the
-    timestamp watermark; ``lateness`` must exceed how far producer
-    timestamps run behind log order."""
+    """Keep the first delivery of each (topic, partition, offset).  A batch is
+    compared with the output of its own ranges of offsets only."""
     from refenrich.sources.schemas import TOPIC_MESSAGES
-    use_rocksdb_state(spark)
     out = output_dir(spark, "dedupe_topic_redeliveries", out_dir)
     records = stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)
-    distinct = (records.withWatermark("timestamp", lateness)
-                .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
-    run_until_caught_up(distinct.writeStream.format("parquet").outputMode("append")
-                        .option("path", f"{out}/output"),
+    write = _first_delivery_writer(f"{out}/output", ["topic", "partition", "offset"],
+                                   F.floor(F.col("offset") / OFFSETS_PER_PART))
+    run_until_caught_up(records.writeStream.foreachBatch(write),
                         checkpoint_location(out, checkpoint_dir, "dedupe"))
-    return spark.read.schema(TOPIC_MESSAGES).parquet(f"{out}/output")
+    return spark.read.schema(TOPIC_MESSAGES).parquet(f"{out}/output").select(TOPIC_MESSAGES.names)
 
 
 def trade_instrument_window_join(spark: SparkSession, data_dir: str, out_dir: str | None = None,

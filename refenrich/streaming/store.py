@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
 
+COMMITS = "bucket INT, version BIGINT, writer STRING"
+
 
 class KeyedStore:
     """Versioned, hash-bucketed keyed table on shared storage."""
@@ -48,7 +50,7 @@ class KeyedStore:
         return F.pmod(F.hash(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def _commits(self) -> DataFrame:
-        return self.spark.read.schema("bucket INT, version BIGINT").parquet(self.commits_path)
+        return self.spark.read.schema(COMMITS).parquet(self.commits_path)
 
     @property
     def layout_path(self) -> str:
@@ -75,7 +77,7 @@ class KeyedStore:
         missing (appending nothing is harmless), so reads never need to
         check for them."""
         self._check_layout()
-        (self.spark.createDataFrame([], "bucket INT, version BIGINT").write.mode("append")
+        (self.spark.createDataFrame([], COMMITS).write.mode("append")
          .parquet(self.commits_path))
         # An empty placeholder under a bucket that is never committed keeps
         # the data folder readable before the first upsert.
@@ -104,7 +106,12 @@ class KeyedStore:
 
     def upsert(self, batch: DataFrame, version: int,
                merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``batch`` into the touched buckets and commit ``version``.
+        """Merge ``batch`` into the touched buckets and commit it.
+
+        ``version`` is the number of the batch within its stream.  The store
+        keeps a rising version of its own and records which stream and batch
+        made it, so a replayed batch replaces its result and a stream with a
+        new checkpoint, whose batches count from 0 again, adds to the store.
 
         ``merge`` receives the union of the touched buckets' current rows and
         the batch rows (same schema) and returns the new rows of those keys.
@@ -121,6 +128,10 @@ class KeyedStore:
 
     def _upsert(self, batch: DataFrame, version: int,
                 merge: Callable[[DataFrame], DataFrame]) -> None:
+        writer = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{version}"
+        made, last = self._commits().agg(F.max(F.when(F.col("writer") == writer, F.col("version"))),
+                                         F.max("version")).first()
+        version = made if made is not None else 0 if last is None else last + 1
         touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -136,8 +147,7 @@ class KeyedStore:
         # Merges keep every key they are given (deletions stay as
         # tombstones), so each touched bucket gets its new version folder.
         writer.partitionBy("bucket", "version").parquet(self.data_path)
-        commits = self.spark.createDataFrame([(b, version) for b in touched],
-                                             "bucket INT, version BIGINT")
+        commits = self.spark.createDataFrame([(b, version, writer) for b in touched], COMMITS)
         commits.coalesce(1).write.mode("append").parquet(self.commits_path)
 
 

@@ -4,6 +4,8 @@ their checkpoints, end with the same result as one batch over all input."""
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 import oracle
 from refenrich.operators.tables import current_instruments
 from refenrich.sources.tables import read_table
@@ -80,9 +82,9 @@ def test_dedupe_stream_restart_emits_no_copies(spark, sf_dir, landing):
     pieces = _split(sf_dir, landing, "trades", 3)
     out = f"{landing}/../out"
     _land(landing, "trades", pieces, 0, 1)
-    jobs.stream_drop_redeliveries(spark, landing, out, lateness="30 days")
+    jobs.stream_drop_redeliveries(spark, landing, out)
     _land(landing, "trades", pieces, 1, 3)
-    got = jobs.stream_drop_redeliveries(spark, landing, out, lateness="30 days",
+    got = jobs.stream_drop_redeliveries(spark, landing, out,
                                         max_files_per_trigger=1)
     con = oracle.duck(sf_dir)
     want = oracle.duck_rows(con, jobs.DISTINCT_TRADES_SQL)
@@ -186,3 +188,35 @@ def test_enrich_stream_restart_no_lost_or_doubled_output(spark, sf_dir, landing)
     got = jobs.stream_enrich_drop_misses(spark, landing, out, max_files_per_trigger=1)
     con = oracle.duck(sf_dir)
     assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(con, jobs.ENRICHED_MATCHES_SQL))
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf_dir, landing):
+    trades = read_table(spark, sf_dir, "trades")
+    trades.repartition(3).write.parquet(f"{landing}/trades.parquet")
+    got = jobs.stream_drop_redeliveries(spark, landing, f"{landing}/../folder")
+    assert got.count() == trades.distinct().count()
+
+
+def test_late_first_deliveries_are_kept(spark, sf_dir, landing):
+    records = read_table(spark, sf_dir, "topic_messages").orderBy(F.desc("timestamp"))
+    parts = records.randomSplit([1.0, 1.0, 1.0], seed=1)
+    for k, part in enumerate(parts):  # one batch each
+        part.coalesce(1).write.mode("append").parquet(f"{landing}/topic_messages.parquet")
+    want = records.select("topic", "partition", "offset").distinct().count()
+    out = f"{landing}/../late"
+    assert jobs.dedupe_topic_redeliveries(spark, landing, out, max_files_per_trigger=1).count() == want
+    # A new checkpoint reads everything again and adds nothing.
+    again = jobs.dedupe_topic_redeliveries(spark, landing, out, checkpoint_dir=f"{landing}/../late-checkpoint")
+    assert again.count() == want
+
+
+def test_new_checkpoint_updates_an_existing_store(spark, sf_dir, landing):
+    changes = read_table(spark, sf_dir, "instrument_changes")
+    out = f"{landing}/../renewed"
+    changes.where("change_id % 2 = 0").coalesce(1).write.parquet(f"{landing}/instrument_changes.parquet")
+    jobs.hydrate_instrument_store(spark, landing, out)
+    changes.where("change_id % 2 = 1").coalesce(1).write.mode("append").parquet(
+        f"{landing}/instrument_changes.parquet")
+    got = jobs.hydrate_instrument_store(spark, landing, out, checkpoint_dir=f"{landing}/../renewed-checkpoint")
+    want = jobs.hydrate_instrument_store(spark, sf_dir, f"{landing}/../whole")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))

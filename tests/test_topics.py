@@ -27,3 +27,12 @@ def test_strict_json_decoding(spark):
     assert str(rows[8].d.record.amount) == "100.00" and rows[8].d.record.newKey is None
     assert rows[5].d.reason == "bad_field:amount"
     assert rows[9].d.reason == "not_utf8"
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # Made up for the test.
+    texts = ['{"id":"T1"}', ' {"id":"T1"} ', '{"id":"T1"} garbage', '{"id":"T1"}{"id":"T2"}',
+             '{"id":"T1"},{"id":"T2"}', '{"id":"T1"}]', '[{"id":"T1"}]', "", '"#end"']
+    records = spark.createDataFrame([(k, t.encode()) for k, t in enumerate(texts)], "n int, value binary")
+    got = decode_topic(records, TRADE_EVENT_VALUE).orderBy("n").select("decoded.status").collect()
+    assert [r.status for r in got] == ["ok"] * 2 + ["rejected"] * 7
