@@ -50,10 +50,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     while reach <= count and not jump.where("up is not null").isEmpty():
         above = jump.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
                             F.col("steps").alias("more"), F.col("score").alias("gain"))
-        jump = scratch.keep(jump.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"),
-            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score")))
+        moved = jump.where("up is not null").join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), F.col("steps") + F.col("more"),
+            F.col("score") + F.col("gain"))
+        # Messages that have reached their root wait there.
+        jump = scratch.keep(jump.where("up is null").union(moved))
         jumps.append(jump)
         reach *= 2
     leaves = jump.where("up is null").join(

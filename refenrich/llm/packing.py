@@ -17,8 +17,8 @@ from refenrich.llm.words import text_words, utf8
 
 END_OF_DOCUMENT = 1
 # Slots of a Python worker's table of words, and the ids it may hold in all.
-REMEMBERED_WORDS = 1 << 21
-POOLED_IDS = 1 << 24
+REMEMBERED_WORDS = 1 << 20
+POOLED_IDS = 1 << 23
 # Tokens cut into windows at a time; bounds a task's memory.
 BLOCK_TOKENS = 1 << 20
 _SEPARATOR = "\x01"
@@ -47,8 +47,8 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self._keys = np.zeros(REMEMBERED_WORDS, np.uint64)
-        self._places = np.zeros(REMEMBERED_WORDS, np.int64)
-        self._sizes = np.zeros(REMEMBERED_WORDS, np.int64)
+        self._places = np.zeros(REMEMBERED_WORDS, np.int32)
+        self._sizes = np.zeros(REMEMBERED_WORDS, np.int32)
         self._pool, self._used = np.zeros(1 << 20, "<u4"), 0
 
     def _encode(self, text: str) -> np.ndarray:
@@ -87,7 +87,7 @@ class WordTokenizer:
         words = list(text_words(texts, fold=not any(b"<|" in t for t in texts)))
         hashes = np.concatenate([w.hashes for w in words])
         slots = (hashes % np.uint64(REMEMBERED_WORDS)).astype(np.int64)
-        places, sizes = self._places[slots], self._sizes[slots]
+        places, sizes = self._places[slots].astype(np.int64), self._sizes[slots].astype(np.int64)
         missing = np.flatnonzero(self._keys[slots] != hashes)
         bounds = np.cumsum([0] + [len(w.hashes) for w in words])
         if len(missing):
