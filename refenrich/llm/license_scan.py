@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from refenrich.llm.words import PUNCTUATION, text_words, utf8
 
+# Rare words that must agree on where a notice begins.
+LEAST_VOTES = 3
+# Words that a notice and a text may have at most, to number places by notice.
+_LONGEST, _PLACES = 1 << 20, 1 << 40
 # Labels of short phrases, found wherever their words stand in a row.
 PHRASES = {
     "under the mit license": "mit",
@@ -74,10 +78,12 @@ class RareWordIndex:
     def __init__(self, templates: list[Template], idf: dict[int, float], anchors: int):
         self.anchors = anchors
         self.templates = [(t.label, hashed(t.notice), hashed(t.key_phrase)) for t in templates]
-        self.postings: dict[int, list[tuple[int, int]]] = {}
+        places: dict[int, list[tuple[int, int]]] = {}
         for k, (_, notice, _) in enumerate(self.templates):
             for place, word in enumerate(notice.tolist()):
-                self.postings.setdefault(word, []).append((k, place))
+                places.setdefault(word, []).append((k, place))
+        # Per word: the notices that hold it, and its places there.
+        self.postings = {word: np.array(found).T for word, found in places.items()}
         self.words = np.sort(np.array(list(self.postings), np.uint64))
         self.idf = np.array([idf.get(w, 0.0) for w in self.words.tolist()])
         self.weights = [sum(self.idf[np.searchsorted(self.words, n)]) for _, n, _ in self.templates]
@@ -93,11 +99,15 @@ class RareWordIndex:
         # agree on where a notice would begin.
         present = np.unique(at[here])
         rarest = present[np.argsort(-self.idf[present], kind="stable")[:self.anchors]]
-        begins = {(k, place - offset)
-                  for place in here[np.isin(at[here], rarest)].tolist()
-                  for k, offset in self.postings[int(words[place])]}
+        votes = []
+        for word in rarest:
+            notices, offsets = self.postings[int(self.words[word])]
+            begin = here[at[here] == word][:, None] - offsets + _LONGEST
+            votes.append((notices * _PLACES + begin).ravel())
+        begins, counts = np.unique(np.concatenate(votes), return_counts=True)
         found: dict[str, float] = {}
-        for k, begin in begins:
+        for code in begins[counts >= LEAST_VOTES].tolist():
+            k, begin = code // _PLACES, code % _PLACES - _LONGEST
             label, notice, phrase = self.templates[k]
             shift = max(0, -begin)
             span = words[max(0, begin):max(0, begin + len(notice))]
