@@ -18,6 +18,8 @@ NOTHING = 2 * BUCKETS
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 12
+# Texts of each label that the classifier is fitted on at most.
+SAMPLE_ROWS = 3000
 
 
 def word_hashes(texts: list) -> list[np.ndarray]:
@@ -205,7 +207,7 @@ def best_threshold(values: np.ndarray, toxic: np.ndarray, otherwise: float, leas
     return float((edge[max(0, cut - 1)] + edge[min(cut, len(edge) - 1)]) / 2)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, most_rows: int = 3000,
+def score_toxicity(docs: DataFrame, labelled: DataFrame, most_rows: int = SAMPLE_ROWS,
                    least_texts: int = 5) -> DataFrame:
     """Score whole documents (columns doc_id, text) from 0 to 1, 1 being toxic.
 
@@ -252,6 +254,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = docs.select("doc_id", "text", "lang").join(labels.where(~held_out), "doc_id")
+    # At most SAMPLE_ROWS ids of each label, so the texts need no shuffle.
+    known = labels.where(~held_out)
+    chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS) for kind in (0, 1)]
+    labelled = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     return score_toxicity(docs, labelled).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
