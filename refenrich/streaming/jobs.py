@@ -18,13 +18,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+    ArrayType, BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampType,
 )
 
 from refenrich.functions.times import utc_date_text
 from refenrich.operators.lookup import lookup_flag, lookup_inner
-from refenrich.operators.routing import found_route
+from refenrich.operators.routing import found_route, read_routes, write_routes
 from refenrich.operators.temporal import interval_join
 from refenrich.plans.common import current_table, output_dir
 from refenrich.plans.enrichment import CURRENT_INSTRUMENTS_CTE as _CIT
@@ -378,60 +378,64 @@ TOPIC_ENRICHED = StructType([
 ])
 
 
+# Trade events as decoded from the topic, with the raw record for quarantine.
+STORED_EVENTS = StructType([
+    StructField("partition", IntegerType()), StructField("offset", LongType()),
+    StructField("key", BinaryType()), StructField("value", BinaryType()),
+    StructField("status", StringType()), StructField("reason", StringType()),
+    StructField("id", StringType()), StructField("isin", StringType()), StructField("amount", MONEY),
+])
+
+
 def enrich_trade_events_topic(spark: SparkSession, input_dir: str, output_dir_: str,
-                              checkpoint_dir: str, lateness: str = "1 day",
-                              max_files_per_trigger: int | None = None,
+                              checkpoint_dir: str, max_files_per_trigger: int | None = None,
                               store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """End-to-end job over raw topic records.
 
-    Each micro-batch (after dropping redelivered copies) first upserts its
-    instrument-updates into the instrument store, then decodes its
-    trade-events and routes them: ``rejected`` (null, undecodable) to
-    quarantine with raw bytes and a reason, ``found`` enriched from the store
-    to the output, the rest ``parked`` unchanged.  Restarting with the same
-    checkpoint resumes after the last committed batch.
+    The stream upserts instrument-updates into the instrument store and keeps
+    each trade event once, decoded.  Once it has caught up, all events are
+    routed against the instruments as they are then: ``rejected`` (null,
+    undecodable) to quarantine with raw bytes and a reason, ``found`` enriched
+    to the output, the rest ``parked`` unchanged.  So neither the size of the
+    batches nor the order of records decides a route, and an event that was
+    parked is found in the run that brings its instrument.  Restarting with the
+    same checkpoint resumes after the last committed batch.
     """
-    use_rocksdb_state(spark)
     out = output_dir_.rstrip("/")
     store = KeyedStore(spark, f"{out}/instruments", "key", TOPIC_TABLE_ROW,
                        buckets=store_buckets).ensure()
-    write_routes_of = _routed_batch_writer(f"{out}/routes")
+    keep_events = _first_delivery_writer(f"{out}/events", ["partition", "offset"],
+                                         F.floor(F.col("offset") / OFFSETS_PER_PART))
 
     def process(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        upsert_decodable(store, df, batch_id)
-        table = store.current().where(~F.col("deleted")).select(
-            "key", F.struct("name", "value", "country").alias("instrument"))
-        events = decode_topic(df.where(F.col("topic") == "trade-events"), TRADE_EVENT_VALUE)
-        events = events.select("partition", "offset", "key", "value",
-                               F.col("decoded.status").alias("status"),
-                               F.col("decoded.reason").alias("reason"),
-                               F.col("decoded.record.id").alias("id"),
-                               F.col("decoded.record.isin").alias("isin"),
-                               F.col("decoded.record.amount").alias("amount"))
-        flagged = lookup_flag(events, table, "isin", table_key="key")
-        ok = F.col("status") == "ok"
-        route = (F.when(~ok, F.lit("rejected"))
-                 .when(F.col("found"), F.lit("found")).otherwise(F.lit("parked")))
-        routed = flagged.select(
-            "partition", "offset", route.alias("route"), "id", "isin", "amount",
-            F.col("instrument.name").alias("instrument_name"),
-            F.col("instrument.value").alias("instrument_value"),
-            F.col("instrument.country").alias("country"),
-            F.when(~F.col("found"), F.col("key")).alias("raw_key"),
-            F.when(~F.col("found"), F.col("value")).alias("raw_value"),
-            F.coalesce("reason", F.when(F.col("status") == "tombstone", F.lit("null_value")))
-            .alias("reason"))
-        write_routes_of(routed, batch_id)
-        df.unpersist()
-
-    records = (stream_table(spark, input_dir, "topic_messages", max_files_per_trigger)
-               .withWatermark("timestamp", lateness)
-               .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
-    run_until_caught_up(records.writeStream.foreachBatch(process),
-                        checkpoint_dir)
-    return (spark.read.parquet(f"{out}/routes")
-            .select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_ENRICHED.fields]))
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            upsert_decodable(store, df, batch_id)
+            events = decode_topic(df.where(F.col("topic") == "trade-events"), TRADE_EVENT_VALUE)
+            keep_events(events.select(
+                "partition", "offset", "key", "value", "decoded.status", "decoded.reason",
+                *[f"decoded.record.{c}" for c in ("id", "isin", "amount")]), batch_id)
+        finally:
+            df.unpersist()
+
+    records = stream_table(spark, input_dir, "topic_messages", max_files_per_trigger)
+    run_until_caught_up(records.writeStream.foreachBatch(process), checkpoint_dir)
+
+    table = store.current().where(~F.col("deleted")).select(
+        "key", F.struct("name", "value", "country").alias("instrument"))
+    events = spark.read.schema(STORED_EVENTS).parquet(f"{out}/events").select(STORED_EVENTS.names)
+    flagged = lookup_flag(events, table, "isin", table_key="key")
+    route = (F.when(F.col("status") != "ok", "rejected").when(F.col("found"), "found").otherwise("parked"))
+    routed = flagged.select(
+        "partition", "offset", route.alias("route"), "id", "isin", "amount",
+        F.col("instrument.name").alias("instrument_name"),
+        F.col("instrument.value").alias("instrument_value"),
+        F.col("instrument.country").alias("country"),
+        F.when(~F.col("found"), F.col("key")).alias("raw_key"),
+        F.when(~F.col("found"), F.col("value")).alias("raw_value"),
+        F.coalesce("reason", F.when(F.col("status") == "tombstone", F.lit("null_value"))).alias("reason"))
+    write_routes(routed, f"{out}/routes")
+    return read_routes(spark, f"{out}/routes", routed.schema).select(TOPIC_ENRICHED.names)
 
 
 def enrich_trade_events_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,13 +140,13 @@ class KeyedStore:
             "bucket", self._bucket())
         merged = merge(prev.unionByName(batch).drop("bucket")).withColumn(
             "bucket", self._bucket()).withColumn("version", F.lit(version).cast("bigint"))
-        writer = (merged.repartition("bucket").write.mode("overwrite")
-                  .option("partitionOverwriteMode", "dynamic"))
+        rows = (merged.repartition("bucket").write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic"))
         if self.max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", self.max_records_per_file)
+            rows = rows.option("maxRecordsPerFile", self.max_records_per_file)
         # Merges keep every key they are given (deletions stay as
         # tombstones), so each touched bucket gets its new version folder.
-        writer.partitionBy("bucket", "version").parquet(self.data_path)
+        rows.partitionBy("bucket", "version").parquet(self.data_path)
         commits = self.spark.createDataFrame([(b, version, writer) for b in touched], COMMITS)
         commits.coalesce(1).write.mode("append").parquet(self.commits_path)
 

@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from refenrich.plans import changelog, enrichment, probes, reports, topics, trades
+from refenrich.plans import changelog, enrichment, probes, reports, topics, trades, upkeep
 from refenrich.streaming import jobs
 
 CASES = [
@@ -61,6 +61,10 @@ CASES = [
     (changelog.instrument_attribute_changes, changelog.ATTRIBUTE_CHANGES_SQL),
     (reports.trades_before_listing, reports.TRADES_BEFORE_LISTING_SQL),
     (reports.stale_reference_data, reports.STALE_REFERENCE_SQL),
+    (upkeep.order_fill_summary, upkeep.ORDER_FILLS_SQL),
+    (upkeep.triage_parked_trades, upkeep.PARKED_VERDICTS_SQL),
+    (upkeep.refresh_enriched_table, upkeep.REFRESHED_TRADES_SQL),
+    (upkeep.reconcile_instrument_tables, upkeep.RECONCILED_INSTRUMENTS_SQL),
 ]
 
 

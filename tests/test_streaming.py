@@ -59,6 +59,7 @@ def test_replayed_batch_gives_same_store(spark, sf_dir, landing):
     before = oracle.spark_rows(store.current())
     store.upsert(second, 1, merge)  # replay of the last batch
     assert not oracle.diff(oracle.spark_rows(store.current()), before)
+    assert store._commits().select("version").distinct().count() == 2
     want = current_instruments(changes)
     live_rows = store.current().where("instrument IS NOT NULL")
     assert not oracle.diff(oracle.spark_rows(live_rows.select(*want.columns)),
@@ -159,22 +160,16 @@ def test_window_join_across_micro_batches(spark, sf_dir, landing):
     assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(con, jobs.WINDOW_PAIRS_SQL))
 
 
-def test_topic_enrichment_resumes_without_loss_or_duplicates(spark, sf_dir, landing):
-    pieces = _split(sf_dir, landing, "topic_messages", 2)
+def test_topic_enrichment_does_not_depend_on_batches(spark, sf_dir, landing):
+    pieces = _split(sf_dir, landing, "topic_messages", 3)
+    want = oracle.duck_rows(oracle.duck(sf_dir), jobs.TOPIC_ENRICHMENT_SQL)
     out, ckpt = f"{landing}/../topic_out", f"{landing}/../topic_ckpt"
     _land(landing, "topic_messages", pieces, 0, 1)
     jobs.enrich_trade_events_topic(spark, landing, out, ckpt)
     jobs.enrich_trade_events_topic(spark, landing, out, ckpt)  # restart, nothing new
-    _land(landing, "topic_messages", pieces, 1, 2)
-    got = jobs.enrich_trade_events_topic(spark, landing, out, ckpt)
-    keys = [(r.partition, r.offset) for r in got.select("partition", "offset").collect()]
-    assert len(keys) == len(set(keys))
-    con = oracle.duck(sf_dir)
-    (n,) = con.execute("SELECT count(*) FROM (SELECT DISTINCT partition, \"offset\" "
-                       "FROM topic_messages WHERE topic = 'trade-events')").fetchone()
-    assert len(keys) == n
-    assert {r.route for r in got.select("route").distinct().collect()} <= {
-        "found", "parked", "rejected"}
+    _land(landing, "topic_messages", pieces, 1, 3)
+    got = jobs.enrich_trade_events_topic(spark, landing, out, ckpt, max_files_per_trigger=1)
+    assert not oracle.diff(oracle.spark_rows(got), want)
 
 
 def test_enrich_stream_restart_no_lost_or_doubled_output(spark, sf_dir, landing):
