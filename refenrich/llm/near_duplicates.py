@@ -18,7 +18,7 @@ from refenrich.llm.words import mixed, text_words, utf8, window_hashes
 # Shingles handled at once: large enough for numpy, small enough for the cache.
 _BLOCK = 65_536
 # Numbers that hold the packed signature of a candidate.
-PACKED = 12
+PACKED = 48
 
 
 def shingle_sets(texts: list, shingle_words: int) -> Iterator[np.ndarray]:
@@ -120,13 +120,22 @@ def _sets(shingle_words: int):
                 sets = list(shingle_sets(texts[at:at + 128], shingle_words))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, 128),
-                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                     pa.array(list(packed_signatures(sets)), pa.list_(pa.int64()))],
-                    names=["node", "shingles", "sketch"])
+                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    names=["node", "shingles"])
 
     return run
 
 
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 32):
+            nodes, lists = (column.slice(at, 32) for column in batch.columns)
+            ends = np.cumsum(lists.value_lengths().to_numpy())[:-1]
+            sets = np.split(lists.flatten().to_numpy().view(np.uint64), ends)
+            yield pa.RecordBatch.from_arrays(
+                [nodes, pa.array(list(packed_signatures(sets)), pa.list_(pa.int64()))], names=["node", "sketch"])
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) with the sizes of the intersection and union of their full sets."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -171,7 +180,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     members = scratch.keep(buckets.join(shared, "bucket"))
     sets = scratch.keep(texts.withColumnRenamed("doc_id", "node")
                         .join(members.select("node").distinct(), "node", "left_semi").select("node", "text")
-                        .mapInArrow(_sets(shingle_words), "node long, shingles array<long>, sketch array<long>"))
+                        .mapInArrow(_sets(shingle_words), "node long, shingles array<long>"))
 
     linked = 100 * F.col("common") >= percent * F.col("all")
     led = scratch.keep(_compared(members.groupBy("node").agg(F.min("lead").alias("a")).where("a < node")
@@ -185,8 +194,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                  .where("low < high").select("bucket"))
     distance = led.select(F.col("b").alias("node"), F.col("a").alias("leader"),
                           (1 - F.col("common") / F.col("all")).alias("far"))
-    split = scratch.keep(placed.join(undecided, "bucket").join(distance, "node", "left")
-                         .join(sets.select("node", "sketch"), "node")
+    open_texts = scratch.keep(placed.join(undecided, "bucket"))
+    packed = (sets.join(open_texts.select("node").distinct(), "node", "left_semi").select("node", "shingles")
+              .mapInArrow(_packed, "node long, sketch array<long>"))
+    split = scratch.keep(open_texts.join(distance, "node", "left").join(packed, "node")
                          .select("bucket", "node", "part", "sketch", F.coalesce("leader", "node").alias("leader"),
                                  F.coalesce("far", F.lit(0.0)).alias("far")))
     one, other = split.alias("one"), split.alias("other")
