@@ -129,11 +129,12 @@ def _sets(shingle_words: int):
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 32):
-            nodes, lists = (column.slice(at, 32) for column in batch.columns)
+            nodes, lists, buckets = (column.slice(at, 32) for column in batch.columns)
             ends = np.cumsum(lists.value_lengths().to_numpy())[:-1]
             sets = np.split(lists.flatten().to_numpy().view(np.uint64), ends)
             yield pa.RecordBatch.from_arrays(
-                [nodes, pa.array(list(packed_signatures(sets)), pa.list_(pa.int64()))], names=["node", "sketch"])
+                [nodes, pa.array(list(packed_signatures(sets)), pa.list_(pa.int64())), buckets],
+                names=["node", "sketch", "buckets"])
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -195,20 +196,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     distance = led.select(F.col("b").alias("node"), F.col("a").alias("leader"),
                           (1 - F.col("common") / F.col("all")).alias("far"))
     open_texts = scratch.keep(placed.join(undecided, "bucket"))
-    packed = (sets.join(open_texts.select("node").distinct(), "node", "left_semi").select("node", "shingles")
-              .mapInArrow(_packed, "node long, sketch array<long>"))
+    open_nodes = open_texts.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))  # one a band at most
+    packed = (sets.join(open_nodes, "node").select("node", "shingles", "buckets")
+              .mapInArrow(_packed, "node long, sketch array<long>, buckets array<long>"))
     split = scratch.keep(open_texts.join(distance, "node", "left").join(packed, "node")
-                         .select("bucket", "node", "part", "sketch", F.coalesce("leader", "node").alias("leader"),
+                         .select("bucket", "buckets", "node", "part", "sketch", F.coalesce("leader", "node").alias("leader"),
                                  F.coalesce("far", F.lit(0.0)).alias("far")))
     one, other = split.alias("one"), split.alias("other")
     # Jaccard distance is a metric: similar texts are about as far from a third.
     near = ((F.col("one.leader") != F.col("other.leader"))
             | (F.abs(F.col("one.far") - F.col("other.far")) <= 1.000001 - percent / 100))
+    # Texts that share several bands meet in the first of them only.
+    first = F.array_min(F.array_intersect("one.buckets", "other.buckets")) == F.col("one.bucket")
     pairs = one.join(other, (F.col("one.bucket") == F.col("other.bucket"))
                      & (F.col("one.node") < F.col("other.node")) & (F.col("one.part") != F.col("other.part")) & near
-                     & _may_be_alike(F.col("one.sketch"), F.col("other.sketch"), percent))
-    more = scratch.keep(_compared(pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
-                                  .distinct(), sets).where(linked))
+                     & _may_be_alike(F.col("one.sketch"), F.col("other.sketch"), percent) & first)
+    more = scratch.keep(_compared(pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")),
+                                  sets).where(linked))
     if not more.isEmpty():
         roots = connected_components(links.union(more.select("a", "b")), scratch)
 
