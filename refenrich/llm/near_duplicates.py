@@ -98,7 +98,8 @@ def _sketches(shingle_words: int, bands: int, rows: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sets, held = [], [], 0
-            found = shingle_sets(utf8(batch.column(1)), shingle_words)
+            found = (s for at in range(0, batch.num_rows, 512)
+                     for s in shingle_sets(utf8(batch.column(1).slice(at, 512)), shingle_words))
             for doc_id, shingles in zip(batch.column(0).to_pylist(), found):
                 ids.append(doc_id)
                 sets.append(shingles)
@@ -115,9 +116,8 @@ def _sketches(shingle_words: int, bands: int, rows: int):
 def _sets(shingle_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = utf8(batch.column(1))
-            for at in range(0, len(texts), 128):
-                sets = list(shingle_sets(texts[at:at + 128], shingle_words))
+            for at in range(0, batch.num_rows, 128):
+                sets = list(shingle_sets(utf8(batch.column(1).slice(at, 128)), shingle_words))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, 128),
                      pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from refenrich.llm.words import text_words, utf8
 
 END_OF_DOCUMENT = 1
-# Slots of a Python worker's table of words, and the ids it may hold in all.
+# Slots of a task's table of words, and the ids it may hold in all.
 REMEMBERED_WORDS = 1 << 20
 POOLED_IDS = 1 << 23
 # Tokens cut into windows at a time; bounds a task's memory.
@@ -103,16 +103,6 @@ class WordTokenizer:
         return [ids[upto[a]:upto[b]] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer for a file, loaded once."""
-    if path not in _tokenizers:
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
-
-
 def window_cuts(places: list, costs: list, window: int) -> list:
     """Best cuts of a token stream into windows of at most ``window`` tokens.
 
@@ -160,7 +150,7 @@ def _packed(path: str, window: int, penalties: tuple[int, int]):
     schema = pa.schema([(c.split()[0], pa.int64()) for c in PIECES.split(", ")])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(path)
+        encoder = WordTokenizer(path)  # freed with the task: Python workers live on
         sequence = TaskContext.get().partitionId() << 33
         held: list = []  # (doc_id, ids, tokens of the document already packed)
         size = 0
@@ -193,9 +183,9 @@ def _packed(path: str, window: int, penalties: tuple[int, int]):
                 [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * len(schema))], schema=schema)
 
         for batch in batches:
-            names, texts = batch.column(0).to_pylist(), utf8(batch.column(1))
-            for at in range(0, len(texts), 512):
-                for doc_id, ids in zip(names[at:at + 512], encoder.encode(texts[at:at + 512])):
+            for at in range(0, batch.num_rows, 512):
+                names, texts = (column.slice(at, 512) for column in batch.columns)
+                for doc_id, ids in zip(names.to_pylist(), encoder.encode(utf8(texts))):
                     held.append((doc_id, np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4"), 0))
                     size += len(held[-1][1])
                 if size >= BLOCK_TOKENS:

@@ -51,8 +51,8 @@ def _repeated_words(hashes: np.ndarray) -> int:
 def text_counts(texts: pa.Array) -> pa.Array:
     """Counts of whole texts; all zero for null."""
     rows = []
-    encoded = utf8(texts)
-    for text, words in zip(encoded, text_words(encoded, fold=False)):
+    encoded = (utf8(texts.slice(at, 512)) for at in range(0, len(texts), 512))
+    for text, words in (pair for part in encoded for pair in zip(part, text_words(part, fold=False))):
         lines = [line for line in text.split(b"\n") if line.strip()]
         rows.append((len(words.hashes), len(text.translate(None, _SPACES + _CONTINUED)),
                      len(text) - len(text.translate(None, _SYMBOLS)), len(lines) - len(set(lines)),

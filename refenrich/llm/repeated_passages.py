@@ -55,9 +55,8 @@ def text_units(texts: list) -> Iterator[Units]:
 
 def _units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = utf8(batch.column(2))
-        for at in range(0, len(texts), 512):
-            found = list(text_units(texts[at:at + 512]))
+        for at in range(0, batch.num_rows, 512):
+            found = list(text_units(utf8(batch.column(2).slice(at, 512))))
             counts = [len(u.digests) for u in found]
             if not sum(counts):
                 continue
