@@ -209,9 +209,9 @@ def reprocess_parked_trades(spark: SparkSession, data_dir: str,
     """Retry trades parked against the snapshot before ``cutoff`` with the
     current table, releasing those that now match.
 
-    The parked table is written first (as the earlier run left it); the retry
-    reads it, writes released trades to the enriched output and the rest to a
-    new version of the parked table, so no path is overwritten while read.
+    The parked table is written first (as the earlier run left it).  The retry
+    reads it and writes its outcome, from which the parked table is then
+    replaced by the trades still unmatched, so no path is overwritten while read.
     """
     from refenrich.functions.times import utc_timestamp
     out = output_dir(spark, "reprocess_parked_trades", out_dir)
@@ -220,18 +220,20 @@ def reprocess_parked_trades(spark: SparkSession, data_dir: str,
     earlier = current_instruments(changes.where(F.col("changed_at") < utc_timestamp(cutoff)),
                                   ("instrument",))
     parked = lookup_flag(trades, earlier, "isin").where(~F.col("found")).select(*TRADE_COLUMNS)
-    parked.write.mode("overwrite").parquet(f"{out}/parked/v=1")
-    parked = spark.read.schema(TRADES).parquet(f"{out}/parked/v=1")
+    parked.write.mode("overwrite").parquet(f"{out}/parked")
+    parked = spark.read.schema(TRADES).parquet(f"{out}/parked")
 
     retried = lookup_flag(parked, current_instruments(changes, ("instrument",)), "isin")
     routed = retried.select(
         *TRADE_COLUMNS, F.col("found").alias("released"),
         F.col("instrument.name").alias("instrument_name"),
         F.col("instrument.value").alias("instrument_value"),
-        F.when(F.col("found"), F.lit("enriched")).otherwise(F.lit("parked_v2")).alias("route"))
+        F.when(F.col("found"), F.lit("enriched")).otherwise(F.lit("parked")).alias("route"))
     write_routes(routed, f"{out}/retry")
     back = read_routes(spark, f"{out}/retry", routed.schema)
     check_accounted(parked.count(), count_by(back, "route"), "reprocess_parked_trades")
+    (back.where(F.col("route") == "parked").select(*TRADE_COLUMNS)
+     .write.mode("overwrite").parquet(f"{out}/parked"))
     return back.select("txn_id", "isin", "released", "instrument_name", "instrument_value")
 
 

@@ -11,9 +11,10 @@ from refenrich.functions.times import trade_time_millis
 from refenrich.operators.lookup import lookup_prefix
 from refenrich.operators.positions import group_positions
 from refenrich.operators.routing import read_routes, write_routes
+from refenrich.operators.tables import latest_per_key
 from refenrich.plans.common import check_accounted, count_by, output_dir
 from refenrich.sources.schemas import TRADES
-from refenrich.sources.tables import read_trades
+from refenrich.sources.tables import read_table, read_trades
 
 TRADE_COLUMNS = [f.name for f in TRADES.fields]
 # Partitions of the prefix partitioner (one per topic partition).
@@ -206,13 +207,13 @@ def prefix_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each trade record's value with the store entry kept under the
     first five characters of its key (the ISIN), null on a miss.
 
-    The store holds, per five-character ISIN prefix, the trading book of the
-    prefix's most recently received trade.
+    The store is the issuer table: per five-character ISIN prefix the issuer of
+    its newest update, absent when that update deleted it.
     """
     trades = read_trades(spark, data_dir)
-    store = (trades.withColumn("key", key_prefix("isin")).where(F.col("key").isNotNull())
-             .groupBy("key").agg(F.max_by("name", F.struct("received_at", "txn_id"))
-                                 .alias("value")))
+    updates = read_table(spark, data_dir, "issuer_updates")
+    store = (latest_per_key(updates, "prefix", "update_id").where(F.col("issuer").isNotNull())
+             .select(F.col("prefix").alias("key"), F.col("issuer").alias("value")))
     records = trades.select("txn_id", F.col("isin").alias("record_key"))
     looked = lookup_prefix(records, store, "record_key", PREFIX_LENGTH, out="value")
     return looked.select("txn_id", F.col("record_key").alias("key"), "value")
@@ -229,6 +230,13 @@ JAVA_PREFIX_BUCKET_SQL = """
           + unicode(substr({x},5,1)) + 2147483648) % 4294967296) - 2147483648) % {n} AS INTEGER)
     END"""
 
+PREFIX_ISSUERS_SQL = """
+WITH newest AS (SELECT prefix, arg_max(struct_pack(issuer := issuer), update_id).issuer AS issuer
+                FROM issuer_updates WHERE prefix IS NOT NULL GROUP BY prefix)
+SELECT txn_id, isin AS key, issuer AS value
+FROM trades LEFT JOIN newest ON length(isin) >= 5 AND substr(isin, 1, 5) = prefix
+"""
+
 TRADE_TIMES_SQL = r"""
 SELECT txn_id, trade_time,
        CASE WHEN regexp_full_match(trade_time,

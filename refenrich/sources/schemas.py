@@ -62,11 +62,19 @@ LOOKUP_PROBES = StructType([
     StructField("requested_at", TimestampType()),
 ])
 
+# Changelog of the issuer store, keyed by ISIN prefix; a null issuer deletes the key.
+ISSUER_UPDATES = StructType([
+    StructField("update_id", LongType()),
+    StructField("prefix", StringType()),
+    StructField("issuer", StringType()),
+])
+
 TABLES = {
     "instrument_changes": INSTRUMENT_CHANGES,
     "trades": TRADES,
     "topic_messages": TOPIC_MESSAGES,
     "lookup_probes": LOOKUP_PROBES,
+    "issuer_updates": ISSUER_UPDATES,
 }
 
 # JSON value of an instrument-updates topic record.

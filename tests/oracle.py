@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-PROJECT_TABLES = ["trades", "instrument_changes", "topic_messages", "lookup_probes"]
+PROJECT_TABLES = ["trades", "instrument_changes", "topic_messages", "lookup_probes",
+                  "issuer_updates"]
 
 
 def data_root() -> str:

@@ -28,6 +28,7 @@ CASES = [
     (changelog.versioned_key_staging, changelog.VERSIONED_KEYS_SQL),
     (trades.normalize_trade_times, trades.TRADE_TIMES_SQL),
     (trades.rekey_composite, trades.COMPOSITE_KEYS_SQL),
+    (trades.prefix_value_lookup, trades.PREFIX_ISSUERS_SQL),
     (trades.partition_trades_by_prefix, trades.PREFIX_PARTITIONS_SQL),
     (trades.prefix_bucket_skew, trades.BUCKET_SKEW_SQL),
     (trades.park_failed_trades, trades.PARKED_FAILED_SQL),
@@ -93,3 +94,12 @@ def test_parked_output_holds_unchanged_trades(spark, sf_dir, scratch):
         SELECT t.* FROM trades t WHERE t.isin IS NULL OR t.isin NOT IN (SELECT isin FROM cit)""")
     assert parked.columns == enrichment.TRADE_COLUMNS
     assert not oracle.diff(oracle.spark_rows(parked), want)
+
+
+def test_retry_leaves_only_unmatched_trades_parked(spark, sf_dir, scratch):
+    retried = enrichment.reprocess_parked_trades(spark, sf_dir, out_dir=f"{scratch}/retry")
+    parked = spark.read.parquet(f"{scratch}/retry/parked")
+    assert parked.columns == enrichment.TRADE_COLUMNS
+    left = retried.where("NOT released").select("txn_id", "isin")
+    assert 0 < left.count() < retried.count()
+    assert not oracle.diff(oracle.spark_rows(parked.select("txn_id", "isin")), oracle.spark_rows(left))
