@@ -67,6 +67,7 @@ JOBS = {
     "prefix_key_append": topics.prefix_key_append,
     "print_records": topics.print_records,
     "skip_unwritable": topics.skip_unwritable,
+    "decode_avro_trade_events": topics.decode_avro_trade_events,
     "stream_enrich_drop_misses": jobs.stream_enrich_drop_misses,
     "found_not_found_routing": jobs.found_not_found_routing,
     "hydrate_instrument_store": jobs.hydrate_instrument_store,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from refenrich.functions.keys import PREFIX_LENGTH, key_prefix
 from refenrich.operators.routing import read_routes, write_routes
 from refenrich.plans.common import check_accounted, count_by, output_dir
+from refenrich.sources.registry import decode_registered
 from refenrich.sources.schemas import INSTRUMENT_UPDATE_VALUE, TRADE_EVENT_VALUE
-from refenrich.sources.tables import read_topic_messages
+from refenrich.sources.tables import read_table, read_topic_messages
 from refenrich.sources.topics import decode_topic, drop_redeliveries, utf8_text
 
 INSTRUMENT_TOPIC = "instrument-updates"
@@ -88,6 +89,15 @@ def print_records(spark: SparkSession, data_dir: str, sink_dir: str | None = Non
     return lines
 
 
+def decode_avro_trade_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode Avro trade events, each by the registered schema it was written
+    with; one row per log position, with a status for those not decoded."""
+    records = drop_redeliveries(read_table(spark, data_dir, "avro_messages"))
+    decoded = decode_registered(records, read_table(spark, data_dir, "avro_schemas"), TRADE_EVENT_VALUE)
+    return decoded.select("topic", "partition", "offset", utf8_text("key").alias("key"),
+                          "schema_id", "subject", "version", "status", "record.*")
+
+
 def writability(records: DataFrame) -> DataFrame:
     """Flag records a topic would refuse: a null key on a keyed topic, or key
     plus value over the size limit (the null key reason wins)."""

@@ -69,12 +69,22 @@ ISSUER_UPDATES = StructType([
     StructField("issuer", StringType()),
 ])
 
+# Registered Avro writer schemas.
+AVRO_SCHEMAS = StructType([
+    StructField("schema_id", LongType()),
+    StructField("subject", StringType()),
+    StructField("version", IntegerType()),
+    StructField("schema", StringType()),
+])
+
 TABLES = {
     "instrument_changes": INSTRUMENT_CHANGES,
     "trades": TRADES,
     "topic_messages": TOPIC_MESSAGES,
     "lookup_probes": LOOKUP_PROBES,
     "issuer_updates": ISSUER_UPDATES,
+    "avro_messages": TOPIC_MESSAGES,
+    "avro_schemas": AVRO_SCHEMAS,
 }
 
 # JSON value of an instrument-updates topic record.
