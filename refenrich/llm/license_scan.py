@@ -1,4 +1,4 @@
-"""Licence notices found through a positional index of their rarest words."""
+"""Licence notices found through a positional index of rare words."""
 
 from __future__ import annotations
 
@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from refenrich.llm.words import PUNCTUATION, text_words, utf8
 
-# Rare words that must agree on where a notice begins.
-LEAST_VOTES = 3
-# Words that a notice and a text may have at most, to number places by notice.
-_LONGEST, _PLACES = 1 << 20, 1 << 40
+# Places that are compared with a notice at a time.
+_BLOCK = 4096
 # Labels of short phrases, found wherever their words stand in a row.
 PHRASES = {
     "under the mit license": "mit",
@@ -70,51 +68,41 @@ def places(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
 
 
 class RareWordIndex:
-    """Templates by their words, with the places the words have there.
+    """Templates by the rarest word of their key phrase, with its place there.
 
     ``idf`` holds the inverse document frequency of the templates' words.
     """
 
-    def __init__(self, templates: list[Template], idf: dict[int, float], anchors: int):
-        self.anchors = anchors
-        self.templates = [(t.label, hashed(t.notice), hashed(t.key_phrase)) for t in templates]
-        places: dict[int, list[tuple[int, int]]] = {}
-        for k, (_, notice, _) in enumerate(self.templates):
-            for place, word in enumerate(notice.tolist()):
-                places.setdefault(word, []).append((k, place))
-        # Per word: the notices that hold it, and its places there.
-        self.postings = {word: np.array(found).T for word, found in places.items()}
+    def __init__(self, templates: list[Template], idf: dict[int, float]):
+        self.templates = []
+        self.postings: dict[int, list[tuple[int, int]]] = {}
+        for k, (label, *texts) in enumerate(templates):
+            notice, phrase = map(hashed, texts)
+            self.templates.append((label, notice, phrase, np.array([idf.get(w, 0.0) for w in notice.tolist()])))
+            rarest = int(np.argmax([idf.get(w, 0.0) for w in phrase.tolist()]))
+            self.postings.setdefault(int(phrase[rarest]), []).append((k, rarest))
         self.words = np.sort(np.array(list(self.postings), np.uint64))
-        self.idf = np.array([idf.get(w, 0.0) for w in self.words.tolist()])
-        self.weights = [sum(self.idf[np.searchsorted(self.words, n)]) for _, n, _ in self.templates]
 
     def scan(self, words: np.ndarray) -> dict[str, float]:
         """Labels of the notices in a text, each with the share of the notice's
         weight (summed IDF) that stands in place."""
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         here = np.flatnonzero(self.words[at] == words)
-        if not len(here):
-            return {}
-        # Postings of the text's rarest licence words, wherever these stand,
-        # agree on where a notice would begin.
-        present = np.unique(at[here])
-        rarest = present[np.argsort(-self.idf[present], kind="stable")[:self.anchors]]
-        votes = []
-        for word in rarest:
-            notices, offsets = self.postings[int(self.words[word])]
-            begin = here[at[here] == word][:, None] - offsets + _LONGEST
-            votes.append((notices * _PLACES + begin).ravel())
-        begins, counts = np.unique(np.concatenate(votes), return_counts=True)
         found: dict[str, float] = {}
-        for code in begins[counts >= LEAST_VOTES].tolist():
-            k, begin = code // _PLACES, code % _PLACES - _LONGEST
-            label, notice, phrase = self.templates[k]
-            shift = max(0, -begin)
-            span = words[max(0, begin):max(0, begin + len(notice))]
-            if len(span) and len(places(span, phrase)):
-                same = span == notice[shift:shift + len(span)]
-                idf = self.idf[np.searchsorted(self.words, span[same])]
-                found[label] = max(found.get(label, 0.0), float(idf.sum() / self.weights[k]))
+        for word in np.unique(at[here]).tolist():
+            for k, offset in self.postings[int(self.words[word])]:
+                label, notice, phrase, weights = self.templates[k]
+                starts = here[at[here] == word] - offset
+                starts = starts[(starts >= 0) & (starts + len(phrase) <= len(words))]
+                for j, part in enumerate(phrase):
+                    starts = starts[words[starts + j] == part]
+                # A notice may begin wherever it then reaches over its key phrase.
+                begins = np.unique(starts[:, None] - np.arange(len(notice) - len(phrase) + 1))
+                for first in range(0, len(begins), _BLOCK):
+                    place = begins[first:first + _BLOCK, None] + np.arange(len(notice))
+                    inside = (place >= 0) & (place < len(words))
+                    same = inside & (words[np.where(inside, place, 0)] == notice)
+                    found[label] = max(found.get(label, 0.0), float((same @ weights).max() / weights.sum()))
         return found
 
 
@@ -143,25 +131,25 @@ RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word lo
           "base_labels string, labels string, score double")
 
 
-def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, anchors: int = 8,
+def scan_licenses(docs: DataFrame, templates: list[Template] | None = None,
                   least_share: float = 0.5) -> DataFrame:
     """Licence labels of whole documents (columns doc_id, text).
 
     ``PHRASES`` give base labels: n_base counts their places, first_word and
     last_word are the first and last word where one starts.  Further labels
-    come from ``templates``: the document's ``anchors`` rarest licence words,
-    by inverse document frequency over all documents, are looked up in an
-    index of the templates, and places that agree on a notice's start are
-    compared with it word by word.  A notice counts if its key phrase stands
-    there and ``least_share`` of its weight does; score is the best share, 1
-    for a base label.
+    come from ``templates``: an index of the rarest word of each key phrase,
+    by inverse document frequency over all documents, leads to the key phrases
+    in a document, and every place where the notice would hold one is compared
+    with it word by word.  A notice counts if ``least_share`` of its weight
+    stands there, whatever other notices the document has; score is the best
+    share, 1 for a base label.
 
     Words are letters, digits and all non-ASCII characters, A-Z in lower case.
     Null texts have no words; each row gets its own result, whatever its
     doc_id.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    index = RareWordIndex(templates or TEMPLATES, licence_word_idf(texts, templates or TEMPLATES), anchors)
+    index = RareWordIndex(templates or TEMPLATES, licence_word_idf(texts, templates or TEMPLATES))
     phrases = [(hashed(phrase), label) for phrase, label in PHRASES.items()]
     columns = [c.split() for c in RESULT.split(", ")]
 

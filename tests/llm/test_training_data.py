@@ -144,6 +144,13 @@ def test_licenses(spark):
     assert got[4].base_labels == "apache-2,cc-by-nc" and got[900].n_words == 0
 
 
+def test_licenses_of_files_with_two_notices(spark):
+    kinds = license_scan.TEMPLATES
+    rows = [(10 * a + b, f"{kinds[a].notice}. {kinds[b].notice}") for a in range(10) for b in range(10)]
+    for r in license_scan.scan_licenses(table(spark, rows)).collect():
+        assert {kinds[r.doc_id // 10].label, kinds[r.doc_id % 10].label} <= set(r.labels.split(","))
+
+
 def test_quality_rules(spark):
     rows = [(k, prose(k, 80) if k % 4 else " ".join(w + "###" for w in prose(k, 80).split())) for k in range(400)]
     labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(0, 300)], "doc_id long, quality int")
