@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from refenrich.llm.scratch import Scratch
 
 # Queries that one task scores against a posting list at a time.
 BLOCK_QUERIES = 1024
+# Rows, copies included, that assignment to lists returns at a time.
+_PART_ROWS = 16_384
 
 
 def balanced_centroids(sample: np.ndarray, lists: int, rounds: int = 8, seed: int = 5) -> np.ndarray:
@@ -85,24 +88,86 @@ class CentroidGraph:
         found = sorted((max(0.0, -distance), place) for distance, place in best)
         return np.array([p for _, p in found]), np.array([d for d, _ in found])
 
+    def close(self, vector: np.ndarray, count: int, ratio: float | None = None) -> np.ndarray:
+        """The ``count`` nearest, with ``ratio`` only those up to so many times as far."""
+        places, far = self.nearest(vector, count)
+        return places if ratio is None else places[far <= ratio ** 2 * far[0] + 1e-12]
 
-def _assign(graph: CentroidGraph, count: int, ratio: float):
-    """List numbers for each vector: those not much further than the nearest."""
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of vectors of one length, at least one, as a matrix."""
+    chunks = vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors]
+    return np.concatenate([c.flatten().to_numpy() for c in chunks]).reshape(len(vectors), -1)
+
+
+def _assign(graph: CentroidGraph, count: int, ratio: float | None = None):
+    """List numbers for each vector: the nearest ``count``, with ``ratio`` only
+    those not much further than the nearest."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, lists = [], []
-            for k, vector in enumerate(batch.column(1).to_pylist()):
-                places, far = graph.nearest(np.array(vector, np.float32), count)
-                chosen = places[far <= ratio ** 2 * far[0] + 1e-12]
-                rows += [k] * len(chosen)
-                lists += chosen.tolist()
-            part = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lists, pa.int32())],
-                                             names=["key", "vector", "list"])
+            rows, lists, made = [], [], 0
+            for k, vector in enumerate(_matrix(batch.column(1)) if len(batch) else []):
+                chosen = graph.close(vector, count, ratio)
+                rows.append(np.full(len(chosen), k))
+                lists.append(chosen)
+                made += len(chosen)
+                if made >= _PART_ROWS or k + 1 == len(batch):
+                    part = batch.take(pa.array(np.concatenate(rows)))
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(np.concatenate(lists).astype(np.int32))],
+                        names=["key", "vector", "list"])
+                    rows, lists, made = [], [], 0
 
     return run
 
 
+def _compare_all(keys: np.ndarray, asked: np.ndarray, keep: int):
+    """The best other vectors of a task for each of a few queries."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = np.full((len(asked), keep), -np.inf, np.float32)
+        best = np.zeros((len(asked), keep, asked.shape[1]), np.float32)
+        for batch in batches:
+            if not len(batch):
+                continue
+            stored = _matrix(batch.column(1))
+            new = asked @ stored.T
+            new[keys[:, None] == batch.column(0).to_numpy()] = -np.inf
+            top = np.argpartition(-new, min(keep, len(stored)) - 1, axis=1)[:, :keep]
+            scores = np.hstack([scores, np.take_along_axis(new, top, axis=1)])
+            best = np.concatenate([best, stored[top]], axis=1)
+            top = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
+            scores = np.take_along_axis(scores, top, axis=1)
+            best = np.take_along_axis(best, top[:, :, None], axis=1)
+        query, place = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(query.astype(np.int32)), pa.array(scores[query, place]),
+             pa.array(list(best[query, place]), pa.list_(pa.float32()))], names=["query", "score", "vector"])
+
+    return run
+
+
+def _probes_needed(graph: CentroidGraph, distinct: DataFrame, trial: pa.Table, k: int, copies: int,
+                   copy_ratio: float, least_recall: float) -> int:
+    """How many lists the queries of ``trial`` must read to find ``least_recall``
+    of the ``k`` neighbours that a comparison with all vectors finds."""
+    asked = _matrix(trial["vector"])
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"))
+    true = (distinct.mapInArrow(_compare_all(trial["key"].to_numpy(), asked, k),
+                                "query int, score float, vector array<float>")
+            .withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= k)
+            .select("query", "vector").orderBy("query").toArrow())
+    if not len(true):
+        return 1
+    needed, last = [], -1
+    rank = np.empty(len(graph.centroids), np.int64)
+    for query, vector in zip(true["query"].to_pylist(), _matrix(true["vector"])):
+        if query != last:
+            rank[np.argsort(graph.norms - 2 * graph.centroids @ asked[query])] = np.arange(1, len(rank) + 1)
+            last = query
+        needed.append(rank[graph.close(vector, copies, copy_ratio)].min())
+    return int(np.sort(needed)[math.ceil(least_recall * len(needed)) - 1])
+
+
 def _score(keep: int):
     """The best of a posting list for each of a block of queries."""
     empty = pa.schema([("query", pa.int64()), ("key", pa.int64()), ("score", pa.float64())]).empty_table()
@@ -110,9 +175,9 @@ def _score(keep: int):
     def run(queries: pa.Table, postings: pa.Table) -> pa.Table:
         if not len(queries) or not len(postings):
             return empty
-        asked = np.array(queries["vector"].to_pylist(), np.float64)
+        asked = _matrix(queries["vector"]).astype(np.float64)
         keys = postings["key"].to_numpy()
-        stored = np.array(postings["vector"].to_pylist(), np.float64)
+        stored = _matrix(postings["vector"]).astype(np.float64)
         out = []
         for at in range(0, len(asked), 256):
             scores = asked[at:at + 256] @ stored.T
@@ -127,7 +192,8 @@ def _score(keep: int):
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, list_rows: int = 400,
                     most_lists: int = 65_536, sample_rows: int = 50_000, copies: int = 4,
-                    copy_ratio: float = 1.1, probes: int = 48, probe_ratio: float = 2.0) -> DataFrame:
+                    copy_ratio: float = 1.1, least_probes: int = 48, least_recall: float = 0.95,
+                    trial_queries: int = 256) -> DataFrame:
     """For each row that ``is_query`` picks, the ``k`` other rows with the largest
     inner product, from an approximate search.
 
@@ -136,9 +202,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, list_rows
     not more than ``copy_ratio`` times as far.  Centroids come from a sample of
     at most ``sample_rows`` rows, one for ``list_rows`` rows and ``most_lists``
     at most; every executor searches them through a graph.  A query reads the
-    lists of up to ``probes`` centroids not more than ``probe_ratio`` times as
-    far as its nearest.  Distances fit inner products of vectors of similar
-    length.
+    lists of its nearest centroids: ``least_probes``, or as many more as
+    ``trial_queries`` of the queries need to find ``least_recall`` of the
+    neighbours that comparing them with all vectors gives.  Distances fit inner
+    products of vectors of similar length.
 
     Equal vectors are indexed and searched once and stand in for their ``k`` + 1
     smallest ids, so a vector that very many rows share fills no list.  Returns
@@ -169,10 +236,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, list_rows
     sample = distinct.orderBy(F.xxhash64("key")).limit(sample_rows).select("vector").toArrow()
     lists = max(1, min(most_lists, total // list_rows))
     graph = CentroidGraph(balanced_centroids(np.array(sample["vector"].to_pylist(), np.float32), lists))
+    probes = min(least_probes, lists)
+    if probes < lists:
+        trial = (distinct.join(asking.select(F.col("query").alias("key")).distinct(), "key", "left_semi")
+                 .orderBy(F.xxhash64("key", F.lit(1))).limit(trial_queries).toArrow())
+        if len(trial):
+            probes = max(probes, _probes_needed(graph, distinct, trial, k, copies, copy_ratio, least_recall))
     schema = "key long, vector array<float>, list int"
     postings = distinct.mapInArrow(_assign(graph, copies, copy_ratio), schema)
     queries = scratch.keep(distinct.join(asking.select(F.col("query").alias("key")).distinct(), "key", "left_semi")
-                           .mapInArrow(_assign(graph, probes, probe_ratio), schema))
+                           .mapInArrow(_assign(graph, probes), schema))
     # A list that many queries read is copied, one copy for each block of them.
     blocks = queries.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks"))
     asked = queries.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))

@@ -113,6 +113,24 @@ def test_vector_search_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * total and not set(got) - set(range(3100))
 
 
+def vector_recall(spark, vectors, **options):
+    """Share of the 5 true neighbours of every twentieth vector that a search finds."""
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors.astype("float32"))]
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0,
+        k=5, **options).collect()}
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(len(scores)), np.arange(0, len(vectors), 20)] = -np.inf
+    true = {(20 * q, k) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :5].tolist()) for k in row}
+    return len(found & true) / len(true)
+
+
+def test_vector_search_recall_with_many_lists(spark):
+    vectors = np.random.default_rng(2).normal(size=(6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    assert vector_recall(spark, vectors, list_rows=15) >= 0.9  # 400 lists
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults.
     rows = [(k, prose(k, 60) + (" you grumblefoot" if k % 3 == 0 else "")) for k in range(900)]
