@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,7 @@ class CentroidGraph:
 
     def __init__(self, centroids: np.ndarray, degree: int = 24):
         self.centroids = centroids
-        self.norms = (centroids ** 2).sum(axis=1)
+        self.norms = (centroids.astype(np.float64) ** 2).sum(axis=1)
         degree = min(degree, len(centroids))
         near = np.empty((len(centroids), degree), np.int64)
         for at in range(0, len(centroids), 1024):
@@ -100,13 +100,32 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy() for c in chunks]).reshape(len(vectors), -1)
 
 
-def _assign(graph: CentroidGraph, count: int, ratio: float | None = None):
+class Lifted:
+    """Vectors with one more component, so that distance ranks as inner product.
+
+    It gives all stored vectors the length ``longest``.  Queries have 0 there and
+    are stretched to that length, which changes no ranking.
+    """
+
+    def __init__(self, longest: float):
+        self.longest = longest
+
+    def stored(self, vectors: np.ndarray) -> np.ndarray:
+        rest = self.longest ** 2 - (vectors.astype(np.float64) ** 2).sum(axis=1)
+        return np.column_stack([vectors, np.sqrt(np.maximum(rest, 0.0))])
+
+    def asking(self, vectors: np.ndarray) -> np.ndarray:
+        lengths = np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+        return np.column_stack([vectors * (self.longest / lengths), np.zeros(len(vectors))])
+
+
+def _assign(graph: CentroidGraph, lift: Callable[[np.ndarray], np.ndarray], count: int, ratio: float | None = None):
     """List numbers for each vector: the nearest ``count``, with ``ratio`` only
     those not much further than the nearest."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, lists, made = [], [], 0
-            for k, vector in enumerate(_matrix(batch.column(1)) if len(batch) else []):
+            for k, vector in enumerate(lift(_matrix(batch.column(1))) if len(batch) else []):
                 chosen = graph.close(vector, count, ratio)
                 rows.append(np.full(len(chosen), k))
                 lists.append(chosen)
@@ -146,8 +165,8 @@ def _compare_all(keys: np.ndarray, asked: np.ndarray, keep: int):
     return run
 
 
-def _probes_needed(graph: CentroidGraph, distinct: DataFrame, trial: pa.Table, k: int, copies: int,
-                   copy_ratio: float, least_recall: float) -> int:
+def _probes_needed(graph: CentroidGraph, lifted: Lifted, distinct: DataFrame, trial: pa.Table, k: int,
+                   copies: int, copy_ratio: float, least_recall: float) -> int:
     """How many lists the queries of ``trial`` must read to find ``least_recall``
     of the ``k`` neighbours that a comparison with all vectors finds."""
     asked = _matrix(trial["vector"])
@@ -158,11 +177,11 @@ def _probes_needed(graph: CentroidGraph, distinct: DataFrame, trial: pa.Table, k
             .select("query", "vector").orderBy("query").toArrow())
     if not len(true):
         return 1
-    needed, last = [], -1
+    needed, last, places = [], -1, lifted.asking(asked)
     rank = np.empty(len(graph.centroids), np.int64)
-    for query, vector in zip(true["query"].to_pylist(), _matrix(true["vector"])):
+    for query, vector in zip(true["query"].to_pylist(), lifted.stored(_matrix(true["vector"]))):
         if query != last:
-            rank[np.argsort(graph.norms - 2 * graph.centroids @ asked[query])] = np.arange(1, len(rank) + 1)
+            rank[np.argsort(graph.norms - 2 * graph.centroids @ places[query])] = np.arange(1, len(rank) + 1)
             last = query
         needed.append(rank[graph.close(vector, copies, copy_ratio)].min())
     return int(np.sort(needed)[math.ceil(least_recall * len(needed)) - 1])
@@ -204,8 +223,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, list_rows
     at most; every executor searches them through a graph.  A query reads the
     lists of its nearest centroids: ``least_probes``, or as many more as
     ``trial_queries`` of the queries need to find ``least_recall`` of the
-    neighbours that comparing them with all vectors gives.  Distances fit inner
-    products of vectors of similar length.
+    neighbours that comparing them with all vectors gives.  Distances are those
+    of ``Lifted`` vectors, so long vectors are found however far they lie.
 
     Equal vectors are indexed and searched once and stand in for their ``k`` + 1
     smallest ids, so a vector that very many rows share fills no list.  Returns
@@ -232,20 +251,23 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, list_rows
     asking = scratch.keep(rows.where("asks").select("vec_id", "vector").join(
         distinct, "vector").select(F.col("vec_id").alias("query_id"), F.col("key").alias("query")))
 
-    total = distinct.count()
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    total, longest = distinct.agg(F.count("*"), F.sqrt(F.max(squares))).first()
+    lifted = Lifted(longest)
     sample = distinct.orderBy(F.xxhash64("key")).limit(sample_rows).select("vector").toArrow()
     lists = max(1, min(most_lists, total // list_rows))
-    graph = CentroidGraph(balanced_centroids(np.array(sample["vector"].to_pylist(), np.float32), lists))
+    graph = CentroidGraph(balanced_centroids(lifted.stored(_matrix(sample["vector"])), lists))
     probes = min(least_probes, lists)
     if probes < lists:
         trial = (distinct.join(asking.select(F.col("query").alias("key")).distinct(), "key", "left_semi")
                  .orderBy(F.xxhash64("key", F.lit(1))).limit(trial_queries).toArrow())
         if len(trial):
-            probes = max(probes, _probes_needed(graph, distinct, trial, k, copies, copy_ratio, least_recall))
+            probes = max(probes, _probes_needed(graph, lifted, distinct, trial, k, copies, copy_ratio,
+                                                least_recall))
     schema = "key long, vector array<float>, list int"
-    postings = distinct.mapInArrow(_assign(graph, copies, copy_ratio), schema)
+    postings = distinct.mapInArrow(_assign(graph, lifted.stored, copies, copy_ratio), schema)
     queries = scratch.keep(distinct.join(asking.select(F.col("query").alias("key")).distinct(), "key", "left_semi")
-                           .mapInArrow(_assign(graph, probes), schema))
+                           .mapInArrow(_assign(graph, lifted.asking, probes), schema))
     # A list that many queries read is copied, one copy for each block of them.
     blocks = queries.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks"))
     asked = queries.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))

@@ -131,6 +131,13 @@ def test_vector_search_recall_with_many_lists(spark):
     assert vector_recall(spark, vectors, list_rows=15) >= 0.9  # 400 lists
 
 
+def test_vector_search_finds_long_vectors(spark):
+    random_rows = np.random.default_rng(4)
+    vectors = random_rows.normal(size=(3000, 16)) * np.exp(0.6 * random_rows.normal(size=(3000, 1)))
+    # Without trial queries the number of lists stays, here 30 of 100.
+    assert vector_recall(spark, vectors, list_rows=30, least_probes=30, trial_queries=0) >= 0.9
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults.
     rows = [(k, prose(k, 60) + (" you grumblefoot" if k % 3 == 0 else "")) for k in range(900)]
