@@ -15,6 +15,7 @@ from refenrich.llm.words import mixed, text_words, utf8
 # Words on either side that a word's hash must undercut to begin a unit.
 REACH = 3
 _INDEX_BITS = 24
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Units(NamedTuple):
@@ -53,31 +54,62 @@ def text_units(texts: list) -> Iterator[Units]:
         yield Units(mixed(sums), words.starts[first], sizes)
 
 
-def _units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 512):
-            found = list(text_units(utf8(batch.column(2).slice(at, 512))))
-            counts = [len(u.digests) for u in found]
-            if not sum(counts):
-                continue
-            row = np.repeat(np.arange(at, at + len(found)), counts)
-            key = batch.column(1).to_numpy()[row] << _INDEX_BITS
-            index = np.concatenate([np.arange(n) for n in counts])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([u.digests for u in found]).view(np.int64)),
-                 batch.column(0).take(pa.array(row)), pa.array(key | index)],
-                names=["digest", "doc_id", "place"])
+class Passages(NamedTuple):
+    """Units that stand together: digests, first and last units."""
+
+    digests: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def unit_passages(units: Units, least_words: int) -> Passages:
+    """From each unit on, and up to each unit, the fewest units that have
+    ``least_words`` words.  They cover any longer run of units to its ends."""
+    count, ends = len(units.words), np.cumsum(units.words)
+    begins, unit = ends - units.words, np.arange(count)
+    last = np.searchsorted(ends, begins + least_words)
+    first = np.searchsorted(begins, ends - least_words, side="right") - 1
+    codes = np.unique(np.concatenate([(unit * count + last)[last < count], (first * count + unit)[first >= 0]]))
+    first, last = codes // max(count, 1), codes % max(count, 1)
+    digests = units.digests[first]
+    for k in range(1, int((last - first).max(initial=0)) + 1):
+        more = np.flatnonzero(first + k <= last)
+        digests[more] = mixed(digests[more] * _FACTOR + units.digests[first[more] + k])
+    return Passages(digests, first, last)
+
+
+def _passages(least_words: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                found = [unit_passages(units, least_words).digests
+                         for units in text_units(utf8(batch.column(2).slice(at, 512)))]
+                counts = [len(digests) for digests in found]
+                if not sum(counts):
+                    continue
+                row = np.repeat(np.arange(at, at + len(found)), counts)
+                key = batch.column(1).to_numpy()[row] << _INDEX_BITS
+                index = np.concatenate([np.arange(n) for n in counts])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view(np.int64)),
+                     batch.column(0).take(pa.array(row)), pa.array(key | index)],
+                    names=["digest", "doc_id", "place"])
+
+    return run
 
 
 def _without(text: bytes, repeated: list, least_words: int) -> tuple[str, list]:
-    """The text without runs of repeated units of at least ``least_words``
-    words, and these as (start, end) in characters of the original."""
+    """The text without its ``repeated`` passages, and where these stood as
+    (start, end) in characters of the original."""
     units = next(text_units([text]))
-    repeated = np.unique(repeated)
-    runs = np.split(repeated, np.flatnonzero(np.diff(repeated) > 1) + 1)
+    passages = unit_passages(units, least_words)
+    depth = np.zeros(len(units.words) + 1, np.int64)
+    np.add.at(depth, passages.first[repeated], 1)
+    np.add.at(depth, passages.last[repeated] + 1, -1)
+    covered = np.flatnonzero(np.cumsum(depth))
+    runs = np.split(covered, np.flatnonzero(np.diff(covered) > 1) + 1)
     ends = np.append(units.starts[1:], len(text))
-    cuts = [(int(units.starts[run[0]]), int(ends[run[-1]])) for run in runs
-            if units.words[run].sum() >= least_words]
+    cuts = [(int(units.starts[run[0]]), int(ends[run[-1]])) for run in runs]
     kept, spans, at, chars = [], [], 0, 0
     for start, end in cuts:
         chars += len(text[at:start].decode("utf-8", "replace"))
@@ -91,11 +123,11 @@ def _without(text: bytes, repeated: list, least_words: int) -> tuple[str, list]:
 def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     """``docs`` (with columns doc_id and text) without repeated passages.
 
-    Every text is divided into lines and parts of lines (see ``text_units``),
-    whose digests are grouped over all documents.  The occurrence with the
-    smallest doc_id, first in its text, stays.  Others go where they form a run
-    of at least ``least_words`` words, so common phrases stay; any passage of
-    over 50 words loses most of itself.
+    Every text is divided into lines and parts of lines (see ``text_units``).
+    Digests of neighbouring ones that have at least ``least_words`` words
+    together are grouped over all documents.  The occurrence with the smallest
+    doc_id, first in its text, stays, and others go.  So common phrases stay,
+    also where several meet; any passage of over 50 words loses most of itself.
 
     The column ``removed`` is added (or replaced): where the removed passages
     stood, as (start, end) in characters of the original text.  Null texts
@@ -103,14 +135,14 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFram
     one document and keep the same passages.
     """
     key = F.xxhash64(F.col("text").cast("string"))
-    units = (docs.select(F.col("doc_id").cast("long"), key, F.col("text").cast("string"))
-             .mapInArrow(_units, "digest long, doc_id long, place long"))
-    firsts = (units.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+    passages = (docs.select(F.col("doc_id").cast("long"), key, F.col("text").cast("string"))
+                .mapInArrow(_passages(least_words), "digest long, doc_id long, place long"))
+    firsts = (passages.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("digest", "first"))
-    # Places hold the lower bits of the text's key and the unit's index.
-    again = (units.join(firsts, "digest").where(F.struct("doc_id", "place") != F.col("first"))
+    # Places hold the lower bits of the text's key and the passage's index.
+    again = (passages.join(firsts, "digest").where(F.struct("doc_id", "place") != F.col("first"))
              .groupBy(F.col("doc_id").alias("_in"), F.shiftright("place", _INDEX_BITS).alias("_key"))
-             .agg(F.collect_list(F.col("place").bitwiseAND((1 << _INDEX_BITS) - 1).cast("int")).alias("_units")))
+             .agg(F.collect_list(F.col("place").bitwiseAND((1 << _INDEX_BITS) - 1).cast("int")).alias("_repeated")))
     short_key = F.shiftright(F.shiftleft(key, _INDEX_BITS), _INDEX_BITS)
 
     @F.arrow_udf("text string, removed array<struct<start: int, end: int>>")
@@ -123,9 +155,9 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFram
             pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
 
     found = docs.join(again, F.col("doc_id").cast("long").eqNullSafe(F.col("_in")) & (short_key == F.col("_key")), "left")
-    return (found.withColumn("_clean", cleaned(F.col("text").cast("string"), "_units"))
+    return (found.withColumn("_clean", cleaned(F.col("text").cast("string"), "_repeated"))
             .withColumns({"text": F.col("_clean.text"), "removed": F.col("_clean.removed")})
-            .drop("_in", "_key", "_units", "_clean"))
+            .drop("_in", "_key", "_repeated", "_clean"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

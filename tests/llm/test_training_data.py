@@ -197,6 +197,16 @@ def test_repeated_passages(spark):
         assert len(cut.split()) > 30 and cut.strip() in passage
 
 
+def test_phrases_of_different_documents_are_no_repeated_passage(spark):
+    units = next(repeated_passages.text_units([prose("mixed", 200).encode()]))
+    text = prose("mixed", 200)
+    parts = [text[a:b] for a, b in zip(units.starts[1:], units.starts[2:])]
+    # Each part stands in a document of its own, and all together only in the last.
+    rows = [(k, f"{prose(k, 30)}\n{part}\n{prose(50 + k, 30)}") for k, part in enumerate(parts)] + [(900, text)]
+    got = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(table(spark, rows)).collect()}
+    assert got[900].text == text and got[900].removed == []
+
+
 def test_mixing_meets_targets(spark):
     rows = [(k, prose(k, 5 + k % 40), f"s{k % 3}" if k % 10 else None) for k in range(600)] + [(700, None, "empty")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
