@@ -30,10 +30,10 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class WordTokenizer:
     """Encodes texts word by word, each distinct word once while it is remembered.
 
-    For tokenizers that ignore case, drop white space and never join pieces
-    across it, so that a text's ids are its words' ids in a row.  Words are
-    remembered by hash in a table of fixed size, where a new word takes the
-    place of an older one.
+    For byte-level tokenizers that ignore case, drop white space and never
+    join letters or digits with what is neither, so that a text's ids are its
+    words' ids in a row, punctuation apart.  Words are remembered by hash in a
+    table of fixed size, where a new word takes the place of an older one.
     """
 
     def __init__(self, path: str):
@@ -41,6 +41,7 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._encoder = Tokenizer.from_file(path)
+        self._model = self._encoder.model
         self._separator = self._encode(_SEPARATOR)
         self.sentence_ends = [self._encode(mark)[-1] for mark in ".!?"]
         self._forget()
@@ -56,6 +57,15 @@ class WordTokenizer:
         return np.array(ids, "<u4")
 
     def _encode_words(self, words: list) -> list:
+        """Ids of each word.  ASCII letters need no preparation for the model."""
+        ids = [[token.id for token in self._model.tokenize(word.lower())]
+               if word.isascii() and word.isalpha() else None for word in words]
+        others = [k for k, found in enumerate(ids) if found is None]
+        for k, found in zip(others, self._encode_others([words[k] for k in others])):
+            ids[k] = found
+        return ids
+
+    def _encode_others(self, words: list) -> list:
         """Ids of each word, from one call with a separator between the words."""
         ids = self._encode(f" {_SEPARATOR} ".join(words))
         parts = np.split(ids, np.flatnonzero(ids == self._separator[-1]))
@@ -84,7 +94,8 @@ class WordTokenizer:
         if self._used > POOLED_IDS:
             self._forget()
         # Special tokens are case-sensitive, and so are texts that may hold one.
-        words = list(text_words(texts, fold=not any(b"<|" in t for t in texts)))
+        special = any(b"<|" in t for t in texts)
+        words = list(text_words(texts, fold=not special, cut=not special))
         hashes = np.concatenate([w.hashes for w in words])
         slots = (hashes % np.uint64(REMEMBERED_WORDS)).astype(np.int64)
         places, sizes = self._places[slots].astype(np.int64), self._sizes[slots].astype(np.int64)

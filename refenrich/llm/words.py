@@ -37,6 +37,7 @@ def _separators(*ranges: tuple[int, int]) -> np.ndarray:
 SPACES = _separators((0x20, 0x20), (0x09, 0x0D))
 # Between words of letters and digits: every other ASCII character.
 PUNCTUATION = _separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
+_ALPHANUMERIC = _separators((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
 
 _EXACT = mixed(np.arange(1, 257, dtype=np.uint64))
 _FOLDED = _EXACT.copy()
@@ -61,18 +62,23 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def _block_words(data: np.ndarray, separators: np.ndarray, values: np.ndarray) -> Words:
+def _block_words(data: np.ndarray, separators: np.ndarray, values: np.ndarray, cut: bool) -> Words:
     """Words of bytes that begin and end with a separator."""
     gap = separators[data]
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     before, last = edges[::2], edges[1::2]
+    if cut:
+        cuts = np.flatnonzero(_ALPHANUMERIC[data[:-1]] & (PUNCTUATION & ~separators)[data[1:]])
+        before, last = np.sort(np.append(before, cuts)), np.sort(np.append(last, cuts))
     powers, inverse = _powers_to(len(data))
     sums = np.cumsum(values[data] * powers[:len(data)])
     return Words(mixed((sums[last] - sums[before]) * inverse[before]), before + 1, last + 1)
 
 
-def text_words(texts: list, separators: np.ndarray = SPACES, fold: bool = True) -> Iterator[Words]:
-    """The words of each UTF-8 text; with ``fold``, A-Z count as a-z."""
+def text_words(texts: list, separators: np.ndarray = SPACES, fold: bool = True,
+               cut: bool = False) -> Iterator[Words]:
+    """The words of each UTF-8 text; with ``fold``, A-Z count as a-z.  With
+    ``cut``, a word also ends where punctuation follows an ASCII letter or digit."""
     values = _FOLDED if fold else _EXACT
     at = 0
     while at < len(texts):
@@ -85,7 +91,7 @@ def text_words(texts: list, separators: np.ndarray = SPACES, fold: bool = True)
         while start < len(data) - 1:  # more than once only for a very long text
             end = min(start + 2 * BLOCK_BYTES, len(data) - 1)
             end += int(separators[data[end:]].argmax())
-            part = _block_words(data[start:end + 1], separators, values)
+            part = _block_words(data[start:end + 1], separators, values, cut)
             found.append(Words(part.hashes, part.starts + start, part.ends + start))
             start = end
         hashes, starts, ends = (np.concatenate(x) for x in zip(*found))

@@ -237,3 +237,19 @@ def test_reply_trees(spark):
     assert [(t.role, t.text) for t in read.turns] == [("user", text), ("assistant", text)]
     (span,) = read.loss_spans
     assert read.formatted[span.start - 1:span.start - 1 + span.length].replace("<\\", "<", 1).startswith("<|im_end|>")
+
+
+def test_word_tokenizer_equals_the_tokenizer_on_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, words = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    parts = ["it's", "CAN'Tx", "'s", "'re,", "ab12", ",", "...", "»", "é", "É,", "ß.", "\x01", " ", "\n", "\t", "x", "é",
+             "Σ", "$1", "漢字", "😀", "'", "<", "|"]
+    numbers = random.Random(8)
+    texts = ["".join(numbers.choices(parts, k=numbers.randrange(40))) for _ in range(3000)]
+    texts += ["a<|endoftext|>b, c.", "<|ENDOFTEXT|>"]
+    for at in range(0, len(texts), 500):
+        got = words.encode([t.encode() for t in texts[at:at + 500]])
+        for text, ids in zip(texts[at:], got):
+            assert ids.tolist() == encoder.encode(text, add_special_tokens=False).ids, text
