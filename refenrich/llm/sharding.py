@@ -46,7 +46,8 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int, bucket_bytes: int =
     filled = (scattered.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "order")
               .groupBy("bucket").agg(F.collect_list("record").alias("records")))
     place = F.col("start") + F.col("at")
-    return (filled.join(starts, F.col("bucket") == F.col("of"))
+    # A row for each bucket is small enough to broadcast, and spares records a second shuffle.
+    return (filled.join(F.broadcast(starts), F.col("bucket") == F.col("of"))
             .select("start", F.posexplode(F.shuffle("records", F.lit(seed))).alias("at", "record"))
             .withColumn("shard", F.call_function("div", (place + 1) * shards - 1, F.lit(rows)).cast("int"))
             .withColumn("slot", place - F.call_function("div", F.col("shard") * F.lit(rows).cast("long"), F.lit(shards)))
