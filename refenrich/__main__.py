@@ -14,7 +14,7 @@ import argparse
 import sys
 
 from refenrich.plans import changelog, enrichment, probes, reports, topics, trades
-from refenrich.streaming import jobs, live
+from refenrich.streaming import jobs, live, orders, windows
 
 JOBS = {
     "enrich_trades_found_parked": enrichment.enrich_trades_found_parked,
@@ -75,7 +75,9 @@ JOBS = {
     "instrument_table_from_topic": jobs.instrument_table_from_topic,
     "stream_drop_redeliveries": jobs.stream_drop_redeliveries,
     "dedupe_topic_redeliveries": jobs.dedupe_topic_redeliveries,
-    "trade_instrument_window_join": jobs.trade_instrument_window_join,
+    "trade_instrument_window_join": windows.trade_instrument_window_join,
+    "window_join_park": windows.window_join_park,
+    "stalled_orders": orders.stalled_orders,
     "materialize_trade_list_view": jobs.materialize_trade_list_view,
     "enrich_trade_events_topic": jobs.enrich_trade_events_topic_job,
     "live_instrument_enrichment": live.live_instrument_enrichment,

@@ -96,8 +96,10 @@ def interval_buckets(t: Column, before: int, after: int, width: int) -> Column:
 
 def interval_join(left: DataFrame, right: DataFrame, *, left_key: str, right_key: str,
                   left_time: str, right_time: str, before_s: int, after_s: int,
-                  bucket_s: int | None = None) -> DataFrame:
+                  bucket_s: int | None = None, how: str = "inner") -> DataFrame:
     """Every (left, right) pair with equal keys and right time within the window.
+    With ``how`` "left", also every left row without a pair; a stream emits it
+    once its watermarks rule a partner out.
 
     The right time must lie in [left time - before_s, left time + after_s],
     both bounds inclusive.  Right rows are copied into the few time buckets
@@ -115,4 +117,4 @@ def interval_join(left: DataFrame, right: DataFrame, *, left_key: str, right_key
     cond = ((F.col(left_key) == F.col(right_key)) & (F.col("_lb") == F.col("_rb"))
             & (F.col(right_time) >= F.col(left_time) - F.expr(f"INTERVAL {before_s} SECONDS"))
             & (F.col(right_time) <= F.col(left_time) + F.expr(f"INTERVAL {after_s} SECONDS")))
-    return lb.join(rb, cond, "inner").drop("_lb", "_rb")
+    return lb.join(rb, cond, how).drop("_lb", "_rb")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refenrich.operators.tables import current_instruments
 from refenrich.session import run_dir
-from refenrich.sources.tables import read_instrument_changes
+from refenrich.sources.tables import Source, read_instrument_changes
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -15,11 +15,11 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else run_dir(spark, job)
 
 
-def current_table(spark: SparkSession, data_dir: str,
+def current_table(spark: SparkSession, source: Source,
                   columns: tuple[str, ...] = ("instrument",)) -> DataFrame:
-    """Current instrument table of the changelog in ``data_dir``: isin plus
+    """Current instrument table of the changelog in ``source``: isin plus
     ``columns`` (the instrument struct by default, which is all lookups use)."""
-    return current_instruments(read_instrument_changes(spark, data_dir), columns)
+    return current_instruments(read_instrument_changes(spark, source), columns)
 
 
 def check_accounted(expected: int, parts: dict[str, int], what: str) -> None:

@@ -12,13 +12,14 @@ from refenrich.functions.times import utc_timestamp
 from refenrich.operators.folds import Fold, fold_groups
 from refenrich.operators.lookup import lookup_flag, lookup_misses
 from refenrich.operators.routing import read_routes, write_routes
-from refenrich.operators.tables import INSTRUMENT_FIELDS, current_instruments, flatten_instrument
+from refenrich.operators.tables import (
+    INSTRUMENT_FIELDS, current_instruments, flatten_instrument, latest_per_key,
+)
 from refenrich.plans.common import current_table, output_dir
 from refenrich.plans.enrichment import CURRENT_INSTRUMENTS_CTE
 from refenrich.sources.schemas import MONEY, TRADES
 from refenrich.sources.tables import read_instrument_changes, read_table, read_trades
 from refenrich.streaming.jobs import TOPIC_INSTRUMENT_TABLE_SQL, decoded_instrument_updates
-from refenrich.streaming.store import DEFAULT_BUCKETS, KeyedStore, latest_wins
 
 # Columns that tell amendments of a transaction apart, the most telling first.
 AMENDMENT_ORDER = ["received_at", "amount", "number"]
@@ -122,25 +123,22 @@ def enriched_transactions(trades: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def refresh_enriched_table(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-16T00:00:00Z",
-                           out_dir: str | None = None, store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                           out_dir: str | None = None) -> DataFrame:
     """Bring a stored table of enriched trades up to date; return what changed.
 
     The table is first stored as of ``cutoff``.  Only transactions with a later
     trade row, or whose instrument changed later, are then enriched again, and
-    of these only new and different ones are written to the table.
+    of these only new and different ones are written, as the table's next
+    refresh; readers take the last refresh of each transaction.
     """
     out = output_dir(spark, "refresh_enriched_table", out_dir)
     trades, changes = read_trades(spark, data_dir), read_instrument_changes(spark, data_dir)
     # A row without a time was not there before the cutoff.
     early_trade, early_change = (F.coalesce(F.col(c) < utc_timestamp(cutoff), F.lit(False))
                                  for c in ("received_at", "changed_at"))
-    stored = StructType([*ENRICHED_ROW.fields, StructField("refresh", LongType())])
-    store = KeyedStore(spark, f"{out}/table", "txn_id", stored, buckets=store_buckets).ensure()
-    newest = latest_wins("txn_id", ["refresh"])
-    store.upsert(enriched_transactions(trades.where(early_trade), changes.where(early_change))
-                 .withColumn("refresh", F.lit(0)), 0, newest)
-
-    old = store.current()
+    before = enriched_transactions(trades.where(early_trade), changes.where(early_change))
+    before.write.mode("overwrite").parquet(f"{out}/table/refresh=0")
+    old = spark.read.schema(before.schema).parquet(f"{out}/table/refresh=0")
     changed = changes.where(~early_change).select("isin").distinct()
     touched = (trades.where(~early_trade).select("txn_id")
                .union(old.join(changed, "isin", "left_semi").select("txn_id"))
@@ -150,14 +148,18 @@ def refresh_enriched_table(spark: SparkSession, data_dir: str, cutoff: str = "20
     same = F.lit(True)
     for name in ENRICHED_ROW.names:
         same &= F.col(f"new.{name}").eqNullSafe(F.col(f"was.{name}"))
-    action = F.when(F.col("was.refresh").isNull(), "insert").when(~same, "update")
+    action = F.when(F.col("was.found").isNull(), "insert").when(~same, "update")
     result = (new.join(was, F.col("new.txn_id").eqNullSafe(F.col("was.txn_id")), "left")
               .select("new.txn_id", action.alias("action"), *[f"new.{c}" for c in ENRICHED_ROW.names[1:]])
               .where(F.col("action").isNotNull()))
-    result.write.mode("overwrite").parquet(f"{out}/changes")
-    result = spark.read.schema(result.schema).parquet(f"{out}/changes")
-    store.upsert(result.withColumn("refresh", F.lit(1)), 1, newest)
-    return result
+    result.write.mode("overwrite").parquet(f"{out}/table/refresh=1")
+    return spark.read.schema(result.schema).parquet(f"{out}/table/refresh=1")
+
+
+def read_refreshed_table(spark: SparkSession, out: str) -> DataFrame:
+    """The table that :func:`refresh_enriched_table` keeps in ``out``, as of its last refresh."""
+    schema = StructType([*ENRICHED_ROW.fields, StructField("refresh", LongType())])
+    return latest_per_key(spark.read.schema(schema).parquet(f"{out}/table"), "txn_id", "refresh").drop("refresh")
 
 
 def reconcile_instrument_tables(spark: SparkSession, data_dir: str) -> DataFrame:

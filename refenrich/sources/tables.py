@@ -1,36 +1,48 @@
-"""Batch and streaming readers for the Parquet tables, with declared schemas."""
+"""Batch and streaming readers for the tables, with declared schemas.
+
+Jobs take a ``source``: the folder that holds the tables as Parquet, or the
+tables themselves as DataFrames by name, such as a stream read from a topic.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refenrich.sources.schemas import TABLES
 
+Source = str | Mapping[str, DataFrame]
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One table of ``source``, read with its declared schema."""
+    if not isinstance(source, str):
+        return source[name]
+    return spark.read.schema(TABLES[name]).parquet(table_path(source, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str,
+def stream_table(spark: SparkSession, source: Source, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream of files (``<name>.parquet`` in ``data_dir``).
+    """One table of ``source`` as a stream, from its files (``<name>.parquet``) or as given.
 
     A table stored as a folder is streamed from that folder.  One stored as
-    single files is streamed by pointing the file source at ``data_dir`` with a
+    single files is streamed by pointing the file source at the folder with a
     glob filter, so new files of the same name pattern are picked up as they land.
     """
+    if not isinstance(source, str):
+        return source[name]
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(data_dir, name)
+    path = table_path(source, name)
     if _is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir.rstrip("/"))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(source.rstrip("/"))
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -39,17 +51,17 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
 
 
-def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trades")
+def read_trades(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "trades")
 
 
-def read_instrument_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "instrument_changes")
+def read_instrument_changes(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "instrument_changes")
 
 
-def read_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages")
+def read_topic_messages(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "topic_messages")
 
 
-def read_lookup_probes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lookup_probes")
+def read_lookup_probes(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "lookup_probes")

@@ -11,7 +11,7 @@ from what it wrote.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark import StorageLevel
@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 from refenrich.functions.times import utc_date_text
 from refenrich.operators.lookup import lookup_flag, lookup_inner
 from refenrich.operators.routing import found_route, read_routes, write_routes
-from refenrich.operators.temporal import interval_join
+from refenrich.operators.tables import latest_per_key
 from refenrich.plans.common import current_table, output_dir
 from refenrich.plans.enrichment import CURRENT_INSTRUMENTS_CTE as _CIT
 from refenrich.plans.topics import DECODED_INSTRUMENT_UPDATES_SQL as _DECODED_UPDATES
@@ -33,51 +33,18 @@ from refenrich.plans.topics import DECODED_TRADE_EVENTS_SQL as _DECODED_EVENTS
 from refenrich.sources.schemas import (
     INSTRUMENT, INSTRUMENT_UPDATE_VALUE, MONEY, TRADE_EVENT_VALUE, TRADES,
 )
-from refenrich.sources.tables import stream_table
+from refenrich.sources.kafka import Topic
+from refenrich.sources.tables import Source, stream_table
 from refenrich.sources.topics import decode_topic, utf8_text
-from refenrich.streaming.store import DEFAULT_BUCKETS, KeyedStore, latest_wins
+from refenrich.streaming.runs import (
+    batch_name, batch_writer, checkpoint_location, read_batches, run_into, run_until_caught_up, write_batch,
+)
 
 TRADE_COLUMNS = [f.name for f in TRADES.fields]
 # Offsets of a topic partition that are compared and written together.
 OFFSETS_PER_PART = 1_000_000
 
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed to the
-    checkpoint folder) rather than in executor memory.  A restarted query
-    keeps the provider recorded in its checkpoint."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
-def checkpoint_location(out: str, checkpoint_dir: str | None, name: str) -> str:
-    return checkpoint_dir.rstrip("/") if checkpoint_dir else f"{out}/_checkpoints/{name}"
-
-
-def run_until_caught_up(writer, checkpoint: str) -> None:
-    """Start a stream writer with its checkpoint and an availableNow trigger,
-    and wait until it has processed everything present."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-
-
-def _routed_batch_writer(path: str, route: str = "route"):
-    """foreachBatch function writing each route under batch_id=<n>/route=<r>.
-
-    A replayed micro-batch replaces all its own routes, so replays after a
-    failure leave neither duplicates nor records on a former route.
-    """
-    def write(df: DataFrame, batch_id: int) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(route).parquet(f"{path}/batch_id={batch_id}"))
-    return write
-
-
 def _first_delivery_writer(path: str, keys: list[str], part: Column):
     """foreachBatch function that writes each distinct record once, however late
     it comes.
@@ -89,7 +56,7 @@ def _first_delivery_writer(path: str, keys: list[str], part: Column):
     """
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        writer = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        writer = batch_name(df, batch_id)
         schema = StructType([*df.schema.fields, StructField("writer", StringType()), StructField("part", StringType())])
         # An empty folder keeps the output readable before the first batch.
         spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}/writer=none/part=none")
@@ -100,53 +67,50 @@ def _first_delivery_writer(path: str, keys: list[str], part: Column):
                        .where(F.col("part").isin(parts) & (F.col("writer") != writer))
                        .select(*[F.col(k).alias(f"_{k}") for k in keys]))
             known = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-            (fresh.join(written, known, "left_anti").write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").partitionBy("part").parquet(f"{path}/writer={writer}"))
+            write_batch(fresh.join(written, known, "left_anti"), path, batch_id, "part")
         finally:
             fresh.unpersist()
     return write
 
 
-def _snapshot(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+def _snapshot(spark: SparkSession, source: Source, out: str) -> DataFrame:
     """Write the current instrument table once and read it back, so every
     micro-batch joins the same materialized snapshot."""
-    current_table(spark, data_dir).write.mode("overwrite").parquet(f"{out}/snapshot")
+    current_table(spark, source).write.mode("overwrite").parquet(f"{out}/snapshot")
     return spark.read.parquet(f"{out}/snapshot")
 
 
-def stream_enrich_drop_misses(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def stream_enrich_drop_misses(spark: SparkSession, source: Source, out_dir: str | None = None,
                               checkpoint_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              topic: Topic | None = None) -> DataFrame | None:
     """Enrich streamed trades from the current instrument table; misses are
-    dropped.  The file sink with a checkpoint gives exactly-once output."""
+    dropped.  The file sink with a checkpoint gives exactly-once output; with a
+    ``topic``, the records go there at least once and are not read back."""
     out = output_dir(spark, "stream_enrich_drop_misses", out_dir)
-    table = _snapshot(spark, data_dir, out)
-    trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
+    table = _snapshot(spark, source, out)
+    trades = stream_table(spark, source, "trades", max_files_per_trigger)
     enriched = lookup_inner(trades, table, "isin").select(
         F.col("isin").alias("key"), F.col("txn_id").alias("id"), "amount", "number",
         F.col("instrument.name").alias("name"), F.col("instrument.value").alias("value"),
         F.col("instrument.country").alias("country"))
-    run_until_caught_up(enriched.writeStream.format("parquet").outputMode("append")
-                        .option("path", f"{out}/output"),
-                        checkpoint_location(out, checkpoint_dir, "enrich"))
-    return spark.read.schema(enriched.schema).parquet(f"{out}/output")
+    return run_into(enriched, topic or f"{out}/output", checkpoint_location(out, checkpoint_dir, "enrich"))
 
 
-def found_not_found_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def found_not_found_routing(spark: SparkSession, source: Source, out_dir: str | None = None,
                             checkpoint_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Flag streamed trades found or not found and route them to the output
     and not-found folders (``route=output`` and ``route=not-found``)."""
     out = output_dir(spark, "found_not_found_routing", out_dir)
-    table = _snapshot(spark, data_dir, out)
-    trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
+    table = _snapshot(spark, source, out)
+    trades = stream_table(spark, source, "trades", max_files_per_trigger)
     flagged = lookup_flag(trades, table, "isin").select(
         F.col("isin").alias("key"), "txn_id", "found", "instrument",
         found_route("found", "output", "not-found").alias("route"))
-    run_until_caught_up(flagged.writeStream.foreachBatch(_routed_batch_writer(f"{out}/routes")),
+    run_until_caught_up(flagged.writeStream.foreachBatch(batch_writer(f"{out}/routes", part="route")),
                         checkpoint_location(out, checkpoint_dir, "route"))
-    schema = flagged.schema.add("batch_id", LongType())
-    return spark.read.schema(schema).parquet(f"{out}/routes").select(
+    return spark.read.schema(flagged.schema).parquet(f"{out}/routes").select(
         "key", "txn_id", "found", "instrument", "route")
 
 
@@ -157,24 +121,22 @@ INSTRUMENT_STORE_ROW = StructType([
 ])
 
 
-def hydrate_instrument_store(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def hydrate_instrument_store(spark: SparkSession, source: Source, out_dir: str | None = None,
                              checkpoint_dir: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Upsert the instrument changelog stream into a persistent keyed store;
-    return the live rows after the run."""
-    out = output_dir(spark, "hydrate_instrument_store", out_dir)
-    store = KeyedStore(spark, f"{out}/store", "isin", INSTRUMENT_STORE_ROW,
-                       buckets=store_buckets).ensure()
-    merge = latest_wins("isin", ["change_id"])
-
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        store.upsert(df.where(F.col("isin").isNotNull()), batch_id, merge)
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the newest change of each ISIN from the changelog stream; return the
+    live rows after the run.
 
-    changes = stream_table(spark, data_dir, "instrument_changes", max_files_per_trigger)
-    run_until_caught_up(changes.writeStream.foreachBatch(upsert),
+    Every batch adds its own newest changes, deletions included, and readers
+    take the newest of all, so neither replays nor late changes can revive an
+    older one.
+    """
+    out = output_dir(spark, "hydrate_instrument_store", out_dir)
+    changes = stream_table(spark, source, "instrument_changes", max_files_per_trigger)
+    newest = partial(latest_per_key, key="isin", order="change_id")
+    run_until_caught_up(changes.writeStream.foreachBatch(batch_writer(f"{out}/store", newest)),
                         checkpoint_location(out, checkpoint_dir, "hydrate"))
-    live = store.current().where(F.col("instrument").isNotNull())
+    live = newest(read_batches(spark, f"{out}/store", INSTRUMENT_STORE_ROW)).where(F.col("instrument").isNotNull())
     return live.select("isin", "change_id", "epoch", "changed_at", "instrument.instrument_id",
                        "instrument.name", "instrument.value", "instrument.country")
 
@@ -187,29 +149,25 @@ KV_STORE_ROW = StructType([
 KV_WRITE_BATCH = 1000
 
 
-def hydrate_kv_store_batched(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def hydrate_kv_store_batched(spark: SparkSession, source: Source, out_dir: str | None = None,
                              checkpoint_dir: str | None = None,
-                             write_batch: int = KV_WRITE_BATCH,
-                             max_files_per_trigger: int | None = None,
-                             store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Load the plain key-value topic into a store, writing at most
-    ``write_batch`` records per store file; the last partial file of every
-    write is flushed when the write closes.  Returns the store's content."""
+                             records_per_file: int = KV_WRITE_BATCH,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load the plain key-value topic into a table in files of at most
+    ``records_per_file`` records, the last one being whatever is left.
+    Returns the latest value of each key."""
     out = output_dir(spark, "hydrate_kv_store_batched", out_dir)
-    store = KeyedStore(spark, f"{out}/store", "key", KV_STORE_ROW, buckets=store_buckets,
-                       max_records_per_file=write_batch).ensure()
-    merge = latest_wins("key", ["offset", "partition"])
+    newest = partial(latest_per_key, key="key", order=["offset", "partition"])
 
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        rows = df.where((F.col("topic") == "kv-pairs") & F.col("key").isNotNull()).select(
-            utf8_text("key").alias("key"), utf8_text("value").alias("value"), "offset",
-            "partition")
-        store.upsert(rows, batch_id, merge)
+    def newest_values(df: DataFrame) -> DataFrame:
+        return newest(df.where(F.col("topic") == "kv-pairs").select(
+            utf8_text("key").alias("key"), utf8_text("value").alias("value"), "offset", "partition"))
 
-    records = stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)
-    run_until_caught_up(records.writeStream.foreachBatch(upsert),
-                        checkpoint_location(out, checkpoint_dir, "kv"))
-    return store.current().where(F.col("value").isNotNull()).select("key", "value")
+    records = stream_table(spark, source, "topic_messages", max_files_per_trigger)
+    write = batch_writer(f"{out}/store", newest_values, maxRecordsPerFile=records_per_file)
+    run_until_caught_up(records.writeStream.foreachBatch(write), checkpoint_location(out, checkpoint_dir, "kv"))
+    return (newest(read_batches(spark, f"{out}/store", KV_STORE_ROW))
+            .where(F.col("value").isNotNull()).select("key", "value"))
 
 
 TOPIC_TABLE_ROW = StructType(
@@ -223,7 +181,7 @@ def decoded_instrument_updates(records: DataFrame) -> DataFrame:
     flagged ``deleted``) plus their decode ``status``.
 
     Filter out rejected rows only on a persisted result (see
-    :func:`upsert_decodable`): a filter on the status placed directly on this
+    :func:`keep_decodable`): a filter on the status placed directly on this
     plan would be pushed below the staged projections and re-parse the JSON
     for every reference to it.
     """
@@ -236,57 +194,58 @@ def decoded_instrument_updates(records: DataFrame) -> DataFrame:
                           F.col("decoded.status").alias("status"))
 
 
-def upsert_decodable(store: KeyedStore, records: DataFrame, version: int) -> None:
-    """Decode instrument updates once, skip the undecodable ones and upsert
-    the rest into ``store`` (latest offset, then partition, wins)."""
+def keep_decodable(records: DataFrame, path: str, batch_id: int) -> None:
+    """Decode a batch of instrument updates once, skip the undecodable ones and
+    write the newest of each key to the table at ``path``."""
     decoded = decoded_instrument_updates(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = decoded.where((F.col("status") != "rejected") & F.col("key").isNotNull())
-        store.upsert(rows.drop("status"), version, latest_wins("key", ["offset", "partition"]))
+        write_batch(newest_updates(decoded.where(F.col("status") != "rejected").drop("status")), path, batch_id)
     finally:
         decoded.unpersist()
 
 
-def instrument_table_from_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+newest_updates = partial(latest_per_key, key="key", order=["offset", "partition"])
+
+
+def topic_instruments(spark: SparkSession, path: str) -> DataFrame:
+    """The live instruments of a table that :func:`keep_decodable` writes."""
+    return newest_updates(read_batches(spark, path, TOPIC_TABLE_ROW)).where(~F.col("deleted")).drop("deleted")
+
+
+def instrument_table_from_topic(spark: SparkSession, source: Source, out_dir: str | None = None,
                                 checkpoint_dir: str | None = None,
-                                max_files_per_trigger: int | None = None,
-                                store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Materialize the instrument-updates topic as a table: latest decodable
-    record per key in log order, deleted keys dropped; kept current across
-    restarts by the store's commits and the stream's checkpoint."""
+    record per key in log order, deleted keys dropped."""
     out = output_dir(spark, "instrument_table_from_topic", out_dir)
-    store = KeyedStore(spark, f"{out}/store", "key", TOPIC_TABLE_ROW,
-                       buckets=store_buckets).ensure()
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        upsert_decodable(store, df, batch_id)
+    records = stream_table(spark, source, "topic_messages", max_files_per_trigger)
+    run_until_caught_up(
+        records.writeStream.foreachBatch(lambda df, batch_id: keep_decodable(df, f"{out}/store", batch_id)),
+        checkpoint_location(out, checkpoint_dir, "topic"))
+    return topic_instruments(spark, f"{out}/store")
 
-    records = stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)
-    run_until_caught_up(records.writeStream.foreachBatch(upsert),
-                        checkpoint_location(out, checkpoint_dir, "topic"))
-    return store.current().where(~F.col("deleted")).drop("deleted")
 
-
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def stream_drop_redeliveries(spark: SparkSession, source: Source, out_dir: str | None = None,
                              checkpoint_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each distinct trade record once.  Copies carry the same received_at,
     so a batch is compared with the output of its own days only."""
     out = output_dir(spark, "stream_drop_redeliveries", out_dir)
-    trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
+    trades = stream_table(spark, source, "trades", max_files_per_trigger)
     write = _first_delivery_writer(f"{out}/output", TRADE_COLUMNS, utc_date_text("received_at"))
     run_until_caught_up(trades.writeStream.foreachBatch(write),
                         checkpoint_location(out, checkpoint_dir, "dedupe"))
     return spark.read.schema(TRADES).parquet(f"{out}/output").select(TRADE_COLUMNS)
 
 
-def dedupe_topic_redeliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def dedupe_topic_redeliveries(spark: SparkSession, source: Source, out_dir: str | None = None,
                               checkpoint_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the first delivery of each (topic, partition, offset).  A batch is
     compared with the output of its own ranges of offsets only."""
     from refenrich.sources.schemas import TOPIC_MESSAGES
     out = output_dir(spark, "dedupe_topic_redeliveries", out_dir)
-    records = stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)
+    records = stream_table(spark, source, "topic_messages", max_files_per_trigger)
     write = _first_delivery_writer(f"{out}/output", ["topic", "partition", "offset"],
                                    F.floor(F.col("offset") / OFFSETS_PER_PART))
     run_until_caught_up(records.writeStream.foreachBatch(write),
@@ -294,36 +253,6 @@ def dedupe_topic_redeliveries(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.schema(TOPIC_MESSAGES).parquet(f"{out}/output").select(TOPIC_MESSAGES.names)
 
 
-def trade_instrument_window_join(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                 checkpoint_dir: str | None = None, window_s: int = 300,
-                                 lateness: str = "10 days",
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pair each trade with every live change of its ISIN made within
-    ``window_s`` seconds either side of the trade.  Both inputs are streams;
-    event-time watermarks bound the join state, and ``lateness`` is generous
-    because trades arrive days late."""
-    use_rocksdb_state(spark)
-    out = output_dir(spark, "trade_instrument_window_join", out_dir)
-    trades = (stream_table(spark, data_dir, "trades", max_files_per_trigger)
-              .where(F.col("isin").isNotNull())
-              .select("txn_id", "isin", "event_ts").withWatermark("event_ts", lateness))
-    changes = (stream_table(spark, data_dir, "instrument_changes", max_files_per_trigger)
-               .where(F.col("isin").isNotNull() & F.col("instrument").isNotNull())
-               .select(F.col("isin").alias("c_isin"), "change_id", "changed_at", "instrument")
-               .withWatermark("changed_at", lateness))
-    pairs = interval_join(trades, changes, left_key="isin", right_key="c_isin",
-                          left_time="event_ts", right_time="changed_at",
-                          before_s=window_s, after_s=window_s)
-    result = pairs.select("txn_id", "isin", "event_ts", "change_id", "changed_at",
-                          F.col("instrument.instrument_id").alias("instrument_id"),
-                          F.col("instrument.name").alias("instrument_name"),
-                          F.col("instrument.value").alias("instrument_value"))
-    run_until_caught_up(result.writeStream.format("parquet").outputMode("append")
-                        .option("path", f"{out}/output"),
-                        checkpoint_location(out, checkpoint_dir, "join"))
-    return spark.read.schema(result.schema).parquet(f"{out}/output")
-
-
 LIST_ITEM = StructType([
     StructField("o1", TimestampType()), StructField("o2", StringType()),
     StructField("o3", MONEY), StructField("txn_id", StringType()),
@@ -334,34 +263,27 @@ LIST_VIEW_ROW = StructType([StructField("txnref", StringType()),
                             StructField("items", ArrayType(LIST_ITEM))])
 
 
-def _merge_lists(rows: DataFrame) -> DataFrame:
-    """Concatenate the stored and new lists of each reference, in order."""
-    return rows.groupBy("txnref").agg(
-        F.sort_array(F.flatten(F.collect_list("items"))).alias("items"))
-
-
-def materialize_trade_list_view(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def materialize_trade_list_view(spark: SparkSession, source: Source, out_dir: str | None = None,
                                 checkpoint_dir: str | None = None,
-                                max_files_per_trigger: int | None = None,
-                                store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Keep, per txnref, the list of its trades in arrival order as trades
-    arrive; the view is persisted in a keyed store and read back from it."""
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep, per txnref, the list of its trades in arrival order as trades arrive.
+
+    A batch adds the part of each list that it brings, and readers put the
+    parts together, so a new trade never rewrites the list it belongs to.
+    """
     out = output_dir(spark, "materialize_trade_list_view", out_dir)
-    store = KeyedStore(spark, f"{out}/view", "txnref", LIST_VIEW_ROW,
-                       buckets=store_buckets).ensure()
-
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        items = df.where(F.col("txnref").isNotNull()).select(
-            "txnref", F.struct(F.col("received_at").alias("o1"), F.col("txn_id").alias("o2"),
-                               F.col("amount").alias("o3"), "txn_id", "isin", "amount",
-                               "number", "received_at").alias("item"))
-        partial = items.groupBy("txnref").agg(F.collect_list("item").alias("items"))
-        store.upsert(partial, batch_id, _merge_lists)
-
-    trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
-    run_until_caught_up(trades.writeStream.foreachBatch(upsert),
+
+    def list_parts(df: DataFrame) -> DataFrame:
+        item = F.struct(F.col("received_at").alias("o1"), F.col("txn_id").alias("o2"), F.col("amount").alias("o3"),
+                        "txn_id", "isin", "amount", "number", "received_at")
+        return (df.where(F.col("txnref").isNotNull()).select("txnref", item.alias("item"))
+                .groupBy("txnref").agg(F.collect_list("item").alias("items")))
+
+    trades = stream_table(spark, source, "trades", max_files_per_trigger)
+    run_until_caught_up(trades.writeStream.foreachBatch(batch_writer(f"{out}/view", list_parts)),
                         checkpoint_location(out, checkpoint_dir, "view"))
-    view = store.current()
+    view = (read_batches(spark, f"{out}/view", LIST_VIEW_ROW).groupBy("txnref")
+            .agg(F.sort_array(F.flatten(F.collect_list("items"))).alias("items")))
     element = F.transform("items", lambda e: F.struct(
         e["txn_id"].alias("txn_id"), e["isin"].alias("isin"), e["amount"].alias("amount"),
         e["number"].alias("number"), e["received_at"].alias("received_at")))
@@ -387,12 +309,11 @@ STORED_EVENTS = StructType([
 ])
 
 
-def enrich_trade_events_topic(spark: SparkSession, input_dir: str, output_dir_: str,
-                              checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                              store_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def enrich_trade_events_topic(spark: SparkSession, source: Source, output_dir_: str,
+                              checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """End-to-end job over raw topic records.
 
-    The stream upserts instrument-updates into the instrument store and keeps
+    The stream keeps the newest instrument-updates of each key, and
     each trade event once, decoded.  Once it has caught up, all events are
     routed against the instruments as they are then: ``rejected`` (null,
     undecodable) to quarantine with raw bytes and a reason, ``found`` enriched
@@ -402,15 +323,13 @@ def enrich_trade_events_topic(spark: SparkSession, input_dir: str, output_dir_:
     same checkpoint resumes after the last committed batch.
     """
     out = output_dir_.rstrip("/")
-    store = KeyedStore(spark, f"{out}/instruments", "key", TOPIC_TABLE_ROW,
-                       buckets=store_buckets).ensure()
     keep_events = _first_delivery_writer(f"{out}/events", ["partition", "offset"],
                                          F.floor(F.col("offset") / OFFSETS_PER_PART))
 
     def process(df: DataFrame, batch_id: int) -> None:
         df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            upsert_decodable(store, df, batch_id)
+            keep_decodable(df, f"{out}/instruments", batch_id)
             events = decode_topic(df.where(F.col("topic") == "trade-events"), TRADE_EVENT_VALUE)
             keep_events(events.select(
                 "partition", "offset", "key", "value", "decoded.status", "decoded.reason",
@@ -418,10 +337,10 @@ def enrich_trade_events_topic(spark: SparkSession, input_dir: str, output_dir_:
         finally:
             df.unpersist()
 
-    records = stream_table(spark, input_dir, "topic_messages", max_files_per_trigger)
+    records = stream_table(spark, source, "topic_messages", max_files_per_trigger)
     run_until_caught_up(records.writeStream.foreachBatch(process), checkpoint_dir)
 
-    table = store.current().where(~F.col("deleted")).select(
+    table = topic_instruments(spark, f"{out}/instruments").select(
         "key", F.struct("name", "value", "country").alias("instrument"))
     events = spark.read.schema(STORED_EVENTS).parquet(f"{out}/events").select(STORED_EVENTS.names)
     flagged = lookup_flag(events, table, "isin", table_key="key")
@@ -438,11 +357,11 @@ def enrich_trade_events_topic(spark: SparkSession, input_dir: str, output_dir_:
     return read_routes(spark, f"{out}/routes", routed.schema).select(TOPIC_ENRICHED.names)
 
 
-def enrich_trade_events_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_trade_events_topic_job(spark: SparkSession, source: Source) -> DataFrame:
     """:func:`enrich_trade_events_topic` with fresh output and checkpoint
     folders under the shared folder."""
     out = output_dir(spark, "enrich_trade_events_topic", None)
-    return enrich_trade_events_topic(spark, data_dir, f"{out}/output", f"{out}/checkpoint")
+    return enrich_trade_events_topic(spark, source, f"{out}/output", f"{out}/checkpoint")
 
 
 # Expected-result SQL (DuckDB dialect) stating the final result of each job above.
@@ -482,15 +401,6 @@ SELECT DISTINCT ON (topic, partition, "offset")
 FROM topic_messages
 """
 
-WINDOW_PAIRS_SQL = """
-SELECT t.txn_id, t.isin, t.event_ts, c.change_id, c.changed_at,
-       c.instrument.instrument_id AS instrument_id, c.instrument.name AS instrument_name,
-       c.instrument.value AS instrument_value
-FROM trades t JOIN instrument_changes c
-  ON t.isin = c.isin AND c.instrument IS NOT NULL
- AND c.changed_at BETWEEN t.event_ts - INTERVAL 300 SECONDS AND t.event_ts + INTERVAL 300 SECONDS
-"""
-
 TOPIC_INSTRUMENT_TABLE_SQL = f"""
 SELECT key, partition, "offset", isin, instrumentId, name, value, country, epoch
 FROM ({_DECODED_UPDATES})

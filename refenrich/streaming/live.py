@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 from refenrich.plans.common import output_dir
 from refenrich.sources.schemas import MONEY
 from refenrich.sources.tables import stream_table
-from refenrich.streaming.jobs import checkpoint_location, run_until_caught_up, use_rocksdb_state
+from refenrich.streaming.runs import checkpoint_location, run_until_caught_up, use_rocksdb_state
 
 LIVE_OUTPUT = StructType([
     StructField("txn_id", StringType()), StructField("isin", StringType()),

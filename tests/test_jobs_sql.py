@@ -4,7 +4,7 @@ import pytest
 
 import oracle
 from refenrich.plans import changelog, enrichment, probes, reports, topics, trades, upkeep
-from refenrich.streaming import jobs
+from refenrich.streaming import jobs, orders, windows
 
 CASES = [
     (enrichment.enrich_trades_found_parked, enrichment.TRADES_FOUND_OR_PARKED_SQL),
@@ -49,7 +49,9 @@ CASES = [
     (jobs.hydrate_kv_store_batched, jobs.KV_STORE_SQL),
     (jobs.stream_drop_redeliveries, jobs.DISTINCT_TRADES_SQL),
     (jobs.dedupe_topic_redeliveries, jobs.FIRST_DELIVERIES_SQL),
-    (jobs.trade_instrument_window_join, jobs.WINDOW_PAIRS_SQL),
+    (windows.trade_instrument_window_join, windows.WINDOW_PAIRS_SQL),
+    (windows.window_join_park, windows.PAIRED_OR_PARKED_SQL),
+    (orders.stalled_orders, orders.STALLED_ORDERS_SQL),
     (jobs.materialize_trade_list_view, trades.LIST_VIEW_SQL),
     (jobs.instrument_table_from_topic, jobs.TOPIC_INSTRUMENT_TABLE_SQL),
     (jobs.enrich_trade_events_topic_job, jobs.TOPIC_ENRICHMENT_SQL),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 import oracle
 from refenrich.operators.tables import current_instruments
-from refenrich.sources.tables import read_table
-from refenrich.streaming import jobs, live
+from refenrich.sources.tables import read_table, stream_table
+from refenrich.streaming import jobs, live, orders, runs, windows
 
 
 def _split(sf_dir, folder, name, parts):
@@ -41,39 +41,31 @@ def test_hydrate_store_across_batches_and_restart(spark, sf_dir, landing):
     want = current_instruments(read_table(spark, sf_dir, "instrument_changes")).select(
         "isin", "change_id", "epoch", "changed_at", "instrument.*")
     assert not oracle.diff(oracle.spark_rows(got), oracle.spark_rows(want))
-    # Four micro-batches were committed, each as its own store version.
-    versions = spark.read.parquet(f"{out}/store/commits").select("version").distinct().count()
-    assert versions == 4
-
-
-def test_replayed_batch_gives_same_store(spark, sf_dir, landing):
-    from refenrich.streaming.store import KeyedStore, latest_wins
-    store = KeyedStore(spark, f"{landing}/../store", "isin", jobs.INSTRUMENT_STORE_ROW,
-                       buckets=8).ensure()
-    changes = read_table(spark, sf_dir, "instrument_changes").where("isin IS NOT NULL")
-    first = changes.where("change_id % 2 = 0")
-    second = changes.where("change_id % 2 = 1")
-    merge = latest_wins("isin", ["change_id"])
-    store.upsert(first, 0, merge)
-    store.upsert(second, 1, merge)
-    before = oracle.spark_rows(store.current())
-    store.upsert(second, 1, merge)  # replay of the last batch
-    assert not oracle.diff(oracle.spark_rows(store.current()), before)
-    assert store._commits().select("version").distinct().count() == 2
-    want = current_instruments(changes)
-    live_rows = store.current().where("instrument IS NOT NULL")
-    assert not oracle.diff(oracle.spark_rows(live_rows.select(*want.columns)),
-                           oracle.spark_rows(want))
+    # Each of the four micro-batches wrote a folder of its own.
+    files = spark.read.parquet(f"{out}/store").select("writer").distinct().count()
+    assert files == 4
+
+
+def test_replayed_batch_changes_nothing(spark, sf_dir, landing):
+    changes = read_table(spark, sf_dir, "instrument_changes")
+    for batch_id, rest in ((0, 0), (1, 1), (1, 1)):  # the last one is a replay
+        runs.write_batch(changes.where(f"change_id % 2 = {rest}"), f"{landing}/../replay", batch_id)
+    got = runs.read_batches(spark, f"{landing}/../replay", changes.schema)
+    assert got.count() == changes.count()
+    runs.compact_batches(current_instruments(got), f"{landing}/../compact")
+    compact = runs.read_batches(spark, f"{landing}/../compact", changes.schema)
+    assert not oracle.diff(oracle.spark_rows(compact.select("isin", "change_id")),
+                           oracle.spark_rows(current_instruments(changes).select("isin", "change_id")))
 
 
 def test_kv_store_independent_of_batching(spark, sf_dir, landing):
     pieces = _split(sf_dir, landing, "topic_messages", 3)
     _land(landing, "topic_messages", pieces, 0, 3)
     one = jobs.hydrate_kv_store_batched(spark, landing, f"{landing}/../a")
-    many = jobs.hydrate_kv_store_batched(spark, landing, f"{landing}/../b", write_batch=7,
+    many = jobs.hydrate_kv_store_batched(spark, landing, f"{landing}/../b", records_per_file=7,
                                          max_files_per_trigger=1)
     assert not oracle.diff(oracle.spark_rows(one), oracle.spark_rows(many))
-    files = spark.read.parquet(f"{landing}/../b/store/data").inputFiles()
+    files = spark.read.parquet(f"{landing}/../b/store").inputFiles()
     assert files
     counts = [pq.read_metadata(f.replace("file:", "")).num_rows for f in files]
     assert max(counts) <= 7
@@ -125,41 +117,6 @@ def test_live_enrichment_keeps_state_across_batches(spark, landing):
     assert got == {"t1": (True, "v1"), "t0": (False, None), "t2": (False, None)}
 
 
-def test_upsert_reads_only_touched_bucket_folders(spark, sf_dir, landing):
-    from oracle import plan_text
-    from refenrich.streaming.store import KeyedStore, latest_wins
-    store = KeyedStore(spark, f"{landing}/../pruned", "isin", jobs.INSTRUMENT_STORE_ROW,
-                       buckets=8).ensure()
-    changes = read_table(spark, sf_dir, "instrument_changes").where("isin IS NOT NULL")
-    store.upsert(changes, 0, latest_wins("isin", ["change_id"]))
-    plan = plan_text(store.current(buckets=[3]))
-    assert "PartitionFilters: [isnotnull(bucket" in plan and "bucket#" in plan
-    rows = store.current(buckets=[3]).collect()
-    assert rows and all(
-        r.isin in {x.isin for x in store.current().collect()} for r in rows[:5])
-
-
-def test_store_refuses_another_bucket_count(spark, landing):
-    import pytest as _pytest
-    from refenrich.streaming.store import KeyedStore
-    path = f"{landing}/../layout_store"
-    KeyedStore(spark, path, "isin", jobs.INSTRUMENT_STORE_ROW, buckets=8).ensure()
-    KeyedStore(spark, path, "isin", jobs.INSTRUMENT_STORE_ROW, buckets=8).ensure()
-    with _pytest.raises(ValueError):
-        KeyedStore(spark, path, "isin", jobs.INSTRUMENT_STORE_ROW, buckets=16).ensure()
-
-
-def test_window_join_across_micro_batches(spark, sf_dir, landing):
-    # Both inputs arrive as several files, one per micro-batch; pairs whose
-    # two sides land in different micro-batches must still be found.
-    for name in ("trades", "instrument_changes"):
-        _land(landing, name, _split(sf_dir, landing, name, 3), 0, 3)
-    got = jobs.trade_instrument_window_join(spark, landing, f"{landing}/../wj",
-                                            max_files_per_trigger=1)
-    con = oracle.duck(sf_dir)
-    assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(con, jobs.WINDOW_PAIRS_SQL))
-
-
 def test_topic_enrichment_does_not_depend_on_batches(spark, sf_dir, landing):
     pieces = _split(sf_dir, landing, "topic_messages", 3)
     want = oracle.duck_rows(oracle.duck(sf_dir), jobs.TOPIC_ENRICHMENT_SQL)
@@ -215,3 +172,58 @@ def test_new_checkpoint_updates_an_existing_store(spark, sf_dir, landing):
     got = jobs.hydrate_instrument_store(spark, landing, out, checkpoint_dir=f"{landing}/../renewed-checkpoint")
     want = jobs.hydrate_instrument_store(spark, sf_dir, f"{landing}/../whole")
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+STREAMED = {
+    "stream_enrich_drop_misses": (jobs.stream_enrich_drop_misses, jobs.ENRICHED_MATCHES_SQL),
+    "found_not_found_routing": (jobs.found_not_found_routing, jobs.FOUND_NOT_FOUND_SQL),
+    "hydrate_instrument_store": (jobs.hydrate_instrument_store, jobs.LIVE_INSTRUMENT_STORE_SQL),
+    "hydrate_kv_store_batched": (jobs.hydrate_kv_store_batched, jobs.KV_STORE_SQL),
+    "instrument_table_from_topic": (jobs.instrument_table_from_topic, jobs.TOPIC_INSTRUMENT_TABLE_SQL),
+    "stream_drop_redeliveries": (jobs.stream_drop_redeliveries, jobs.DISTINCT_TRADES_SQL),
+    "trade_instrument_window_join": (windows.trade_instrument_window_join, windows.WINDOW_PAIRS_SQL),
+    "window_join_park": (windows.window_join_park, windows.PAIRED_OR_PARKED_SQL),
+    "stalled_orders": (orders.stalled_orders, orders.STALLED_ORDERS_SQL),
+}
+STREAMS = ("trades", "instrument_changes", "topic_messages")
+
+
+@pytest.mark.parametrize("name", sorted(STREAMED))
+def test_jobs_take_streams_from_the_caller(spark, sf_dir, landing, name):
+    job, sql = STREAMED[name]
+    looked_up = name in ("stream_enrich_drop_misses", "found_not_found_routing")
+    source = {t: read_table(spark, sf_dir, t) if looked_up and t == "instrument_changes"
+              else stream_table(spark, sf_dir, t) for t in STREAMS}
+    got = job(spark, source, f"{landing}/../given")
+    assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(oracle.duck(sf_dir), sql))
+
+
+@pytest.mark.parametrize("name", ["trade_instrument_window_join", "window_join_park", "stalled_orders"])
+def test_newest_rows_first_and_a_restart_lose_nothing(spark, sf_dir, landing, name):
+    job, sql = STREAMED[name]
+    for turn in ("late", "early"):
+        for table, time in (("trades", "event_ts"), ("instrument_changes", "changed_at")):
+            rows = read_table(spark, sf_dir, table)
+            late = F.coalesce(F.col(time) >= F.lit("2026-03-16"), F.lit(False))
+            for k in range(2):
+                (rows.where((late if turn == "late" else ~late) & (F.pmod(F.hash(time), F.lit(2)) == k)).coalesce(1)
+                 .write.mode("append").parquet(f"{landing}/{table}.parquet"))
+        got = job(spark, landing, f"{landing}/../unordered", max_files_per_trigger=1)
+    assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(oracle.duck(sf_dir), sql))
+
+
+def test_trades_are_parked_once_no_partner_can_come(spark, sf_dir, landing):
+    # Rows come in the order of their times, so little lateness is enough.
+    for table, time in (("trades", "event_ts"), ("instrument_changes", "changed_at")):
+        rows = read_table(spark, sf_dir, table).orderBy(time).toArrow()
+        _land(landing, table, [rows.slice(k * rows.num_rows // 3, -(-rows.num_rows // 3)) for k in range(3)], 0, 3)
+    out = f"{landing}/../parking"
+    got = windows.window_join_park(spark, landing, out, lateness="2 days", max_files_per_trigger=1)
+    parked = spark.read.parquet(*[f"{out}/parked/writer=*"])
+    assert parked.columns == read_table(spark, sf_dir, "trades").columns
+    assert 0.7 < parked.count() / got.where("parked").count() < 1  # the newest still wait
+    assert parked.join(got.where("not parked"), ["txn_id", "event_ts"], "left_semi").count() == 0
+    stalls = orders.stalled_orders(spark, landing, f"{landing}/../stalls", lateness="2 days", max_files_per_trigger=1)
+    want = oracle.duck_rows(oracle.duck(sf_dir), orders.STALLED_ORDERS_SQL)
+    assert not oracle.diff(oracle.spark_rows(stalls), want)
+    assert 0 < spark.read.parquet(f"{landing}/../stalls/stalls").count() < len(want)
