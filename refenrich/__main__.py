@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from refenrich.plans import changelog, enrichment, probes, reports, topics, trades
+from refenrich.plans import changelog, enrichment, positions, probes, reports, topics, trades, warehouse
 from refenrich.streaming import jobs, live, orders, windows
 
 JOBS = {
@@ -77,6 +77,12 @@ JOBS = {
     "dedupe_topic_redeliveries": jobs.dedupe_topic_redeliveries,
     "trade_instrument_window_join": windows.trade_instrument_window_join,
     "window_join_park": windows.window_join_park,
+    "route_trade_exceptions": positions.route_trade_exceptions,
+    "value_book_positions": positions.value_book_positions,
+    "match_reversals_fifo": positions.match_reversals_fifo,
+    "load_trade_warehouse": warehouse.load_trade_warehouse,
+    "gate_topic_batches": topics.gate_topic_batches,
+    "search_instruments_by_prefix": probes.search_instruments_by_prefix,
     "stalled_orders": orders.stalled_orders,
     "materialize_trade_list_view": jobs.materialize_trade_list_view,
     "enrich_trade_events_topic": jobs.enrich_trade_events_topic_job,

@@ -7,6 +7,9 @@ exactly one of them.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,31 @@ def first_match_route(*branches: tuple[Column, str], default: str | None = None)
     return expr.otherwise(F.lit(default)) if default is not None else expr
 
 
+class Output(NamedTuple):
+    """A named output: which records go there, and with which columns (all by default)."""
+
+    name: str
+    condition: Column
+    columns: list | None = None
+
+
+def write_first_matches(rows: DataFrame, path: str, outputs: list[Output]) -> None:
+    """Write each record to the first output whose condition holds, as a table of
+    its own at ``path``/<name>; records that meet no condition are dropped.
+
+    A condition on null does not hold.  The records are computed once for all
+    outputs, and outputs without records are empty tables.
+    """
+    route = first_match_route(*[(o.condition, o.name) for o in outputs])
+    routed = rows.withColumn("_output", route).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for o in outputs:
+            (routed.where(F.col("_output") == o.name).select(o.columns or rows.columns)
+             .write.mode("overwrite").parquet(f"{path}/{o.name}"))
+    finally:
+        routed.unpersist()
+
+
 def found_route(found: Column | str, hit: str = "found", miss: str = "parked") -> Column:
     found = F.col(found) if isinstance(found, str) else found
     return F.when(found, F.lit(hit)).otherwise(F.lit(miss))

@@ -10,13 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType, LongType, StringType, StructField, StructType,
-)
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from refenrich.functions.times import utc_day_end, whole_number
 from refenrich.operators.lookup import lookup_flag, lookup_inner, lookup_null_on_miss
-from refenrich.operators.routing import found_route, read_route, read_routes, write_routes
+from refenrich.operators.routing import Output, read_routes, write_first_matches, write_routes
 from refenrich.operators.scans import group_scan
 from refenrich.operators.skew import hot_keys, salted_repartition, salted_table
 from refenrich.operators.tables import current_instruments, flatten_instrument
@@ -33,15 +31,6 @@ from refenrich.sources.tables import read_instrument_changes, read_trades
 TRADE_COLUMNS = [f.name for f in TRADES.fields]
 ENRICHED_NAMES = {"name": "instrument_name", "value": "instrument_value"}
 
-# Rows of the routed enrichment output: the trade, found, the instrument's
-# attributes, and the route folder they were written under.
-ROUTED_ENRICHED_TRADES = StructType(
-    list(TRADES.fields)
-    + [StructField("found", BooleanType()), StructField("instrument_id", LongType()),
-       StructField("instrument_name", StringType()), StructField("instrument_value", MONEY),
-       StructField("country", StringType()), StructField("route", StringType())])
-
-
 def enrich_trades(trades: DataFrame, table: DataFrame) -> DataFrame:
     """Every trade with ``found`` and the instrument's attributes (null on a miss)."""
     flagged = lookup_flag(trades, table, "isin")
@@ -54,24 +43,22 @@ def enrich_trades_found_parked(spark: SparkSession, data_dir: str,
     """Enrich every trade by ISIN; found trades to the enriched output, the
     rest, unchanged, to the parking output.
 
-    One join and one write: the route column partitions the output into
-    ``route=found`` (enriched) and ``route=parked`` (original trade columns
-    plus empty attributes).  Afterwards the row counts of both routes must add
-    up to the input's, or the job fails.
+    The outputs are the tables ``found`` and ``parked`` in ``out_dir``.
+    Afterwards their row counts must add up to the input's, or the job fails.
     """
     out = output_dir(spark, "enrich_trades_found_parked", out_dir)
     trades = read_trades(spark, data_dir)
     enriched = enrich_trades(trades, current_table(spark, data_dir))
-    routed = enriched.withColumn("route", found_route("found"))
-    write_routes(routed, out)
-    result = read_routes(spark, out, routed.schema)
-    check_accounted(trades.count(), count_by(result, "route"), "enrich_trades_found_parked")
-    return result.drop("route")
+    write_first_matches(enriched, out, [Output("found", F.col("found")),
+                                        Output("parked", ~F.col("found"), TRADE_COLUMNS)])
+    found, parked = spark.read.schema(enriched.schema).parquet(f"{out}/found"), read_parked_trades(spark, out)
+    check_accounted(trades.count(), {"found": found.count(), "parked": parked.count()}, "enrich_trades_found_parked")
+    return found.unionByName(parked.withColumn("found", F.lit(False)), allowMissingColumns=True)
 
 
 def read_parked_trades(spark: SparkSession, out: str) -> DataFrame:
-    """The parked output of :func:`enrich_trades_found_parked`, as trades rows."""
-    return read_route(spark, out, "parked", ROUTED_ENRICHED_TRADES).select(*TRADE_COLUMNS)
+    """The trades that a job has parked in its output folder ``out``."""
+    return spark.read.schema(TRADES).parquet(f"{out}/parked")
 
 
 def rekey_isin_inner_enrich(spark: SparkSession, data_dir: str,
@@ -279,12 +266,11 @@ def stream_table_join_park(spark: SparkSession, data_dir: str,
     out = output_dir(spark, "stream_table_join_park", out_dir)
     trades = read_trades(spark, data_dir)
     joined = table_as_of_trade_time(trades, read_instrument_changes(spark, data_dir))
-    routed = joined.select(*TRADE_COLUMNS, "found",
-                           *flatten_instrument(joined, names=ENRICHED_NAMES),
-                           found_route("found", "enriched", "parked").alias("route"))
-    write_routes(routed, out)
-    back = read_routes(spark, out, routed.schema)
-    check_accounted(trades.count(), count_by(back, "route"), "stream_table_join_park")
+    results = joined.select(*TRADE_COLUMNS, "found", *flatten_instrument(joined, names=ENRICHED_NAMES))
+    results.write.mode("overwrite").parquet(f"{out}/enriched")
+    back = spark.read.schema(results.schema).parquet(f"{out}/enriched")
+    back.where(~F.col("found")).select(*TRADE_COLUMNS).write.mode("overwrite").parquet(f"{out}/parked")
+    check_accounted(trades.count(), {"results": back.count()}, "stream_table_join_park")
     return back.select("txn_id", "isin", "event_ts", "amount", "number", "found",
                        "instrument_id", "instrument_name", "instrument_value", "country")
 

@@ -57,6 +57,25 @@ def prefix_index_lookup(spark: SparkSession, data_dir: str,
     return hits.select("probe_id", "probe_key", "isin", *flatten_instrument(hits))
 
 
+def prefixes_of_any_length(table: DataFrame, key: str = "isin") -> DataFrame:
+    """A keyed table with a row for each ``prefix`` of each key, the whole key included.
+
+    A prefix of any length then is an equality key, where a ``startswith``
+    condition would compare every search with every key.
+    """
+    return (table.where(F.length(key) > 0)
+            .withColumn("prefix", F.explode(F.sequence(F.lit(1), F.length(key))))
+            .withColumn("prefix", F.substring(F.col(key), F.lit(1), F.col("prefix"))))
+
+
+def search_instruments_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer searches for the first characters of an ISIN, however many, with
+    every current instrument that starts with them."""
+    searches = read_lookup_probes(spark, data_dir).where(F.length("probe_key") > 0).select("probe_id", "probe_key")
+    hits = searches.join(prefixes_of_any_length(current_table(spark, data_dir)), F.col("probe_key") == F.col("prefix"))
+    return hits.select("probe_id", "probe_key", "isin", *flatten_instrument(hits))
+
+
 def _range_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return probes_of(spark, data_dir, "range").where(F.col("probe_key").isNotNull())
 
@@ -244,3 +263,10 @@ SELECT isin, change_id, instrument.instrument_id AS instrument_id, instrument.na
        instrument.value AS value, instrument.country AS country
 FROM cit ORDER BY isin
 """
+
+PREFIX_SEARCHES_SQL = f"""
+WITH {_CIT}
+SELECT p.probe_id, p.probe_key, c.isin, c.instrument.instrument_id AS instrument_id, c.instrument.name AS name,
+       c.instrument.value AS value, c.instrument.country AS country
+FROM lookup_probes p JOIN cit c ON starts_with(c.isin, p.probe_key) AND p.probe_key <> ''
+"""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refenrich.functions.keys import PREFIX_LENGTH, key_prefix
+from refenrich.functions.times import utc_date_text
 from refenrich.operators.routing import read_routes, write_routes
 from refenrich.plans.common import check_accounted, count_by, output_dir
 from refenrich.sources.registry import decode_registered
@@ -121,6 +125,53 @@ def skip_unwritable(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return back.select("topic", "partition", "offset", "writable", "reason")
 
 
+class HeldBatches(RuntimeError):
+    """Raised when batches hold more undecodable records than allowed."""
+
+
+def gate_topic_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: float = 0.02,
+                       on_bad: str = "park") -> DataFrame:
+    """Judge each topic's records of a day before release.
+
+    A batch is held back when more than ``limit`` of its records cannot be
+    decoded.  The decodable records of released batches go on to
+    ``out_dir``/released/<topic>.  Rejected records are parked in
+    ``out_dir``/quarantine with their bytes and a reason, or skipped with
+    ``on_bad`` "skip"; with "fail", a held batch ends the job before anything
+    is written.  Returns the counts and verdict of every batch.
+    """
+    if on_bad not in ("park", "skip", "fail"):
+        raise ValueError("on_bad is park, skip or fail")
+    out = output_dir(spark, "gate_topic_batches", out_dir)
+    envelope = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    checked = {topic: decode_topic(topic_records(spark, data_dir, topic), schema).select(
+        *envelope, utc_date_text("timestamp").cast("date").alias("day"), "decoded.*").persist(StorageLevel.MEMORY_AND_DISK)
+        for topic, schema in ((INSTRUMENT_TOPIC, INSTRUMENT_UPDATE_VALUE), (TRADE_TOPIC, TRADE_EVENT_VALUE))}
+    try:
+        records = reduce(DataFrame.union, [c.select("topic", "day", "status") for c in checked.values()])
+        rejected = F.count_if(F.col("status") == "rejected")
+        (records.groupBy("topic", "day").agg(
+            F.count("*").alias("records"), F.count_if(F.col("status") == "tombstone").alias("tombstones"),
+            rejected.alias("rejected"), (rejected <= F.lit(limit) * F.count("*")).alias("released"))
+         .write.mode("overwrite").parquet(f"{out}/batches"))
+        batches = spark.read.parquet(f"{out}/batches")
+        if on_bad == "fail" and (held := batches.where(~F.col("released")).count()):
+            raise HeldBatches(f"{held} batches hold more than {limit:.1%} undecodable records")
+        released = batches.where("released").select("topic", "day")
+        for topic, rows in checked.items():
+            (rows.where(F.col("status") != "rejected").join(released, ["topic", "day"], "left_semi")
+             .select("partition", "offset", "timestamp", "key", "record.*")
+             .write.mode("overwrite").parquet(f"{out}/released/{topic}"))
+        if on_bad == "park":
+            (reduce(DataFrame.union, [c.where(F.col("status") == "rejected").select(*envelope, "reason")
+                                      for c in checked.values()])
+             .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    finally:
+        for rows in checked.values():
+            rows.unpersist()
+    return batches
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above.
 
 PREFIX_KEY_APPEND_SQL = """
@@ -185,3 +236,14 @@ FROM (SELECT *, {", ".join(fields)} FROM s)
 
 DECODED_INSTRUMENT_UPDATES_SQL = _decoded_sql(INSTRUMENT_TOPIC, INSTRUMENT_UPDATE_VALUE, True)
 DECODED_TRADE_EVENTS_SQL = _decoded_sql(TRADE_TOPIC, TRADE_EVENT_VALUE, False)
+
+GATED_BATCHES_SQL = f"""
+SELECT topic, CAST(timestamp AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (status = 'tombstone') AS tombstones, count(*) FILTER (status = 'rejected') AS rejected,
+       count(*) FILTER (status = 'rejected') <= 0.02 * count(*) AS released
+FROM (
+    SELECT 'instrument-updates' AS topic, partition, "offset", status FROM ({DECODED_INSTRUMENT_UPDATES_SQL})
+    UNION ALL SELECT 'trade-events', partition, "offset", status FROM ({DECODED_TRADE_EVENTS_SQL})
+) JOIN (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_messages) USING (topic, partition, "offset")
+GROUP BY ALL
+"""

@@ -194,6 +194,7 @@ _LATEST = """
         txnref DESC NULLS LAST, isin DESC NULLS LAST, trade_date DESC NULLS LAST,
         trade_time DESC NULLS LAST, name DESC NULLS LAST, value DESC NULLS LAST,
         new_key DESC NULLS LAST, event_ts DESC NULLS LAST) = 1"""
+LATEST_AMENDMENTS = _LATEST.format(rows="trades")
 
 ORDER_FILLS_SQL = f"""
 SELECT txnref, count(*) AS fills, CAST(sum(number) AS DECIMAL(38,0)) AS quantity,
@@ -201,7 +202,7 @@ SELECT txnref, count(*) AS fills, CAST(sum(number) AS DECIMAL(38,0)) AS quantity
        CAST(sum(value * number) AS DOUBLE)
            / nullif(CAST(sum(number) FILTER (value IS NOT NULL) AS DOUBLE), 0) AS avg_price,
        min(event_ts) AS first_trade_at, max(event_ts) AS last_trade_at
-FROM ({_LATEST.format(rows='trades')}) WHERE txnref IS NOT NULL GROUP BY txnref
+FROM ({LATEST_AMENDMENTS}) WHERE txnref IS NOT NULL GROUP BY txnref
 """
 
 PARKED_VERDICTS_SQL = f"""

@@ -3,7 +3,9 @@
 import pytest
 
 import oracle
-from refenrich.plans import changelog, enrichment, probes, reports, topics, trades, upkeep
+from refenrich.plans import (
+    changelog, enrichment, positions, probes, reports, topics, trades, upkeep, warehouse,
+)
 from refenrich.streaming import jobs, orders, windows
 
 CASES = [
@@ -68,6 +70,11 @@ CASES = [
     (upkeep.triage_parked_trades, upkeep.PARKED_VERDICTS_SQL),
     (upkeep.refresh_enriched_table, upkeep.REFRESHED_TRADES_SQL),
     (upkeep.reconcile_instrument_tables, upkeep.RECONCILED_INSTRUMENTS_SQL),
+    (positions.route_trade_exceptions, positions.TRADE_EXCEPTIONS_SQL),
+    (positions.value_book_positions, positions.BOOK_POSITIONS_SQL),
+    (warehouse.load_trade_warehouse, warehouse.TRADE_FACTS_SQL),
+    (topics.gate_topic_batches, topics.GATED_BATCHES_SQL),
+    (probes.search_instruments_by_prefix, probes.PREFIX_SEARCHES_SQL),
 ]
 
 
