@@ -6,75 +6,51 @@ non-equi join: a bound's count of smaller keys gives the rank where its range
 starts, and the requested ranks are then equi-joined to the ranked keys.  The
 work is output-sensitive and needs no nested-loop or cross join.
 
-Ranks are computed with one range-partitioned sort of keys and bounds
-together.  Each task counts keys within its (contiguous) slice; a table of
-one count per partition turns local counts into global ones.  Strings order
-by code point (Spark's binary UTF-8 order).
+Keys are ranked within slices that share their first characters, to which the
+number of keys in earlier slices is added, so no task sorts all keys.  Strings
+order by code point (Spark's binary UTF-8 order).
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, IntegerType
 
 # Sort tags placing a bound before keys equal to it (counts keys < bound) or
 # after them (counts keys <= bound).
 BEFORE_EQUAL, KEY, AFTER_EQUAL = -1, 0, 1
 
-_LOCAL = StructType([
-    StructField("pid", IntegerType()), StructField("v", StringType()),
-    StructField("tag", IntegerType()), StructField("bound_id", LongType()),
-    StructField("local_before", LongType()),
-])
-
 
 def ranked_with_bounds(keys: DataFrame, key: str, bounds: DataFrame, *,
                        bound_id: str, bound: str, inclusive: str | None = None,
-                       partitions: int | None = None) -> DataFrame:
+                       slice_chars: int = 5) -> DataFrame:
     """Keys with their 0-based rank and bounds with their count of keys below.
 
     ``keys`` must hold distinct non-null ``key`` values.  Each ``bounds`` row
     (id ``bound_id``, text ``bound``) gets the number of keys strictly below
     it, or at or below it when the boolean column ``inclusive`` is true.
+    Slices share ``slice_chars`` characters.
     Result columns: v, tag (0 for keys), bound_id, before (a key's rank or a
     bound's count).
     """
-    spark = keys.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tag = (F.when(F.col(inclusive), F.lit(AFTER_EQUAL)).otherwise(F.lit(BEFORE_EQUAL))
            if inclusive else F.lit(BEFORE_EQUAL))
+    # Written once for its several uses.
     union = (keys.select(F.col(key).alias("v"), F.lit(KEY).alias("tag"),
                          F.lit(None).cast("bigint").alias("bound_id"))
              .unionByName(bounds.where(F.col(bound).isNotNull()).select(
                  F.col(bound).alias("v"), tag.cast("int").alias("tag"),
-                 F.col(bound_id).cast("bigint").alias("bound_id"))))
-    ordered = (union.repartitionByRange(n, "v", "tag").sortWithinPartitions("v", "tag")
-               .select(F.spark_partition_id().alias("pid"), "v", "tag", "bound_id"))
-    key_tag = KEY
-
-    # Defined here so Spark ships it by value: executors need not have this
-    # package installed.
-    def count_local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Keys seen before each row of one sorted partition."""
-        seen = 0
-        for pdf in batches:
-            is_key = (pdf["tag"] == key_tag).astype("int64")
-            before = is_key.cumsum() - is_key + seen
-            seen += int(is_key.sum())
-            yield pdf.assign(local_before=before.astype("int64"))
-
-    local = ordered.mapInPandas(count_local, _LOCAL).checkpoint()
-    per_part = local.groupBy("pid").agg(F.sum((F.col("tag") == KEY).cast("bigint")).alias("k"))
-    # One row per partition: a provably small table.
-    offsets = per_part.select(
-        "pid", (F.sum("k").over(Window.orderBy("pid")) - F.col("k")).alias("offset"))
-    return (local.join(F.broadcast(offsets), "pid")
-            .select("v", "tag", "bound_id",
-                    (F.col("local_before") + F.col("offset")).alias("before")))
+                 F.col(bound_id).cast("bigint").alias("bound_id")))
+             .withColumn("slice", F.substring("v", 1, slice_chars)).checkpoint())
+    earlier = Window.unboundedPreceding, -1
+    is_key = (F.col("tag") == KEY).cast("bigint")
+    # One row for each slice.
+    skipped = (union.groupBy("slice").agg(F.sum(is_key).alias("k"))
+               .select("slice", F.coalesce(F.sum("k").over(Window.orderBy("slice").rowsBetween(*earlier)), F.lit(0))
+                       .alias("skipped")))
+    within = Window.partitionBy("slice").orderBy("v", "tag").rowsBetween(*earlier)
+    return (union.withColumn("within", F.coalesce(F.sum(is_key).over(within), F.lit(0))).join(skipped, "slice")
+            .select("v", "tag", "bound_id", (F.col("within") + F.col("skipped")).alias("before")))
 
 
 def ranked_keys(ranked: DataFrame) -> DataFrame:

@@ -1,147 +1,54 @@
-"""Running computations within groups, without one task per group.
+"""Running values within groups, without one task per group.
 
-``lead`` (the next row's value) and running maxima are window functions;
-partitioned by a key that may hold a third of all rows, they would put that
-key in one task.  ``group_scan`` range-partitions rows on (group, order)
-instead, so a large group spreads over several contiguous, evenly sized
-partitions.  Each task computes its slice with pandas; only groups that
-straddle a partition boundary (at most two per partition) need a fix-up from
-the neighbouring partitions, and that table is small by construction.
+A window over a whole group sorts it in one task, and a group may hold a third
+of all rows.  ``group_scan`` windows over parts of a group instead, such as its
+days, and adds what earlier and later parts contribute from a small table with
+one row for each part.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 
-def group_scan(df: DataFrame, group: str, order: list[Column], *, lead: str | None = None,
-               max_before: str | None = None, position: str | None = None,
-               partitions: int | None = None) -> DataFrame:
+def group_scan(df: DataFrame, group: str, part: Column, order: list[Column], *, lead: str | None = None,
+               max_before: str | None = None, position: str | None = None) -> DataFrame:
     """Rows of ``df`` with a non-null ``group``, plus per-group running columns.
 
-    ``order`` must totally order each group.  Adds, as requested:
+    ``order`` must totally order each group, and ``part`` must never fall along
+    it, so that parts are stretches of the group.  Adds, as requested:
 
-    * ``<lead>_next``: the value of column ``lead`` on the next row of the
-      group (null on its last row);
+    * ``<lead>_next``: the value of ``lead``, by which ``order`` starts, on the
+      next row of the group (null on its last row);
     * ``<max_before>_max_before``: the greatest non-null value of column
       ``max_before`` over the earlier rows of the group (null on the first);
     * ``position``: the row's 0-based position within its group.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(group).asc()] + order
-    ranged = (df.where(F.col(group).isNotNull()).repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys).withColumn("_pid", F.spark_partition_id()))
-    types = {f.name: f.dataType for f in ranged.schema.fields}
-    extra = [StructField("_local", LongType()), StructField("_last", BooleanType())]
+    rows = df.where(F.col(group).isNotNull()).withColumn("_part", part)
+    within = Window.partitionBy(group, "_part").orderBy(*order)
+    parts = Window.partitionBy("_group").orderBy("_of")
+    earlier = Window.unboundedPreceding, -1
+    totals, carried, local = [F.count("*").alias("_rows")], [], {}
+    if position:
+        carried.append(F.coalesce(F.sum("_rows").over(parts.rowsBetween(*earlier)), F.lit(0)).alias("_skipped"))
+        local[position] = F.row_number().over(within) - 1
     if lead:
-        extra.append(StructField("_lead", types[lead]))
+        totals.append(F.min(lead).alias("_least"))
+        carried.append(F.lead("_least").over(parts).alias("_following"))
+        local[f"{lead}_next"] = F.lead(lead).over(within)
     if max_before:
-        extra.append(StructField("_maxb", types[max_before]))
-    schema = StructType(ranged.schema.fields + extra)
-    group_col, lead_col, max_col = group, lead, max_before
-
-    # Defined here so Spark ships it by value with the query.  Batches are
-    # processed one at a time with a carried state, so memory stays bounded
-    # by the batch size however large the partition is.  The last row of each
-    # batch is held back until the next batch shows whether its group goes on.
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None                      # rows not yet emitted (at most one)
-        carry_group, carry_count, carry_max = None, 0, None
-
-        def process(work: pd.DataFrame, final: bool):
-            g = work[group_col]
-            run = (g != g.shift()).cumsum()
-            first = (run == 1).to_numpy()
-            continues = carry_group is not None and g.iloc[0] == carry_group
-            by_run = work.groupby(run, sort=False)
-            local = by_run.cumcount().astype("int64")
-            if continues:
-                local = local + first.astype("int64") * carry_count
-            out = work.assign(_local=local, _last=(run != run.shift(-1)))
-            if lead_col:
-                nxt = by_run[lead_col].shift(-1)
-                out["_lead"] = nxt.astype("Int64") if nxt.dtype.kind in "iuf" else nxt
-            if max_col:
-                running = by_run[max_col].cummax().groupby(run).ffill()
-                before = running.groupby(run).shift(1)
-                if continues and carry_max is not None:
-                    head = before[first].fillna(carry_max)
-                    before[first] = head.where(head >= carry_max, carry_max)
-                out["_maxb"] = before
-            if final:
-                return out, None
-            return out.iloc[:-1], out.iloc[-1:]
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            work = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
-            done, last = process(work, final=False)
-            if not done.empty:
-                yield done
-            # State before the held row: its group, its position and the
-            # running maximum before it.
-            carry_group = last[group_col].iloc[0]
-            carry_count = int(last["_local"].iloc[0])
-            carry_max = last["_maxb"].iloc[0] if max_col else None
-            if carry_max is not None and pd.isna(carry_max):
-                carry_max = None
-            held = last[list(pdf.columns)].reset_index(drop=True)
-        if held is not None:
-            done, _ = process(held, final=True)
-            yield done
-
-    # Materialized once: range bounds come from sampling, so every later use
-    # must see this same partitioning.
-    local = ranged.mapInPandas(scan, schema).checkpoint()
-
-    # First and last group of every partition: one row per partition.
-    edges = local.groupBy("_pid").agg(F.min(group).alias("first"),
-                                      F.max(group).alias("last")).collect()
-    seen: dict = {}
-    for row in edges:
-        for g in {row["first"], row["last"]}:
-            seen.setdefault(g, set()).add(row["_pid"])
-    straddling = [g for g, pids in seen.items() if len(pids) > 1]
-
-    result = local
-    if straddling:
-        aggs = [F.count("*").alias("_n")]
-        if lead:
-            aggs.append(F.min_by(lead, "_local").alias("_first"))
-        if max_before:
-            aggs.append(F.max(max_before).alias("_pmax"))
-        per_part = (local.where(F.col(group).isin(straddling)).groupBy(group, "_pid").agg(*aggs))
-        w = Window.partitionBy(group).orderBy("_pid")
-        before = w.rowsBetween(Window.unboundedPreceding, -1)
-        cols = [group, "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")]
-        if lead:
-            cols.append(F.lead("_first").over(w).alias("_next_first"))
-        if max_before:
-            cols.append(F.max("_pmax").over(before).alias("_carried_max"))
-        # At most two rows per partition: a provably small table.
-        fixes = per_part.select(*cols)
-        result = local.join(F.broadcast(fixes), [group, "_pid"], "left")
-    else:
-        result = local.withColumn("_offset", F.lit(0).cast("bigint"))
-        if lead:
-            result = result.withColumn("_next_first", F.lit(None).cast(types[lead]))
-        if max_before:
-            result = result.withColumn("_carried_max", F.lit(None).cast(types[max_before]))
-
+        totals.append(F.max(max_before).alias("_greatest"))
+        carried.append(F.max("_greatest").over(parts.rowsBetween(*earlier)).alias("_highest"))
+        local[f"{max_before}_max_before"] = F.max(max_before).over(within.rowsBetween(*earlier))
+    sums = (rows.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_of")).agg(*totals)
+            .select("_group", "_of", *carried))
+    joined = rows.withColumns(local).join(
+        sums, (F.col(group) == F.col("_group")) & F.col("_part").eqNullSafe(F.col("_of")))
     if position:
-        result = result.withColumn(position, F.col("_local") + F.coalesce("_offset", F.lit(0)))
+        joined = joined.withColumn(position, F.col(position) + F.col("_skipped"))
     if lead:
-        result = result.withColumn(f"{lead}_next", F.when(F.col("_last"), F.col("_next_first"))
-                                   .otherwise(F.col("_lead")))
+        joined = joined.withColumn(f"{lead}_next", F.coalesce(f"{lead}_next", "_following"))
     if max_before:
-        result = result.withColumn(f"{max_before}_max_before",
-                                   F.greatest("_maxb", "_carried_max"))
-    return result.drop("_pid", "_local", "_last", "_lead", "_maxb", "_offset", "_next_first",
-                       "_carried_max")
+        joined = joined.withColumn(f"{max_before}_max_before", F.greatest(f"{max_before}_max_before", "_highest"))
+    return joined.drop("_part", "_group", "_of", "_skipped", "_following", "_highest")

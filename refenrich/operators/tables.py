@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refenrich.functions.times import whole_number
+from refenrich.operators.scans import group_scan
+from refenrich.operators.temporal import DAY_MS
 
 INSTRUMENT_FIELDS = ["instrument_id", "name", "value", "country"]
 
@@ -89,8 +91,7 @@ def version_history(changes: DataFrame) -> DataFrame:
     kept = (versions.groupBy("isin", "epoch_ms")
             .agg(F.max_by(F.struct("change_id", "instrument"), "change_id").alias("v"))
             .select("isin", "epoch_ms", "v.change_id", "v.instrument"))
-    from refenrich.operators.scans import group_scan
-    scanned = group_scan(kept, "isin", [F.col("epoch_ms").asc()], lead="epoch_ms")
+    scanned = group_scan(kept, "isin", F.floor(F.col("epoch_ms") / DAY_MS), [F.col("epoch_ms")], lead="epoch_ms")
     return scanned.select(
         "isin",
         F.col("epoch_ms").alias("valid_from_ms"),

@@ -8,82 +8,54 @@ all of its facts with all of its versions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refenrich.operators.scans import group_scan
-
 DAY_MS = 86_400_000
 DAY_MICROS = 86_400_000_000
 
 
-def _closed_interval_buckets(v: DataFrame, width: int, lo: int, hi: int) -> DataFrame:
-    """Explode closed intervals [_s, _e) into the buckets they touch.
-
-    Buckets are clamped to [lo, hi], the buckets the facts occupy, so a long
-    interval never produces rows no fact can reach.
-    """
-    first = F.greatest(F.floor(F.col("_s") / width), F.lit(lo))
-    last = F.least(F.floor((F.col("_e") - 1) / width), F.lit(hi))
-    return (v.where(F.col("_e").isNotNull() & (F.col("_e") > F.col("_s")))
-            .withColumn("_b0", first).withColumn("_b1", last)
-            .where(F.col("_b0") <= F.col("_b1"))
-            .withColumn("_b", F.explode(F.sequence("_b0", "_b1")))
-            .drop("_b0", "_b1"))
-
-
 def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: Column,
               fact_time: Column, version_key: Column, version_start: Column,
               version_order: Column, payload: Column, bucket_width: int,
-              out: str = "version", max_buckets: int = 4096) -> DataFrame:
+              out: str = "version") -> DataFrame:
     """Attach to every fact the version in force at its time (left join).
 
     The version for a fact is the one with the greatest (start, order) among
     versions of the same key whose start is at or before the fact's time.
     Times are comparable BIGINTs (epoch milliseconds or microseconds), and
     ``bucket_width`` is in the same unit.  The chosen version's ``payload``
-    is added as struct column ``out``; it is null when no version applies.
+    is added as column ``out``; it is null when no version applies.
     Every fact row is kept exactly once.
 
-    Plan: versions become validity intervals [start, next start) with a
-    grouped scan of the version table (no key is sorted in one task).
-    Closed intervals are exploded into time buckets and equi-joined on
-    (key, bucket); each key's open-ended
-    latest version is joined on the key alone.  Both right sides hold at most
-    one matching row per fact, so the output never grows beyond the facts.
+    Plan: time is cut into buckets, such as days.  A version is in force from
+    its start to the next one in its bucket, or to the bucket's end.  What is
+    in force when a bucket begins is carried over from earlier ones, for those
+    (key, bucket) pairs only that hold facts.  Facts then join on key and
+    bucket and find one version at most, so no key is sorted or joined as a whole.
     """
     v = versions.select(version_key.alias("_k"), version_start.cast("bigint").alias("_s"),
-                        version_order.alias("_o"), payload.alias("_p"))
-    v = v.where(F.col("_k").isNotNull() & F.col("_s").isNotNull())
-    # Next start within the key, computed without gathering a key in one task.
-    v = group_scan(v, "_k", [F.col("_s").asc(), F.col("_o").asc()], lead="_s").withColumnRenamed(
-        "_s_next", "_e")
-
+                        version_order.alias("_o"), F.struct(payload.alias("p")).alias("_p"))
+    v = v.where(F.col("_k").isNotNull() & F.col("_s").isNotNull()).withColumn("_b", F.floor(F.col("_s") / bucket_width))
     f = facts.withColumn("_fk", fact_key).withColumn("_ft", fact_time.cast("bigint"))
-    bounds = (f.where(F.col("_fk").isNotNull() & F.col("_ft").isNotNull())
-              .agg(F.min("_ft").alias("lo"), F.max("_ft").alias("hi")).first())
-    if bounds is None or bounds["lo"] is None:
-        width, lo, hi = bucket_width, 0, -1
-    else:
-        # Buckets never outnumber max_buckets across the facts' time span, so
-        # a long-lived version explodes into a bounded number of rows.
-        span = int(bounds["hi"]) - int(bounds["lo"]) + 1
-        width = max(bucket_width, -(-span // max_buckets))
-        lo, hi = int(bounds["lo"]) // width, int(bounds["hi"]) // width
-    f = f.withColumn("_fb", F.floor(F.col("_ft") / width))
-
-    closed = _closed_interval_buckets(v, width, lo, hi).select(
-        F.col("_k").alias("_ck"), F.col("_b").alias("_cb"), F.col("_s").alias("_cs"),
-        F.col("_e").alias("_ce"), F.col("_p").alias("_cp"))
-    opened = v.where(F.col("_e").isNull()).select(
-        F.col("_k").alias("_lk"), F.col("_s").alias("_ls"), F.col("_p").alias("_lp"))
-
-    joined = (f.join(closed, (F.col("_fk") == F.col("_ck")) & (F.col("_fb") == F.col("_cb"))
-                     & (F.col("_cs") <= F.col("_ft")) & (F.col("_ft") < F.col("_ce")), "left")
-              .join(opened, (F.col("_fk") == F.col("_lk")) & (F.col("_ls") <= F.col("_ft")),
-                    "left"))
-    return (joined.withColumn(out, F.coalesce("_cp", "_lp"))
-            .drop("_fk", "_ft", "_fb", "_ck", "_cb", "_cs", "_ce", "_cp", "_lk", "_ls", "_lp"))
+    f = f.withColumn("_fb", F.floor(F.col("_ft") / bucket_width))
+
+    started = v.select("_k", "_b", "_s", F.lead("_s").over(
+        Window.partitionBy("_k", "_b").orderBy("_s", "_o")).alias("_e"), "_p")
+    ends = v.groupBy("_k", "_b").agg(F.min("_s").alias("_e"), F.max_by("_p", F.struct("_s", "_o")).alias("_p"))
+    asked = (f.where(F.col("_fk").isNotNull() & F.col("_fb").isNotNull())
+             .groupBy(F.col("_fk").alias("_k"), F.col("_fb").alias("_b")).agg(F.lit(True).alias("_asked")))
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ends.join(asked, ["_k", "_b"], "full")
+               .select("_k", "_b", "_e", F.last("_p", ignorenulls=True).over(earlier).alias("_p"), "_asked")
+               .where(F.col("_asked") & F.col("_p").isNotNull())
+               .select("_k", "_b", F.lit(None).cast("bigint").alias("_s"), "_e", "_p"))
+    in_force = started.unionByName(carried)
+    condition = ((F.col("_fk") == F.col("_k")) & (F.col("_fb") == F.col("_b"))
+                 & (F.col("_s").isNull() | (F.col("_s") <= F.col("_ft")))
+                 & (F.col("_e").isNull() | (F.col("_ft") < F.col("_e"))))
+    return (f.join(in_force, condition, "left").withColumn(out, F.col("_p.p"))
+            .drop("_fk", "_ft", "_fb", "_k", "_b", "_s", "_e", "_p"))
 
 
 def interval_buckets(t: Column, before: int, after: int, width: int) -> Column:

@@ -3,7 +3,7 @@ profiles and versioned re-keying."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refenrich.functions.keys import key_bucket, key_concat
@@ -18,6 +18,8 @@ from refenrich.sources.tables import read_instrument_changes
 
 # Number of partitions of the staging area for versioned keys.
 STAGING_BUCKETS = 12
+# Log positions of an ISIN that are windowed over together.
+POSITIONS_PER_PART = 1_000_000
 
 
 def compact_instrument_changelog(spark: SparkSession, data_dir: str,
@@ -53,10 +55,15 @@ def instrument_version_history(spark: SparkSession, data_dir: str,
     return spark.read.schema(history.schema).parquet(out)
 
 
+def log_part() -> Column:
+    """The stretch of the changelog that a change lies in."""
+    return F.floor(F.col("change_id") / POSITIONS_PER_PART)
+
+
 def _with_prior_max(changes: DataFrame) -> DataFrame:
     """Each change with the latest changed_at among earlier changes of its
     ISIN (by change_id), from a grouped scan rather than a per-ISIN window."""
-    scanned = group_scan(changes, "isin", [F.col("change_id").asc()], max_before="changed_at")
+    scanned = group_scan(changes, "isin", log_part(), [F.col("change_id")], max_before="changed_at")
     return scanned.withColumnRenamed("changed_at_max_before", "prior_max_changed_at")
 
 
@@ -185,7 +192,7 @@ def instrument_attribute_changes(spark: SparkSession, data_dir: str) -> DataFram
     live = (read_instrument_changes(spark, data_dir)
             .where(F.col("isin").isNotNull() & F.col("instrument").isNotNull())
             .select("isin", "change_id", "instrument"))
-    numbered = group_scan(live, "isin", [F.col("change_id").asc()], position="pos")
+    numbered = group_scan(live, "isin", log_part(), [F.col("change_id")], position="pos")
     prev = numbered.select(F.col("isin").alias("_pisin"), (F.col("pos") + 1).alias("_ppos"),
                            F.col("change_id").alias("prev_change_id"),
                            F.col("instrument").alias("_prev"))

@@ -152,7 +152,7 @@ def end_of_day_store(changes: DataFrame, dates: DataFrame) -> DataFrame:
     # far in time order: a running maximum from a grouped scan.
     ordered = changes.where(F.col("isin").isNotNull()).select(
         "isin", "change_id", F.unix_micros("changed_at").alias("t"))
-    scanned = group_scan(ordered, "isin", [F.col("t").asc(), F.col("change_id").asc()],
+    scanned = group_scan(ordered, "isin", F.floor(F.col("t") / DAY_MICROS), [F.col("t"), F.col("change_id")],
                          max_before="change_id")
     states = scanned.withColumn(
         "state_id", F.greatest("change_id", "change_id_max_before"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from refenrich.functions.keys import PREFIX_LENGTH, key_bucket, key_concat, key_prefix
 from refenrich.functions.times import trade_time_millis
 from refenrich.operators.lookup import lookup_prefix
-from refenrich.operators.positions import group_positions
 from refenrich.operators.routing import read_routes, write_routes
+from refenrich.operators.scans import group_scan
 from refenrich.operators.tables import latest_per_key
 from refenrich.plans.common import check_accounted, count_by, output_dir
 from refenrich.sources.schemas import TRADES
@@ -154,7 +154,7 @@ def list_view_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Positions are ranks in arrival order within each reference, computed
     without building the lists and without sorting a whole reference in one
-    task (see ``operators.positions``).  Rows tied on the arrival order are
+    task (see ``operators.scans``).  Rows tied on the arrival order are
     interchangeable; isin and number break the tie so positions never depend
     on the order tasks see rows.
     """
@@ -162,7 +162,7 @@ def list_view_elements(spark: SparkSession, data_dir: str) -> DataFrame:
         "txnref", *_list_element())
     order = [F.col("received_at").asc(), F.col("txn_id").asc(), F.col("amount").asc_nulls_first(),
              F.col("isin").asc_nulls_first(), F.col("number").asc_nulls_first()]
-    positioned = group_positions(trades, "txnref", order)
+    positioned = group_scan(trades, "txnref", F.date_trunc("day", "received_at"), order, position="pos")
     return positioned.select("txnref", F.col("pos").cast("int").alias("pos"), *_list_element())
 
 

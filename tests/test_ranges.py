@@ -15,7 +15,7 @@ def test_ranks_and_bound_counts_match_brute_force(spark):
     kdf = spark.createDataFrame([(k,) for k in keys], "isin string")
     bdf = spark.createDataFrame(bounds, "bound_id bigint, bound string, inclusive boolean")
     ranked = ranked_with_bounds(kdf, "isin", bdf, bound_id="bound_id", bound="bound",
-                                inclusive="inclusive", partitions=5)
+                                inclusive="inclusive", slice_chars=2)
     code_order = sorted(keys, key=lambda s: s.encode("utf-8"))
     assert [r.key for r in ranked_keys(ranked).orderBy("rank").collect()] == code_order
     counts = {r.bound_id: r.before for r in bound_counts(ranked).collect()}
