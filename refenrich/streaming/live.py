@@ -1,165 +1,121 @@
-"""Live enrichment: trades enriched from instrument state that the
-changelog stream keeps changing.
-
-Both streams are tagged and unioned, grouped by a hash bucket of the ISIN,
-and fed to a stateful processor whose state holds, per ISIN, the instrument
-as last changed.  Within a micro-batch an ISIN's rows are ordered by time
-(changes before trades at the same instant, then change_id), so each trade
-sees the state at its own time; across micro-batches the order is arrival
-order, and a later change never revises a trade already emitted.
-"""
+"""Live enrichment: trades enriched from instrument state that the changelog
+stream keeps changing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from bisect import bisect_right
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType, BooleanType, LongType, StringType, StructField, StructType, TimestampType,
-)
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from refenrich.operators.tables import flatten_instrument
 from refenrich.plans.common import output_dir
-from refenrich.sources.schemas import MONEY
-from refenrich.sources.tables import stream_table
-from refenrich.streaming.runs import checkpoint_location, run_until_caught_up, use_rocksdb_state
-
-LIVE_OUTPUT = StructType([
-    StructField("txn_id", StringType()), StructField("isin", StringType()),
-    StructField("event_ts", TimestampType()), StructField("found", BooleanType()),
-    StructField("instrument_id", LongType()), StructField("instrument_name", StringType()),
-    StructField("instrument_value", MONEY), StructField("country", StringType()),
-])
-STATE = StructType([
-    StructField("present", BooleanType()), StructField("instrument_id", LongType()),
-    StructField("name", StringType()), StructField("value", MONEY),
-    StructField("country", StringType()),
-])
-ATTRS = ["instrument_id", "name", "value", "country"]
-
-
-def tagged_inputs(trades: DataFrame, changes: DataFrame) -> DataFrame:
-    """One stream of changes (kind 0) and trades (kind 1), flat columns."""
-    null = F.lit(None)
-    c = changes.where(F.col("isin").isNotNull()).select(
-        "isin", F.lit(0).alias("kind"), F.col("changed_at").alias("t"),
-        F.col("change_id").alias("seq"), null.cast("string").alias("txn_id"),
-        F.col("instrument").isNotNull().alias("present"),
-        *[F.col(f"instrument.{a}").alias(a) for a in ATTRS])
-    t = trades.where(F.col("isin").isNotNull()).select(
-        "isin", F.lit(1).alias("kind"), F.col("event_ts").alias("t"),
-        null.cast("bigint").alias("seq"), "txn_id", null.cast("boolean").alias("present"),
-        *[null.cast(f.dataType).alias(f.name) for f in STATE.fields if f.name in ATTRS])
-    return c.unionByName(t)
-
-
-STATE_ENTRY = StructType([StructField("isin", StringType())] + list(STATE.fields))
-BUCKET_STATE = StructType([StructField("entries", ArrayType(STATE_ENTRY))])
-# Hash buckets of ISINs; each holds the instrument state of its ISINs in one
-# state value, so a micro-batch costs one state read and write per bucket.
-DEFAULT_STATE_BUCKETS = 64
-
-
-def live_instrument_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               checkpoint_dir: str | None = None,
-                               max_files_per_trigger: int | None = None,
-                               state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """Enrich streamed trades from live instrument state; returns the emitted
-    enriched trades (trades with a null ISIN are not looked up).
-
-    Rows are grouped by a hash bucket of the ISIN; the processor sorts a
-    bucket's rows of the micro-batch by (ISIN, time, changes first, change
-    id) and works out, with vectorized pandas, which change (from this batch
-    or from the stored state) each trade sees.
+from refenrich.plans.enrichment import ENRICHED_NAMES, table_as_of_trade_time
+from refenrich.sources.schemas import INSTRUMENT
+from refenrich.sources.tables import Source, stream_table
+from refenrich.streaming.keyed import process_by_key, timer_after
+from refenrich.streaming.runs import checkpoint_location, read_state, run_into
+from refenrich.streaming.windows import LATENESS
+
+ATTRIBUTES = "instrument_id long, name string, value decimal(18,2), country string"
+CHANGE = f"changed_at timestamp, change_id long, listed boolean, {ATTRIBUTES}"
+WAITING = "txn_id string, event_ts timestamp"
+OUTPUT = ("txn_id string, isin string, event_ts timestamp, found boolean, instrument_id long, "
+          "instrument_name string, instrument_value decimal(18,2), country string")
+ENRICHED = Row(*[column.split()[0] for column in OUTPUT.split(", ")])
+
+
+class LiveInstruments(StatefulProcessor):
+    """Keeps an instrument's changes, and its trades until no earlier change can come."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._changes = handle.getListState("changes", CHANGE)
+        self._waiting = handle.getListState("waiting", WAITING)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        changes, trades = [], []
+        for r in rows:
+            if r.is_trade:
+                trades.append((r.txn_id, r.at))
+            else:
+                changes.append((r.at, r.change_id, r.listed, r.instrument_id, r.name, r.value, r.country))
+        if changes:
+            self._changes.appendList(changes)
+        if trades:
+            self._waiting.appendList(trades)
+            self._handle.registerTimer(timer_after(min(at for _, at in trades)))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        waiting = list(self._waiting.get())
+        due = [trade for trade in waiting if timer_after(trade[1]) <= watermark]
+        if not due:
+            return
+        changes = sorted(self._changes.get(), key=lambda c: c[:2])
+        times = [at for at, *_ in changes]
+        for txn_id, at in due:
+            place = bisect_right(times, at)
+            listed, *instrument = changes[place - 1][2:] if place else [False] + [None] * 4
+            yield ENRICHED(txn_id, key[0], at, listed, *instrument)
+        later = [trade for trade in waiting if timer_after(trade[1]) > watermark]
+        self._waiting.clear()
+        if later:
+            self._waiting.put(later)
+            self._handle.registerTimer(timer_after(min(at for _, at in later)))
+        # Trades to come need the newest change up to the watermark, and later ones.
+        past = sum(timer_after(at) <= watermark for at in times)
+        if past > 1:
+            self._changes.put(changes[past - 1:])
+
+    def close(self) -> None:
+        pass
+
+
+def live_instrument_enrichment(spark: SparkSession, source: Source, out_dir: str | None = None,
+                               checkpoint_dir: str | None = None, lateness: str = LATENESS, spread: int = 4,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Enrich each trade with its instrument as it stood at the trade's time, from two live streams.
+
+    A trade waits until the newest row is ``lateness`` ahead, when no change
+    before it can come any more, and is then written to ``out_dir``.  So the
+    order of arrival, the batches and restarts change nothing.  The result adds
+    the trades that still wait, enriched from the changes known so far.  Trades
+    without an ISIN are not looked up.  The trades of an ISIN are spread over
+    ``spread`` keys, each with its own copy of the changes.
     """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-
-    use_rocksdb_state(spark)
     out = output_dir(spark, "live_instrument_enrichment", out_dir)
-    trades = stream_table(spark, data_dir, "trades", max_files_per_trigger)
-    changes = stream_table(spark, data_dir, "instrument_changes", max_files_per_trigger)
-    bucket_state = BUCKET_STATE
-    attrs = ATTRS
-    cols = ["present"] + ATTRS
-
-    def clean(v):
-        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-    # Defined here so Spark ships it by value with the query.
-    class LiveInstruments(StatefulProcessor):
-        def init(self, handle):
-            self.table = handle.getValueState("instruments", bucket_state)
-
-        def handleInputRows(self, key, rows, timerValues):
-            pdf = pd.concat(list(rows), ignore_index=True)
-            pdf = pdf.sort_values(["isin", "t", "kind", "seq"], kind="stable",
-                                  na_position="last").reset_index(drop=True)
-            isins = pdf["isin"].to_numpy()
-            is_change = (pdf["kind"] == 0).to_numpy()
-            values = pdf[cols].astype(object).to_numpy()
-            # Position of the latest change at or before each row, per ISIN.
-            pos = pd.Series(np.where(is_change, np.arange(len(pdf)), -1))
-            last_change = pos.groupby(isins).cummax().to_numpy()
-
-            stored = {}
-            if self.table.exists():
-                for entry in self.table.get()[0] or []:
-                    stored[entry[0]] = tuple(entry[1:])
-
-            trade_pos = np.flatnonzero(~is_change)
-            if len(trade_pos):
-                src = last_change[trade_pos]
-                picked = np.empty((len(trade_pos), len(cols)), dtype=object)
-                in_batch = src >= 0
-                picked[in_batch] = values[src[in_batch]]
-                missing = np.flatnonzero(~in_batch)
-                if len(missing):
-                    default = (False,) + (None,) * len(attrs)
-                    picked[missing] = np.array(
-                        [stored.get(i, default) for i in isins[trade_pos[missing]]], dtype=object)
-                present = np.array([clean(v) is not None and bool(v) for v in picked[:, 0]],
-                                   dtype=bool)
-
-                def attr(i):
-                    return [clean(v) if f else None for v, f in zip(picked[:, i], present)]
-
-                trades_rows = pdf.iloc[trade_pos]
-                yield pd.DataFrame({
-                    "txn_id": trades_rows["txn_id"].tolist(),
-                    "isin": trades_rows["isin"].tolist(),
-                    "event_ts": trades_rows["t"].tolist(), "found": present.tolist(),
-                    "instrument_id": pd.array(
-                        [None if v is None else int(v) for v in attr(1)], dtype="Int64"),
-                    "instrument_name": attr(2), "instrument_value": attr(3),
-                    "country": attr(4),
-                })
-
-            if is_change.any():
-                last = pdf[is_change].groupby("isin", sort=False).tail(1)
-                for row in last[["isin"] + cols].itertuples(index=False):
-                    present = bool(clean(row.present))
-                    ident = clean(row.instrument_id)
-                    stored[row.isin] = (present, None if ident is None else int(ident),
-                                        clean(row.name), clean(row.value), clean(row.country))
-                self.table.update(([(k,) + v for k, v in sorted(stored.items())],))
-
-        def close(self):
-            pass
-
-    tagged = tagged_inputs(trades, changes).withColumn(
-        "_bucket", F.pmod(F.xxhash64("isin"), F.lit(state_buckets)).cast("int"))
-    enriched = tagged.groupBy("_bucket").transformWithStateInPandas(
-        statefulProcessor=LiveInstruments(), outputStructType=LIVE_OUTPUT,
-        outputMode="Append", timeMode="None")
-    run_until_caught_up(enriched.writeStream.format("parquet").outputMode("append")
-                        .option("path", f"{out}/output"),
-                        checkpoint_location(out, checkpoint_dir, "live"))
-    return spark.read.schema(LIVE_OUTPUT).parquet(f"{out}/output")
-
-
-# What a single micro-batch over all input gives: every trade with an ISIN
-# enriched from the newest change at or before its time (DuckDB dialect).
-LIVE_SINGLE_BATCH_SQL = """
+    checkpoint = checkpoint_location(out, checkpoint_dir, "live")
+    trades = stream_table(spark, source, "trades", max_files_per_trigger)
+    changes = stream_table(spark, source, "instrument_changes", max_files_per_trigger)
+    rows = trades.select("isin", F.pmod(F.hash("txn_id"), F.lit(spread)).alias("copy"), F.lit(True).alias("is_trade"),
+                         F.col("event_ts").alias("at"), "txn_id").unionByName(
+        changes.select("isin", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("copy"),
+                       F.lit(False).alias("is_trade"), F.col("changed_at").alias("at"), "change_id",
+                       F.col("instrument").isNotNull().alias("listed"), "instrument.*"),
+        allowMissingColumns=True)
+    rows = rows.where(F.col("isin").isNotNull()).withWatermark("at", lateness)
+    written = run_into(process_by_key(rows, ["isin", "copy"], LiveInstruments(), OUTPUT), f"{out}/output", checkpoint)
+
+    def state(name: str, kind: str) -> DataFrame:
+        kept = read_state(spark, checkpoint, f"key struct<isin string, copy int>, list_element struct<{kind}>",
+                          stateVarName=name)
+        return kept.select("key.*", "list_element.*")
+
+    # Every copy holds the changes that a waiting trade can need.
+    instrument = F.when(F.col("listed"), F.struct(INSTRUMENT.names))
+    known = state("changes", CHANGE).where("copy = 0").withColumn("instrument", instrument)
+    waiting = table_as_of_trade_time(state("waiting", WAITING), known)
+    return written.union(waiting.select("txn_id", "isin", "event_ts", "found",
+                                        *flatten_instrument(waiting, names=ENRICHED_NAMES)))
+
+
+# Reference SQL (DuckDB dialect): every trade with an ISIN and the newest change
+# at or before its time.
+LIVE_ENRICHMENT_SQL = """
 WITH t AS (SELECT *, row_number() OVER () AS rid FROM trades WHERE isin IS NOT NULL),
 m AS (
     SELECT t.rid, c.instrument

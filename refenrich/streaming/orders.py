@@ -11,31 +11,14 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from refenrich.plans.common import output_dir
 from refenrich.sources.tables import Source, stream_table
-from refenrich.streaming.runs import checkpoint_location, read_state, run_into, use_rocksdb_state
+from refenrich.streaming.keyed import process_by_key, timer_after
+from refenrich.streaming.runs import checkpoint_location, read_state, run_into
 from refenrich.streaming.windows import LATENESS
 
 STALL = "txnref string, last_fill_at timestamp, stalled_at timestamp, fills long"
 FILL = "at timestamp, txn_id string"
 
 
-def process_by_key(rows: DataFrame, key: str, processor: StatefulProcessor, output: str) -> DataFrame:
-    """Run user code over a stream's rows by key, with state and timers of its own.
-
-    ``processor`` opens its state in ``init``, gets the rows of a key in
-    ``handleInputRows`` and its due timers in ``handleExpiredTimer``; timers
-    follow the watermark of ``rows``.  State and timers survive restarts, and
-    ``read_state`` shows them.  All rows of a key are handled in one task, a
-    batch at a time.
-    """
-    use_rocksdb_state(rows.sparkSession)
-    return rows.groupBy(key).transformWithState(processor, output, "Append", "EventTime")
-
-
-def _millis(time: dt.datetime) -> int:
-    """The first whole millisecond after a time."""
-    return int(time.timestamp() * 1000) + 1
-
-
 class StallWatch(StatefulProcessor):
     """Keeps an order's fills, and a timer after each that may be the last for long."""
 
@@ -52,7 +35,7 @@ class StallWatch(StatefulProcessor):
         times = sorted({at for at, _ in fills})
         for at, later in zip(times, [*times[1:], None]):
             if later is None or later - at > self._gap:
-                self._handle.registerTimer(_millis(at + self._gap))
+                self._handle.registerTimer(timer_after(at + self._gap))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
@@ -61,7 +44,7 @@ class StallWatch(StatefulProcessor):
         fills = set(self._fills.get())
         times = sorted({at for at, _ in fills})
         for at, later in zip(times, [*times[1:], None]):
-            if _millis(at + self._gap) == due and (later is None or later - at > self._gap):
+            if timer_after(at + self._gap) == due and (later is None or later - at > self._gap):
                 yield Row(txnref=key[0], last_fill_at=at, stalled_at=at + self._gap,
                           fills=len({txn_id for when, txn_id in fills if when <= at}))
 
@@ -98,7 +81,7 @@ def stalled_orders(spark: SparkSession, source: Source, out_dir: str | None = No
     clock = F.concat(F.lit("\0"), F.date_trunc("hour", "event_ts").cast("string"))
     fills = trades.withColumn("txnref", F.coalesce("txnref", clock)).withWatermark("event_ts", lateness)
     is_order = ~F.col("txnref").startswith("\0")
-    stalls = process_by_key(fills, "txnref", StallWatch(gap), STALL).where(is_order)
+    stalls = process_by_key(fills, ["txnref"], StallWatch(gap), STALL).where(is_order)
     written = run_into(stalls, f"{out}/stalls", checkpoint)
     kept = (read_state(spark, checkpoint, f"key struct<txnref string>, list_element struct<{FILL}>",
                        stateVarName="fills").select("key.txnref", "list_element.*"))

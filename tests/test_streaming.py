@@ -97,12 +97,6 @@ def test_routing_restart_loses_nothing(spark, sf_dir, landing):
     assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(con, jobs.FOUND_NOT_FOUND_SQL))
 
 
-def test_live_enrichment_single_batch_equals_asof(spark, sf_dir):
-    got = live.live_instrument_enrichment(spark, sf_dir)
-    con = oracle.duck(sf_dir)
-    assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(con, live.LIVE_SINGLE_BATCH_SQL))
-
-
 def test_live_enrichment_keeps_state_across_batches(spark, landing):
     from tables import change, trade, write_table
     write_table(spark, landing, "instrument_changes", [change(1, "A", (1, "v1", None, "US"), 1)],
@@ -184,6 +178,7 @@ STREAMED = {
     "trade_instrument_window_join": (windows.trade_instrument_window_join, windows.WINDOW_PAIRS_SQL),
     "window_join_park": (windows.window_join_park, windows.PAIRED_OR_PARKED_SQL),
     "stalled_orders": (orders.stalled_orders, orders.STALLED_ORDERS_SQL),
+    "live_instrument_enrichment": (live.live_instrument_enrichment, live.LIVE_ENRICHMENT_SQL),
 }
 STREAMS = ("trades", "instrument_changes", "topic_messages")
 
@@ -198,7 +193,8 @@ def test_jobs_take_streams_from_the_caller(spark, sf_dir, landing, name):
     assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(oracle.duck(sf_dir), sql))
 
 
-@pytest.mark.parametrize("name", ["trade_instrument_window_join", "window_join_park", "stalled_orders"])
+@pytest.mark.parametrize("name", ["trade_instrument_window_join", "window_join_park", "stalled_orders",
+                                  "live_instrument_enrichment"])
 def test_newest_rows_first_and_a_restart_lose_nothing(spark, sf_dir, landing, name):
     job, sql = STREAMED[name]
     for turn in ("late", "early"):
@@ -212,7 +208,7 @@ def test_newest_rows_first_and_a_restart_lose_nothing(spark, sf_dir, landing, na
     assert not oracle.diff(oracle.spark_rows(got), oracle.duck_rows(oracle.duck(sf_dir), sql))
 
 
-def test_trades_are_parked_once_no_partner_can_come(spark, sf_dir, landing):
+def test_rows_leave_the_state_once_no_earlier_ones_can_come(spark, sf_dir, landing):
     # Rows come in the order of their times, so little lateness is enough.
     for table, time in (("trades", "event_ts"), ("instrument_changes", "changed_at")):
         rows = read_table(spark, sf_dir, table).orderBy(time).toArrow()
@@ -227,3 +223,8 @@ def test_trades_are_parked_once_no_partner_can_come(spark, sf_dir, landing):
     want = oracle.duck_rows(oracle.duck(sf_dir), orders.STALLED_ORDERS_SQL)
     assert not oracle.diff(oracle.spark_rows(stalls), want)
     assert 0 < spark.read.parquet(f"{landing}/../stalls/stalls").count() < len(want)
+    enriched = live.live_instrument_enrichment(spark, landing, f"{landing}/../live", lateness="2 days",
+                                               max_files_per_trigger=1)
+    want = oracle.duck_rows(oracle.duck(sf_dir), live.LIVE_ENRICHMENT_SQL)
+    assert not oracle.diff(oracle.spark_rows(enriched), want)
+    assert 0.7 * len(want) < spark.read.parquet(f"{landing}/../live/output").count() < len(want)
