@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -68,41 +69,44 @@ def places(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
 
 
 class RareWordIndex:
-    """Templates by the rarest word of their key phrase, with its place there.
+    """Templates by the rarest words of their key phrases, with their places there.
 
     ``idf`` holds the inverse document frequency of the templates' words.
     """
 
-    def __init__(self, templates: list[Template], idf: dict[int, float]):
+    def __init__(self, templates: list[Template], idf: dict[int, float], rare_words: int = 3):
         self.templates = []
-        self.postings: dict[int, list[tuple[int, int]]] = {}
-        for k, (label, *texts) in enumerate(templates):
+        for label, *texts in templates:
             notice, phrase = map(hashed, texts)
-            self.templates.append((label, notice, phrase, np.array([idf.get(w, 0.0) for w in notice.tolist()])))
-            rarest = int(np.argmax([idf.get(w, 0.0) for w in phrase.tolist()]))
-            self.postings.setdefault(int(phrase[rarest]), []).append((k, rarest))
-        self.words = np.sort(np.array(list(self.postings), np.uint64))
+            rarest = sorted(range(len(phrase)), key=lambda k: -idf.get(int(phrase[k]), 0.0))[:rare_words]
+            self.templates.append((label, notice, phrase, np.array([idf.get(w, 0.0) for w in notice.tolist()]),
+                                   [(int(phrase[k]), k) for k in rarest]))
+        self.words = np.unique(np.array([w for *_, postings in self.templates for w, _ in postings], np.uint64))
 
     def scan(self, words: np.ndarray) -> dict[str, float]:
         """Labels of the notices in a text, each with the share of the notice's
         weight (summed IDF) that stands in place."""
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         here = np.flatnonzero(self.words[at] == words)
+        order = np.argsort(at[here], kind="stable")
+        kinds, first = np.unique(at[here][order], return_index=True)
+        standing = dict(zip(self.words[kinds].tolist(), np.split(here[order], first[1:])))
         found: dict[str, float] = {}
-        for word in np.unique(at[here]).tolist():
-            for k, offset in self.postings[int(self.words[word])]:
-                label, notice, phrase, weights = self.templates[k]
-                starts = here[at[here] == word] - offset
-                starts = starts[(starts >= 0) & (starts + len(phrase) <= len(words))]
-                for j, part in enumerate(phrase):
-                    starts = starts[words[starts + j] == part]
-                # A notice may begin wherever it then reaches over its key phrase.
-                begins = np.unique(starts[:, None] - np.arange(len(notice) - len(phrase) + 1))
-                for first in range(0, len(begins), _BLOCK):
-                    place = begins[first:first + _BLOCK, None] + np.arange(len(notice))
-                    inside = (place >= 0) & (place < len(words))
-                    same = inside & (words[np.where(inside, place, 0)] == notice)
-                    found[label] = max(found.get(label, 0.0), float((same @ weights).max() / weights.sum()))
+        for label, notice, phrase, weights, postings in self.templates:
+            if not all(word in standing for word, _ in postings):
+                continue
+            # Each rare word implies where the key phrase starts; all must agree.
+            starts = reduce(np.intersect1d, [standing[word] - offset for word, offset in postings])
+            starts = starts[(starts >= 0) & (starts + len(phrase) <= len(words))]
+            for j, part in enumerate(phrase):
+                starts = starts[words[starts + j] == part]
+            # A notice may begin wherever it then reaches over its key phrase.
+            begins = np.unique(starts[:, None] - np.arange(len(notice) - len(phrase) + 1))
+            for first in range(0, len(begins), _BLOCK):
+                place = begins[first:first + _BLOCK, None] + np.arange(len(notice))
+                inside = (place >= 0) & (place < len(words))
+                same = inside & (words[np.where(inside, place, 0)] == notice)
+                found[label] = max(found.get(label, 0.0), float((same @ weights).max() / weights.sum()))
         return found
 
 
@@ -137,9 +141,9 @@ def scan_licenses(docs: DataFrame, templates: list[Template] | None = None,
 
     ``PHRASES`` give base labels: n_base counts their places, first_word and
     last_word are the first and last word where one starts.  Further labels
-    come from ``templates``: an index of the rarest word of each key phrase,
-    by inverse document frequency over all documents, leads to the key phrases
-    in a document, and every place where the notice would hold one is compared
+    come from ``templates``: an index of the rarest words of each key phrase,
+    by inverse document frequency over all documents, leads to the places where
+    they stand as in the phrase.  The whole phrase is checked there, and every place where the notice would hold one is compared
     with it word by word.  A notice counts if ``least_share`` of its weight
     stands there, whatever other notices the document has; score is the best
     share, 1 for a base label.

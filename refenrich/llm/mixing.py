@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refenrich.llm.scratch import Scratch
+from refenrich.llm.scratch import Scratch, helper_prefix
 
 # Documents of one source and slice, ordered in one task.
 SLICE_ROWS = 20_000
@@ -100,14 +100,15 @@ def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5,
     """``docs`` as ``mix_sources`` takes them: a row for each time a document is
     taken, none for one left out.  The document that meets a source's target
     is cut to its first words there, joined by single spaces."""
+    own = helper_prefix(docs)
+    name, size, times, copy = (f"{own}{c}" for c in ("id", "size", "taken", "copy"))
     taken = (mix_sources(docs, weights, share, repeats).where("taken > 0")
-             .groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("size").alias("_size"),
-                                                             F.max("taken").alias("_taken")))
-    last = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
+             .groupBy(F.col("doc_id").alias(name)).agg(F.max("size").alias(size), F.max("taken").alias(times)))
+    last = F.col(times) - (F.col(copy) - 1) * F.col(size)
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
-            .withColumn("text", F.when(last < F.col("_size"), F.array_join(
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col(name)))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.ceil(F.col(times) / F.col(size)))))
+            .withColumn("text", F.when(last < F.col(size), F.array_join(
                 F.slice(words, F.lit(1), last.cast("int")), " ")).otherwise(F.col("text")))
             .select(docs.columns))
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refenrich.llm.scratch import helper_prefix
 from refenrich.llm.words import mixed, text_words, utf8
 
 # Words on either side that a word's hash must undercut to begin a unit.
@@ -134,6 +135,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFram
     stay null; a null doc_id ranks first; rows equal in doc_id and text are
     one document and keep the same passages.
     """
+    own = helper_prefix(docs)
     key = F.xxhash64(F.col("text").cast("string"))
     passages = (docs.select(F.col("doc_id").cast("long"), key, F.col("text").cast("string"))
                 .mapInArrow(_passages(least_words), "digest long, doc_id long, place long"))
@@ -141,8 +143,9 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFram
               .where("n > 1").select("digest", "first"))
     # Places hold the lower bits of the text's key and the passage's index.
     again = (passages.join(firsts, "digest").where(F.struct("doc_id", "place") != F.col("first"))
-             .groupBy(F.col("doc_id").alias("_in"), F.shiftright("place", _INDEX_BITS).alias("_key"))
-             .agg(F.collect_list(F.col("place").bitwiseAND((1 << _INDEX_BITS) - 1).cast("int")).alias("_repeated")))
+             .groupBy(F.col("doc_id").alias(f"{own}in"),
+                      F.shiftright("place", _INDEX_BITS).alias(f"{own}key"))
+             .agg(F.collect_list(F.col("place").bitwiseAND((1 << _INDEX_BITS) - 1).cast("int")).alias(f"{own}repeated")))
     short_key = F.shiftright(F.shiftleft(key, _INDEX_BITS), _INDEX_BITS)
 
     @F.arrow_udf("text string, removed array<struct<start: int, end: int>>")
@@ -154,10 +157,11 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFram
         return pa.array(out, pa.struct([("text", pa.string()), ("removed", pa.list_(
             pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
 
-    found = docs.join(again, F.col("doc_id").cast("long").eqNullSafe(F.col("_in")) & (short_key == F.col("_key")), "left")
-    return (found.withColumn("_clean", cleaned(F.col("text").cast("string"), "_repeated"))
-            .withColumns({"text": F.col("_clean.text"), "removed": F.col("_clean.removed")})
-            .drop("_in", "_key", "_repeated", "_clean"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(f"{own}in")) & (short_key == F.col(f"{own}key"))
+    return (docs.join(again, same, "left")
+            .withColumn(f"{own}clean", cleaned(F.col("text").cast("string"), f"{own}repeated"))
+            .withColumns({"text": F.col(f"{own}clean.text"), "removed": F.col(f"{own}clean.removed")})
+            .drop(*[f"{own}{c}" for c in ("in", "key", "repeated", "clean")]))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

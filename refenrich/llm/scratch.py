@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from refenrich.session import run_dir
 
 
+def helper_prefix(df: DataFrame) -> str:
+    """Underscores that no column of ``df`` starts with, for names of helper columns."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
+
+
 class Scratch:
     """Tables that one run of a job writes, reads again and may drop.
 

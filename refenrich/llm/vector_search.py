@@ -88,10 +88,10 @@ class CentroidGraph:
         found = sorted((max(0.0, -distance), place) for distance, place in best)
         return np.array([p for _, p in found]), np.array([d for d, _ in found])
 
-    def close(self, vector: np.ndarray, count: int, ratio: float | None = None) -> np.ndarray:
-        """The ``count`` nearest, with ``ratio`` only those up to so many times as far."""
+    def close(self, vector: np.ndarray, count: int, ratio: float = math.inf, least: int = 1) -> np.ndarray:
+        """Of the ``count`` nearest, those up to ``ratio`` times as far as the nearest, ``least`` at least."""
         places, far = self.nearest(vector, count)
-        return places if ratio is None else places[far <= ratio ** 2 * far[0] + 1e-12]
+        return places[(far <= ratio ** 2 * far[0] + 1e-12) | (np.arange(len(far)) < least)]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -119,14 +119,14 @@ class Lifted:
         return np.column_stack([vectors * (self.longest / lengths), np.zeros(len(vectors))])
 
 
-def _assign(graph: CentroidGraph, lift: Callable[[np.ndarray], np.ndarray], count: int, ratio: float | None = None):
-    """List numbers for each vector: the nearest ``count``, with ``ratio`` only
-    those not much further than the nearest."""
+def _assign(graph: CentroidGraph, lift: Callable[[np.ndarray], np.ndarray], count: int, ratio: float,
+            least: int = 1):
+    """List numbers for each vector, as ``CentroidGraph.close`` chooses them."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, lists, made = [], [], 0
             for k, vector in enumerate(lift(_matrix(batch.column(1))) if len(batch) else []):
-                chosen = graph.close(vector, count, ratio)
+                chosen = graph.close(vector, count, ratio, least)
                 rows.append(np.full(len(chosen), k))
                 lists.append(chosen)
                 made += len(chosen)
@@ -165,26 +165,25 @@ def _compare_all(keys: np.ndarray, asked: np.ndarray, keep: int):
     return run
 
 
-def _probes_needed(graph: CentroidGraph, lifted: Lifted, distinct: DataFrame, trial: pa.Table, k: int,
-                   copies: int, copy_ratio: float, least_recall: float) -> int:
-    """How many lists the queries of ``trial`` must read to find ``least_recall``
-    of the ``k`` neighbours that a comparison with all vectors finds."""
+def _ratio_needed(graph: CentroidGraph, lifted: Lifted, distinct: DataFrame, trial: pa.Table, k: int,
+                  copies: int, copy_ratio: float, least_recall: float) -> tuple[int, float]:
+    """How many times as far as the nearest list the queries of ``trial`` must
+    look to find ``least_recall`` of the ``k`` neighbours that a comparison with
+    all vectors finds, and a bound on the lists that this takes."""
     asked = _matrix(trial["vector"])
     by_score = Window.partitionBy("query").orderBy(F.desc("score"))
     true = (distinct.mapInArrow(_compare_all(trial["key"].to_numpy(), asked, k),
                                 "query int, score float, vector array<float>")
             .withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= k)
             .select("query", "vector").orderBy("query").toArrow())
-    if not len(true):
-        return 1
-    needed, last, places = [], -1, lifted.asking(asked)
-    rank = np.empty(len(graph.centroids), np.int64)
-    for query, vector in zip(true["query"].to_pylist(), lifted.stored(_matrix(true["vector"]))):
-        if query != last:
-            rank[np.argsort(graph.norms - 2 * graph.centroids @ places[query])] = np.arange(1, len(rank) + 1)
-            last = query
-        needed.append(rank[graph.close(vector, copies, copy_ratio)].min())
-    return int(np.sort(needed)[math.ceil(least_recall * len(needed)) - 1])
+    places, wanted = lifted.asking(asked), lifted.stored(_matrix(true["vector"])) if len(true) else []
+    far = [np.maximum(place @ place + graph.norms - 2 * graph.centroids @ place, 1e-12) for place in places]
+    needed = [far[query][graph.close(vector, copies, copy_ratio)].min() / far[query].min()
+              for query, vector in zip(true["query"].to_pylist(), wanted)]
+    if not needed:
+        return 1, 1.0
+    square = np.sort(needed)[math.ceil(least_recall * len(needed)) - 1]
+    return 2 * max(int((f <= square * f.min()).sum()) for f in far), float(np.sqrt(square))
 
 
 def _score(keep: int):
@@ -195,6 +194,7 @@ def _score(keep: int):
         if not len(queries) or not len(postings):
             return empty
         asked = _matrix(queries["vector"]).astype(np.float64)
+        postings = postings.sort_by("key")  # so that the first of equal scores have the smallest keys
         keys = postings["key"].to_numpy()
         stored = _matrix(postings["vector"]).astype(np.float64)
         out = []
@@ -202,6 +202,9 @@ def _score(keep: int):
             scores = asked[at:at + 256] @ stored.T
             count = min(keep, scores.shape[1])
             top = np.argpartition(-scores, count - 1, axis=1)[:, :count]
+            last = np.take_along_axis(scores, top, axis=1).min(axis=1, keepdims=True)
+            tied = np.flatnonzero((scores >= last).sum(axis=1) > count)
+            top[tied] = np.argsort(-scores[tied], axis=1, kind="stable")[:, :count]
             out.append((np.repeat(queries["key"].to_numpy()[at:at + 256], count), keys[top].ravel(),
                         np.take_along_axis(scores, top, axis=1).ravel()))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query", "key", "score"])
@@ -211,7 +214,7 @@ def _score(keep: int):
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, list_rows: int = 400,
                     most_lists: int = 65_536, sample_rows: int = 50_000, copies: int = 4,
-                    copy_ratio: float = 1.1, least_probes: int = 48, least_recall: float = 0.95,
+                    copy_ratio: float = 1.1, least_probes: int = 24, least_recall: float = 0.95,
                     trial_queries: int = 256) -> DataFrame:
     """For each row that ``is_query`` picks, the ``k`` other rows with the largest
     inner product, from an approximate search.
@@ -221,9 +224,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, list_rows
     not more than ``copy_ratio`` times as far.  Centroids come from a sample of
     at most ``sample_rows`` rows, one for ``list_rows`` rows and ``most_lists``
     at most; every executor searches them through a graph.  A query reads the
-    lists of its nearest centroids: ``least_probes``, or as many more as
-    ``trial_queries`` of the queries need to find ``least_recall`` of the
-    neighbours that comparing them with all vectors gives.  Distances are those
+    lists of its ``least_probes`` nearest centroids, and of those not too many
+    times as far as the nearest.  That ratio is what ``trial_queries`` of the
+    queries need to find ``least_recall`` of the neighbours that comparing them
+    with all vectors gives, so easy queries read fewer lists.  Distances are those
     of ``Lifted`` vectors, so long vectors are found however far they lie.
 
     Equal vectors are indexed and searched once and stand in for their ``k`` + 1
@@ -257,17 +261,17 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, list_rows
     sample = distinct.orderBy(F.xxhash64("key")).limit(sample_rows).select("vector").toArrow()
     lists = max(1, min(most_lists, total // list_rows))
     graph = CentroidGraph(balanced_centroids(lifted.stored(_matrix(sample["vector"])), lists))
-    probes = min(least_probes, lists)
+    probes, ratio = min(least_probes, lists), 1.0
     if probes < lists:
         trial = (distinct.join(asking.select(F.col("query").alias("key")).distinct(), "key", "left_semi")
                  .orderBy(F.xxhash64("key", F.lit(1))).limit(trial_queries).toArrow())
         if len(trial):
-            probes = max(probes, _probes_needed(graph, lifted, distinct, trial, k, copies, copy_ratio,
-                                                least_recall))
+            bound, ratio = _ratio_needed(graph, lifted, distinct, trial, k, copies, copy_ratio, least_recall)
+            probes = min(lists, max(probes, bound))
     schema = "key long, vector array<float>, list int"
     postings = distinct.mapInArrow(_assign(graph, lifted.stored, copies, copy_ratio), schema)
     queries = scratch.keep(distinct.join(asking.select(F.col("query").alias("key")).distinct(), "key", "left_semi")
-                           .mapInArrow(_assign(graph, lifted.asking, probes), schema))
+                           .mapInArrow(_assign(graph, lifted.asking, probes, ratio, least_probes), schema))
     # A list that many queries read is copied, one copy for each block of them.
     blocks = queries.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks"))
     asked = queries.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))

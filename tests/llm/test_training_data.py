@@ -138,6 +138,23 @@ def test_vector_search_finds_long_vectors(spark):
     assert vector_recall(spark, vectors, list_rows=30, least_probes=30, trial_queries=0) >= 0.9
 
 
+def test_equal_scores_go_to_the_smallest_ids(spark):
+    rows = [(0, [1.0] + [0.0] * 63)] + [(k, [0.5] + [float(k == j) for j in range(1, 64)]) for k in range(63, 0, -1)]
+    rows += [(k, [0.5] + [float(k - 100 == j) for j in range(1, 64)]) for k in range(163, 100, -1)]  # the same again
+    found = vector_search.nearest_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, k=20).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == list(range(1, 21))
+
+
+def test_columns_with_names_of_helpers_are_kept(spark):
+    docs = spark.createDataFrame([(k, prose(k, 30), "s", 1, 2, 3, 4) for k in range(20)],
+                                 "doc_id long, text string, source string, _key int, _size int, __in int, _taken int")
+    cleaned = repeated_passages.remove_repeated_passages(docs)
+    assert cleaned.columns == [*docs.columns, "removed"] and cleaned.where("_key = 1").count() == 20
+    mixed = mixing.mixed_documents(docs, [1])
+    assert mixed.columns == docs.columns and mixed.where("_size = 2 and _taken = 4").count() > 20
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults.
     rows = [(k, prose(k, 60) + (" you grumblefoot" if k % 3 == 0 else "")) for k in range(900)]
