@@ -23,32 +23,48 @@ SOURCE_WEIGHTS = [3, 1, 2]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the rules learned from the labels table reject."""
-    _, rules = judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Drop documents that the rules learned from the labels table reject.
+
+    Null, empty and very short texts are rejected; repeated rows are judged one by one.
+    """
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    _, rules = judge_quality(docs.join(labels, "doc_id", "left_semi"), labels)
     return docs.where(verdict(rules, text_counts(F.col("text"))))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates, keep the document with the smallest doc_id."""
+    """Of near duplicates, keep the document with the smallest doc_id.
+
+    Texts without words resemble nothing and stay, and so do rows without doc_id.
+    """
     others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds, and documents left empty."""
+    """Cut passages that an earlier document holds, and documents left empty.
+
+    Earlier means a smaller doc_id.  Null texts stay.
+    """
     return (remove_repeated_passages(docs).where("size(removed) = 0 or trim(text) != ''")
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents, some of them twice, until sources have their target share."""
+    """Take documents, some of them twice, until sources have their target share.
+
+    Rows without a source form one of their own; texts without words are left out.
+    """
     return (mixed_documents(docs, SOURCE_WEIGHTS)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack documents into sequences of 2,048 tokens, as pieces of documents."""
+    """Pack documents into sequences of 2,048 tokens, as pieces of documents.
+
+    Null and empty texts are an end of document alone.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
