@@ -421,6 +421,18 @@ def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("checked").alias("value"))
 
 
+TRADE_PRICES_CHECKED_SQL = f"""
+WITH {CURRENT_INSTRUMENTS_CTE}
+SELECT t.isin AS key, c.isin IS NOT NULL AS found,
+       struct_pack(id := t.txn_id, isin := t.isin, notional := t.value * t.number,
+                   price_diff := t.value - c.instrument.value,
+                   price_diff_bps := CAST(t.value - c.instrument.value AS DOUBLE)
+                                     / nullif(c.instrument.value, 0) * 10000,
+                   country := c.instrument.country) AS value
+FROM trades t LEFT JOIN cit c ON t.isin = c.isin
+"""
+
+
 # Enriched layout that keeps the transaction's own fields and adds the
 # looked-up instrument's id, name and value.
 SAME_NAMED_ENRICHED = StructType([

@@ -230,6 +230,12 @@ JAVA_PREFIX_BUCKET_SQL = """
           + unicode(substr({x},5,1)) + 2147483648) % 4294967296) - 2147483648) % {n} AS INTEGER)
     END"""
 
+REWRITTEN_VALUES_SQL = """
+SELECT txn_id AS key, struct_pack(isin := upper(trim(isin)), amount := amount, number := number, value := value,
+                                  notional := value * number) AS value
+FROM trades
+"""
+
 PREFIX_ISSUERS_SQL = """
 WITH newest AS (SELECT prefix, arg_max(struct_pack(issuer := issuer), update_id).issuer AS issuer
                 FROM issuer_updates WHERE prefix IS NOT NULL GROUP BY prefix)

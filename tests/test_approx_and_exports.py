@@ -4,6 +4,7 @@ exports that decode back to exactly what was written."""
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
@@ -65,16 +66,27 @@ def test_avro_roundtrip_keeps_types(spark, sf_dir):
     assert not oracle.diff(oracle.spark_rows(back), oracle.spark_rows(want))
 
 
-def test_user_code_jobs(spark, sf_dir):
-    checked = enrichment.trade_price_check(spark, sf_dir)
-    row = checked.where("found AND value.price_diff IS NOT NULL").first()
-    assert row.value.id is not None
-    missed = checked.where("NOT found").first()
-    assert missed.value.price_diff is None
-    mapped = trades.map_trade_values(spark, sf_dir)
-    assert mapped.count() == spark.read.parquet(f"{sf_dir}/trades.parquet").count()
-    looked = trades.prefix_value_lookup(spark, sf_dir)
-    assert looked.where("length(key) < 5 OR key IS NULL").where("value IS NOT NULL").count() == 0
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_rewritten_values_are_exact(spark, folder, request):
+    data = request.getfixturevalue(folder)
+    got = oracle.spark_rows(trades.map_trade_values(spark, data))
+    assert not oracle.diff(got, oracle.duck_rows(oracle.duck(data), trades.REWRITTEN_VALUES_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_checked_prices_are_exact(spark, folder, request):
+    data = request.getfixturevalue(folder)
+    exact = "key", "found", "value.id", "value.notional", "value.price_diff", "value.country"
+    con = oracle.duck(data)
+    got = enrichment.trade_price_check(spark, data)
+    want = f"({enrichment.TRADE_PRICES_CHECKED_SQL})"
+    assert not oracle.diff(oracle.spark_rows(got.select(*exact)),
+                           oracle.duck_rows(con, f"SELECT {', '.join(exact)} FROM {want}"))
+    # Basis points are floating-point numbers, equal but for the last digits.
+    points = "SELECT value.price_diff_bps AS p FROM {} WHERE p IS NOT NULL ORDER BY p"
+    expected = [p for p, in con.execute(points.format(want)).fetchall()]
+    assert expected and sorted(r.p for r in got.selectExpr("value.price_diff_bps AS p").collect()
+                               if r.p is not None) == pytest.approx(expected)
 
 
 def test_avro_read_with_embedded_schema_copies_attributes(spark, scratch):
