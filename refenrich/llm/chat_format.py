@@ -25,11 +25,23 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", "<$1|")
 
 
+def _one_line(role: Column) -> Column:
+    """``role`` with its line breaks written as \\n and its backslashes doubled."""
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def _all_lines(role: Column) -> Column:
+    # Line breaks stand for backslashes and the other way round, until both are swapped.
+    swapped = F.replace(F.replace(role, F.lit("\\\\"), F.lit("\n")), F.lit("\\n"), F.lit("\\"))
+    return F.translate(swapped, "\n\\", "\\\n")
+
+
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best root-to-leaf paths of reply trees.
 
-    ``messages`` has tree, node, parent and score; (tree, node) is unique and
-    neither is null.  A message without a known parent is a root.  A branch is
+    ``messages`` has tree, node, parent and score; rows without tree or node
+    are left out.  Rows that repeat a node are one message, with the parent of
+    the row that scores highest.  A message without a known parent is a root.  A branch is
     ranked by the sum of its scores (null counts as 0), ties by the smaller
     leaf.  Returns tree, leaf, node and depth (from 0 at the root) for each
     message of the ``branches`` best paths of each tree.
@@ -39,8 +51,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     circle have no root and are left out.
     """
     scratch = Scratch(messages.sparkSession, "reply-trees")
-    nodes = messages.select("tree", "node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0))
-                            .alias("score"))
+    loss = -F.coalesce(F.col("score").cast("double"), F.lit(0.0))
+    nodes = scratch.keep(
+        messages.where("tree is not null and node is not null").groupBy("tree", "node")
+        .agg(F.min(F.struct(loss.alias("loss"), "parent")).alias("row"))
+        .select("tree", "node", "row.parent", (-F.col("row.loss")).alias("score")))
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
     # Per message: an ancestor, its distance, and the scores up to but without it.
     jump = scratch.keep(nodes.join(known, ["tree", "parent"], "left").select(
@@ -83,18 +98,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has conversation, depth, role and text.  Returns conversation,
     formatted and loss_spans, an array of (start, length) in characters, from
     1: the texts of assistant turns, escaped as they stand.  Null roles and
-    texts are empty.
+    texts are empty.  Turns of equal depth follow each other as they are written.
     """
-    head = F.concat(F.lit(START), escaped(F.coalesce("role", F.lit(""))), F.lit("\n"))
-    written = turns.select("conversation", "depth", head.alias("head"),
-                           escaped(F.coalesce("text", F.lit(""))).alias("body"),
+    head = F.concat(F.lit(START), escaped(_one_line(F.coalesce("role", F.lit("")))), F.lit("\n"))
+    body = escaped(F.coalesce("text", F.lit("")))
+    written = turns.select("conversation", "depth", F.concat(head, body, F.lit(f"{END}\n")).alias("written"),
+                           F.length(head).alias("head"), F.length(body).alias("body"),
                            F.coalesce(F.col("role") == "assistant", F.lit(False)).alias("learned"))
-    before = Window.partitionBy("conversation").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
-    turn_length = F.length("head") + F.length("body") + len(END) + 1
-    start = F.coalesce(F.sum(turn_length).over(before), F.lit(0)) + F.length("head") + 1
-    turn = F.struct("depth", F.concat("head", "body", F.lit(f"{END}\n")).alias("written"),
-                    F.when(F.col("learned"), F.struct(
-                        F.col("start").cast("int").alias("start"), F.length("body").alias("length"))).alias("span"))
+    before = (Window.partitionBy("conversation").orderBy("depth", "written")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    start = F.coalesce(F.sum(F.length("written")).over(before), F.lit(0)) + F.col("head") + 1
+    turn = F.struct("depth", "written", F.when(F.col("learned"), F.struct(
+        F.col("start").cast("int").alias("start"), F.col("body").alias("length"))).alias("span"))
     ordered = F.array_sort(F.collect_list(turn))
     return (written.withColumn("start", start).groupBy("conversation").agg(ordered.alias("turns"))
             .select("conversation", F.array_join("turns.written", "").alias("formatted"),
@@ -107,7 +122,7 @@ def read_turns(formatted: Column) -> Column:
         role = F.substring_index(part, "\n", 1)
         # After the role and its line break, before the end mark and its own.
         text = F.substring(part, F.length(role) + 2, F.length(part) - F.length(role) - len(END) - 2)
-        return F.struct(unescaped(role).alias("role"), unescaped(text).alias("text"))
+        return F.struct(_all_lines(unescaped(role)).alias("role"), unescaped(text).alias("text"))
 
     parts = F.split(formatted, re.escape(START))
     return F.transform(F.slice(parts, F.lit(2), F.size(parts)), turn)
@@ -118,7 +133,8 @@ def conversation_digests(messages: DataFrame) -> DataFrame:
 
     ``messages`` has tree, node, parent, score, role and text.  Returns per
     tree the number of turns, digests and sizes of what the formatted text
-    holds in all and under the loss mask, to compare with what went in.
+    holds in all and under the loss mask, to compare with what went in.  Null
+    roles and texts count as empty; rows that repeat a node are turns of their own.
     """
     paths = best_paths(messages)
     turns = paths.join(messages.select("tree", "node", "role", "text"), ["tree", "node"])

@@ -19,6 +19,12 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(separated, F.lit(r"[^\x20\x09-\x0D][\x20\x09-\x0D]")).cast("long")
 
 
+def _random_place(size: Column) -> Column:
+    """Where a document stands in the random order of its source."""
+    key = F.xxhash64("doc_id", size)
+    return F.struct(F.shiftrightunsigned(key, 32).alias("upper"), key.alias("key"), F.col("doc_id").alias("id"))
+
+
 def source_targets(sizes: DataFrame, weights: list[float], share: float, repeats: float) -> DataFrame:
     """Target size of each source (columns source, source_size).
 
@@ -95,21 +101,50 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5,
                     (whole * F.col("size") + part).cast("long").alias("taken")))
 
 
+def source_cuts(mixed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Where the last round through each source ends, from ``mix_sources``.
+
+    Returns source, whole (how often every document is taken), last (the place
+    of the document that meets the target, null if none is cut into) and share
+    (words taken there in the last round).  Rows that repeat that document
+    share its words evenly.
+    """
+    whole = F.floor(F.floor("target") / F.col("source_size"))
+    placed = scratch.keep(mixed.where("size > 0").select(
+        "source", _random_place(F.col("size")).alias("place"), whole.alias("whole"),
+        (F.col("taken") - whole * F.col("size")).alias("part")))
+    ends = placed.groupBy("source").agg(F.first("whole").alias("whole"),
+                                        F.max(F.when(F.col("part") > 0, F.col("place"))).alias("last"))
+    there = (placed.withColumnRenamed("source", "of")
+             .join(ends, F.col("of").eqNullSafe(F.col("source")) & (F.col("place") == F.col("last")))
+             .groupBy("of").agg(F.floor(F.sum("part") / F.count("*")).alias("share")))
+    return scratch.keep(ends.join(there, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
+
+
 def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5,
                     repeats: float = 2.0) -> DataFrame:
     """``docs`` as ``mix_sources`` takes them: a row for each time a document is
     taken, none for one left out.  The document that meets a source's target
-    is cut to its first words there, joined by single spaces."""
+    is cut to its first words there, joined by single spaces.
+
+    Texts are not shuffled: each row is compared with the end of its source's
+    last round, a table of one row for each source.  Texts without words are
+    left out.  Rows that repeat a doc_id are taken one by one.
+    """
     own = helper_prefix(docs)
-    name, size, times, copy = (f"{own}{c}" for c in ("id", "size", "taken", "copy"))
-    taken = (mix_sources(docs, weights, share, repeats).where("taken > 0")
-             .groupBy(F.col("doc_id").alias(name)).agg(F.max("size").alias(size), F.max("taken").alias(times)))
-    last = F.col(times) - (F.col(copy) - 1) * F.col(size)
+    size, taken, copy = (f"{own}{c}" for c in ("size", "taken", "copy"))
+    cuts = source_cuts(mix_sources(docs, weights, share, repeats), Scratch(docs.sparkSession, "mixing"))
+    of, whole, last, part = (f"{own}{c}" for c in cuts.columns)
+    place = _random_place(F.col(size))
+    in_last_round = (F.when(place < F.col(last), F.col(size)).when(place == F.col(last), F.col(part)).otherwise(0))
+    left = F.col(taken) - (F.col(copy) - 1) * F.col(size)
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col(name)))
-            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.ceil(F.col(times) / F.col(size)))))
-            .withColumn("text", F.when(last < F.col(size), F.array_join(
-                F.slice(words, F.lit(1), last.cast("int")), " ")).otherwise(F.col("text")))
+    return (docs.withColumn(size, word_count(F.col("text").cast("string"))).where(F.col(size) > 0)
+            .join(cuts.toDF(of, whole, last, part), F.col("source").cast("string").eqNullSafe(F.col(of)))
+            .withColumn(taken, F.col(whole) * F.col(size) + in_last_round).where(F.col(taken) > 0)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.ceil(F.col(taken) / F.col(size)))))
+            .withColumn("text", F.when(left < F.col(size), F.array_join(
+                F.slice(words, F.lit(1), left.cast("int")), " ")).otherwise(F.col("text")))
             .select(docs.columns))
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from refenrich.llm.scratch import Scratch
 
+# Names the kind of revisit whose payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURED_AT = "2026-03-02T00:00:00Z"
 _END = "\r\n"
 
@@ -45,6 +47,7 @@ def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 100) -> N
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         _header("WARC-Refers-To", F.when(revisit, name(F.col("first_id")))),
+        _header("WARC-Profile", F.when(revisit, F.lit(SAME_PAYLOAD))),
         _header("Content-Type", F.lit("text/html; charset=utf-8")),
         _header("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("bytes")).cast("string")),
         F.lit(_END))
