@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,16 @@ def _header(name: str, value: Column) -> Column:
                       F.lit(""))
 
 
+def _payload_table(path: str) -> str:
+    """Name in the session's catalog of the payloads of the archive at ``path``."""
+    return f"payloads_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
+
+
 def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 100) -> None:
     """Write pages (columns page_id, url, html) as WARC records below ``path``.
 
     ``payloads`` holds each distinct payload once, keyed by its SHA-256
-    digest; ``records`` holds each record's exact header bytes.  Of equal payloads of at
+    digest and bucketed by it; ``records`` holds each record's exact header bytes.  Of equal payloads of at
     least ``smallest_revisit`` bytes, the page with the smallest page_id is a
     response and the others are revisits that refer to it; smaller payloads
     are all responses.  A null html is an empty payload.  Rows that repeat the
@@ -34,7 +41,9 @@ def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 100) -> N
                           ).withColumn("digest", F.sha2("payload", 256))
     # Copies meet on the map side first, so a payload of very many pages moves
     # once per task.
-    hashed.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(f"{path}/payloads")
+    buckets = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (hashed.groupBy("digest").agg(F.first("payload").alias("payload")).write.bucketBy(buckets, "digest")
+     .option("path", f"{path}/payloads").saveAsTable(_payload_table(path)))
     firsts = hashed.groupBy("digest").agg(F.min("page_id").alias("first_id"))
     revisit = (F.col("bytes") >= smallest_revisit) & (F.col("page_id") > F.col("first_id"))
     kind = F.when(revisit, "revisit").otherwise("response")
@@ -57,11 +66,10 @@ def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 100) -> N
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Stored payloads whose bytes still have the digest they are filed under."""
-    return (spark.read.parquet(f"{path}/payloads")
-            .withColumn("actual", F.sha2("payload", 256))
-            .withColumn("verified", F.when(F.col("actual") == F.col("digest"), True).otherwise(
-                F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("boolean"))))
+    """Stored payloads by digest.  Where the catalog knows the archive, joins on
+    the digest need not shuffle them."""
+    table = _payload_table(path)
+    return spark.table(table) if spark.catalog.tableExists(table) else spark.read.parquet(f"{path}/payloads")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -78,21 +86,39 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def warc_records(spark: SparkSession, path: str) -> DataFrame:
-    """The archive's records as WARC bytes (columns page_id, record); a revisit
-    has its headers alone."""
+    """The archive's records as WARC bytes: the columns of ``read_records`` and
+    record.  A revisit has its headers alone, so only responses are joined to
+    payloads.  A payload that lacks the digest it is filed under is an error."""
     end = F.encode(F.lit(_END * 2), "UTF-8")
-    body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    return (read_records(spark, path).join(read_payloads(spark, path).where("verified"), "digest")
-            .select("page_id", F.concat("headers", body, end).alias("record")))
+    records = read_records(spark, path)
+    intact = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
+        F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("binary"))
+    responses = records.where("record_type = 'response'").join(read_payloads(spark, path), "digest")
+    return (responses.select(*records.columns, F.concat("headers", intact, end).alias("record"))
+            .union(records.where("record_type = 'revisit'").withColumn("record", F.concat("headers", end))))
+
+
+def payload_digests(spark: SparkSession, path: str) -> DataFrame:
+    """Size and SHA-256 digest of each page's payload, read from the records;
+    a revisit has those of the response it refers to."""
+    start = F.octet_length("headers") + 1
+    body = F.substring("record", start, F.octet_length("record") - start - 2 * len(_END) + 1)
+    read = Scratch(spark, "web-archive").keep(
+        warc_records(spark, path).select("page_id", "record_type", "refers_to", "digest", body.alias("body"))
+        .select("page_id", "record_type", "refers_to", "digest", F.octet_length("body").cast("long").alias("payload_bytes"),
+                F.sha2("body", 256).alias("payload_digest")))
+    responses, revisits = read.where("record_type = 'response'"), read.where("record_type = 'revisit'")
+    # Pages that share an id are told apart by the digest that a revisit names.
+    origins = (responses.groupBy(F.col("page_id").alias("refers_to"), "digest")
+               .agg(F.first("payload_bytes").alias("payload_bytes"), F.first("payload_digest").alias("payload_digest")))
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return responses.select(*columns).union(
+        revisits.drop("payload_bytes", "payload_digest").join(origins, ["refers_to", "digest"]).select(*columns))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages in the shared folder, read the archive back and report
+    """Archive all pages in the shared folder, rebuild the records and report
     each page's payload, with a revisit's taken from the page it refers to."""
     path = Scratch(spark, "web-archive").path("archive")
     write_archive(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
-    payloads = read_payloads(spark, path).where("verified").select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.col("actual").alias("payload_digest"))
-    return (read_records(spark, path).join(payloads, "digest")
-            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+    return payload_digests(spark, path)
