@@ -35,6 +35,9 @@ def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 100) -> N
     response and the others are revisits that refer to it; smaller payloads
     are all responses.  A null html is an empty payload.  Rows that repeat the
     smallest page_id are all responses, as are rows without page_id.
+
+    The payloads are also registered as a table in the session's catalog, which
+    outlives the session where the catalog is a lasting one.
     """
     hashed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                           F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8").alias("payload")
