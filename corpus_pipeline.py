@@ -36,6 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Of near duplicates, keep the document with the smallest doc_id.
 
     Texts without words resemble nothing and stay, and so do rows without doc_id.
+    Rows that share a doc_id count as one document: they stay or go together.
     """
     others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
