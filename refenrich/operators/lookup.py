@@ -32,8 +32,12 @@ def lookup_flag(facts: DataFrame, table: DataFrame, fact_key: Column | str, *,
     """
     payload = F.col("instrument") if payload is None else payload
     right = _keyed(table, table_key, payload, out)
-    joined = facts.join(right, col_of(fact_key) == F.col("_tk"), "left")
-    return joined.withColumn(found, F.coalesce(F.col("_hit"), F.lit(False))).drop("_tk", "_hit")
+    # A join deals rows out by key, all null keys to one task; a hash of the row spreads them.
+    keyed = (facts.withColumn("_miss", col_of(fact_key).isNull())
+             .withColumn("_fk", F.coalesce(col_of(fact_key), F.xxhash64(*facts.columns).cast("string"))))
+    joined = keyed.join(right, (F.col("_fk") == F.col("_tk")) & ~F.col("_miss"), "left")
+    return (joined.withColumn(found, F.coalesce(F.col("_hit"), F.lit(False)))
+            .drop("_tk", "_hit", "_fk", "_miss"))
 
 
 def lookup_inner(facts: DataFrame, table: DataFrame, fact_key: Column | str, *,

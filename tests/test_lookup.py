@@ -1,3 +1,5 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from refenrich.operators.lookup import (
@@ -55,3 +57,19 @@ def test_lookups_plan_equi_joins(spark):
         plan = plan_text(df)
         assert "NestedLoop" not in plan and "Cartesian" not in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_null_keys_are_spread_over_tasks(spark):
+    facts = spark.range(4000).selectExpr("id", "if(id < 0, 'A', null) as isin")
+    table = spark.createDataFrame([("A", 1)], "isin string, instrument int").groupBy("isin").agg(F.max("instrument").alias("instrument"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        looked = lookup_flag(facts, table, "isin").select("instrument", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    sizes = Counter(row.task for row in looked)
+    assert len(looked) == 4000 and max(sizes.values()) < 1000
