@@ -3,50 +3,72 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from refenrich.plans.common import output_dir
 from refenrich.sources.tables import Source, stream_table
-from refenrich.streaming.keyed import process_by_key, timer_after
+from refenrich.streaming.keyed import (
+    pack_type, packed, process_by_key, shared_key, timer_after, unpacked, unpacked_state,
+)
 from refenrich.streaming.runs import checkpoint_location, read_state, run_into
 from refenrich.streaming.windows import LATENESS
 
-STALL = "txnref string, last_fill_at timestamp, stalled_at timestamp, fills long"
-FILL = "at timestamp, txn_id string"
+# Times are microseconds, in which rows pass through Python fastest.
+FILL = "txnref string, at long, txn_id string"
+LAST_FILL = "txnref string, at long, fills long"
 
 
 class StallWatch(StatefulProcessor):
-    """Keeps an order's fills, and a timer after each that may be the last for long."""
+    """Keeps the fills of the orders that share a key, and a timer for the next that may be the last for long."""
 
     def __init__(self, gap: dt.timedelta):
-        self._gap = gap
+        self._gap = gap // dt.timedelta(microseconds=1)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._fills = handle.getListState("fills", FILL)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        fills = {(r.event_ts, r.txn_id) for r in rows}
-        self._fills.appendList(list(fills))
-        times = sorted({at for at, _ in fills})
-        for at, later in zip(times, [*times[1:], None]):
-            if later is None or later - at > self._gap:
-                self._handle.registerTimer(timer_after(at + self._gap))
+        self._fills = handle.getListState("fills", pack_type(FILL))
+        self._reported = handle.getValueState("reported", "until long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        first = []
+        for fills in rows:
+            self._fills.appendValue(packed(fills, FILL))
+            first.append(int(fills["at"].min()))
+        self._handle.registerTimer(timer_after(min(first) + self._gap))
         return iter(())
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         # The watermark has passed: every fill up to this time is here.
-        due = expiredTimerInfo.getExpiryTimeInMs()
-        fills = set(self._fills.get())
-        times = sorted({at for at, _ in fills})
-        for at, later in zip(times, [*times[1:], None]):
-            if timer_after(at + self._gap) == due and (later is None or later - at > self._gap):
-                yield Row(txnref=key[0], last_fill_at=at, stalled_at=at + self._gap,
-                          fills=len({txn_id for when, txn_id in fills if when <= at}))
+        until = timerValues.getCurrentWatermarkInMs()
+        since = self._reported.get()[0] if self._reported.exists() else None
+        if since is not None and until <= since:
+            return
+        orders = defaultdict(set)
+        for txnref, at, txn_id in unpacked(self._fills.get()):
+            if txnref is not None:
+                orders[txnref].add((at, txn_id))
+        stalls, following = [], []
+        for txnref, fills in orders.items():
+            times = sorted({at for at, _ in fills})
+            for at, later in zip(times, [*times[1:], None]):
+                due = timer_after(at + self._gap)
+                if later is not None and later - at <= self._gap:
+                    continue
+                if due > until:
+                    following.append(due)
+                elif since is None or due > since:
+                    stalls.append((txnref, at, len({txn_id for when, txn_id in fills if when <= at})))
+        self._reported.update((until,))
+        if following:
+            self._handle.registerTimer(min(following))
+        if stalls:
+            yield pd.DataFrame(stalls, columns=["txnref", "at", "fills"])
 
     def close(self) -> None:
         pass
@@ -76,18 +98,21 @@ def stalled_orders(spark: SparkSession, source: Source, out_dir: str | None = No
     """
     out = output_dir(spark, "stalled_orders", out_dir)
     checkpoint = checkpoint_location(out, checkpoint_dir, "stalls")
-    trades = stream_table(spark, source, "trades", max_files_per_trigger).select("txnref", "txn_id", "event_ts")
-    # Trades without an order only tell how late it is; they are spread over keys of their own.
-    clock = F.concat(F.lit("\0"), F.date_trunc("hour", "event_ts").cast("string"))
-    fills = trades.withColumn("txnref", F.coalesce("txnref", clock)).withWatermark("event_ts", lateness)
-    is_order = ~F.col("txnref").startswith("\0")
-    stalls = process_by_key(fills, ["txnref"], StallWatch(gap), STALL).where(is_order)
+    # Trades without an order only tell how late it is.
+    trades = stream_table(spark, source, "trades", max_files_per_trigger)
+    fills = (trades.select("txnref", "txn_id", "event_ts", F.unix_micros("event_ts").alias("at"),
+                           shared_key(F.coalesce("txnref", F.col("event_ts").cast("string"))).alias("key"))
+             .withWatermark("event_ts", lateness))
+    last_fill_at = F.timestamp_micros("at")
+    stalls = process_by_key(fills, ["key"], StallWatch(gap), LAST_FILL).select(
+        "txnref", last_fill_at.alias("last_fill_at"), (last_fill_at + F.lit(gap)).alias("stalled_at"), "fills")
     written = run_into(stalls, f"{out}/stalls", checkpoint)
-    kept = (read_state(spark, checkpoint, f"key struct<txnref string>, list_element struct<{FILL}>",
-                       stateVarName="fills").select("key.txnref", "list_element.*"))
+    state = read_state(spark, checkpoint, f"key struct<key int>, list_element struct<{pack_type(FILL)}>",
+                       stateVarName="fills")
+    kept = unpacked_state(state, FILL).select("txnref", last_fill_at.alias("at"), "txn_id")
     newest = kept.agg(F.max("at")).first()[0]
     known = ["txnref", "last_fill_at"]
-    open_stalls = stalls_until(kept.where(is_order), newest, gap).join(written.select(known), known, "left_anti")
+    open_stalls = stalls_until(kept.where("txnref is not null"), newest, gap).join(written.select(known), known, "left_anti")
     return written.union(open_stalls.select(written.columns))
 
 
