@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import oracle
 from refenrich.operators.tables import current_instruments
 from refenrich.sources.tables import read_table, stream_table
-from refenrich.streaming import jobs, live, orders, runs, windows
+from refenrich.streaming import jobs, keyed, live, orders, runs, windows
 
 
 def _split(sf_dir, folder, name, parts):
@@ -228,3 +228,10 @@ def test_rows_leave_the_state_once_no_earlier_ones_can_come(spark, sf_dir, landi
     want = oracle.duck_rows(oracle.duck(sf_dir), live.LIVE_ENRICHMENT_SQL)
     assert not oracle.diff(oracle.spark_rows(enriched), want)
     assert 0.7 * len(want) < spark.read.parquet(f"{landing}/../live/output").count() < len(want)
+
+
+@pytest.mark.parametrize("job, state", [(orders.stalled_orders, "fills"), (live.live_instrument_enrichment, "waiting")])
+def test_many_small_keys_share_state(spark, sf_dir, scratch, job, state):
+    job(spark, sf_dir, f"{scratch}/out", f"{scratch}/checkpoint")
+    kept = spark.read.format("statestore").option("path", f"{scratch}/checkpoint").option("stateVarName", state).load()
+    assert kept.select("key.key").distinct().count() <= keyed.SHARED_KEYS
