@@ -60,32 +60,34 @@ MATCH = "reversal_id string, txn_id string, isin string, name string, quantity l
 
 
 class MatchReversals:
-    """Table function over the trades of one ISIN and book, in order.
+    """Table function over trades in order of ISIN, book and time.
 
-    Holds the trades that have quantity left; a reversal takes its quantity
-    from the oldest of them.
+    Holds the trades of the current ISIN and book that have quantity left; a
+    reversal takes its quantity from the oldest of them.
     """
 
     def __init__(self):
-        self._open = deque()
+        self._book, self._open = None, deque()
 
     def eval(self, trades: pa.RecordBatch):
         found = []
-        for trade in trades.to_pylist():
-            left, value = trade["number"], trade["value"]
-            if trade["amount"] > 0:
-                self._open.append([trade["txn_id"], left, value])
+        columns = ("txn_id", "isin", "name", "reversal", "number", "value")
+        for txn_id, isin, name, reversal, left, value in zip(*(trades[c].to_pylist() for c in columns)):
+            if (isin, name) != self._book:
+                self._book, self._open = (isin, name), deque()
+            if not reversal:
+                self._open.append([txn_id, left, value])
                 continue
             while left and self._open:
-                txn_id, available, cost = oldest = self._open[0]
+                source, available, cost = oldest = self._open[0]
                 taken = min(left, available)
                 gain = None if value is None or cost is None else taken * (value - cost)
-                found.append((trade["txn_id"], txn_id, trade["isin"], trade["name"], taken, gain))
+                found.append((txn_id, source, isin, name, taken, gain))
                 left, oldest[1] = left - taken, available - taken
                 if not oldest[1]:
                     self._open.popleft()
             if left:
-                found.append((trade["txn_id"], None, trade["isin"], trade["name"], left, None))
+                found.append((txn_id, None, isin, name, left, None))
         types = [pa.string()] * 4 + [pa.int64(), pa.decimal128(38, 2)]
         names = [column.split()[0] for column in MATCH.split(", ")]
         yield pa.table({n: pa.array(c, t) for n, c, t in zip(names, zip(*found) if found else [()] * 6, types)})
@@ -96,13 +98,16 @@ def match_reversals_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     first in, first out, with the gain realised on each match.
 
     The trades of an ISIN and book pass through one task in order, which holds
-    only the trades that are not yet used up.
+    only the trades that are not yet used up.  Many of them share a call of the
+    table function, as most are small and each call has a fixed cost.
     """
+    calls = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     trades = (latest_amendments(read_trades(spark, data_dir))
               .where("isin is not null and number > 0 and amount <> 0")
-              .select("txn_id", "isin", "name", "amount", "number", "value", "event_ts"))
+              .select("txn_id", "isin", "name", (F.col("amount") < 0).alias("reversal"), "number", "value", "event_ts",
+                      F.pmod(F.xxhash64("isin", "name"), F.lit(calls)).alias("call")))
     match = F.arrow_udtf(MatchReversals, returnType=MATCH)
-    return match(trades.asTable().partitionBy("isin", "name").orderBy("event_ts", "txn_id"))
+    return match(trades.asTable().partitionBy("call").orderBy("isin", "name", "event_ts", "txn_id"))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).

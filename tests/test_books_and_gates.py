@@ -5,6 +5,7 @@ import collections
 import os
 from decimal import Decimal as D
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +145,13 @@ def test_user_code_on_values_gives_exact_results(spark, scratch):
     checks = {r.value.id: (r.key, r.found, *r.value[1:]) for r in enrichment.trade_price_check(spark, scratch).collect()}
     assert checks["t3"] == ("B", True, "B", D("6.00"), D("1.00"), 5000.0, "US")
     assert checks["t1"] == (" us1 ", False, " us1 ", D("10.00"), None, None, None)
+
+
+def test_books_in_one_call_do_not_share_trades():
+    # Trades made up for the test.
+    rows = [("t1", "A", "BOOK", False, 5, None), ("r1", "B", "BOOK", True, 2, None), ("t2", "B", "DESK", False, 3, None),
+            ("r2", "B", "DESK", True, 4, None)]
+    names = ["txn_id", "isin", "name", "reversal", "number", "value"]
+    [found] = positions.MatchReversals().eval(pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows]))
+    assert [(m["reversal_id"], m["txn_id"], m["quantity"]) for m in found.to_pylist()] == [
+        ("r1", None, 2), ("r2", "t2", 3), ("r2", None, 1)]
