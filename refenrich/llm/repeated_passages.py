@@ -157,6 +157,8 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFram
         return pa.array(out, pa.struct([("text", pa.string()), ("removed", pa.list_(
             pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
 
+    # Else a filter on the result cleans every text once more, in a second Python worker.
+    cleaned = cleaned.asNondeterministic()
     same = F.col("doc_id").cast("long").eqNullSafe(F.col(f"{own}in")) & (short_key == F.col(f"{own}key"))
     return (docs.join(again, same, "left")
             .withColumn(f"{own}clean", cleaned(F.col("text").cast("string"), f"{own}repeated"))

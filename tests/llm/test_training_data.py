@@ -214,6 +214,14 @@ def test_repeated_passages(spark):
         assert len(cut.split()) > 30 and cut.strip() in passage
 
 
+def test_filtered_texts_are_cleaned_once(spark, capsys):
+    rows = [(k, prose("both", 60)) for k in range(2)] + [(2, prose("alone", 60))]
+    cleaned = repeated_passages.remove_repeated_passages(table(spark, rows)).where("size(removed) = 0 or trim(text) != ''")
+    cleaned.select("doc_id", "text", F.length("text")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(r.doc_id for r in cleaned.collect()) == [0, 2]
+
+
 def test_phrases_of_different_documents_are_no_repeated_passage(spark):
     units = next(repeated_passages.text_units([prose("mixed", 200).encode()]))
     text = prose("mixed", 200)
